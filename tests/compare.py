@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -25,10 +26,16 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, Decimal):
-        return round(float(v), 2)
+        v = float(v)
     if isinstance(v, float):
-        return round(v, 6)
+        return int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 6)
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
