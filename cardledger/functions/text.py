@@ -82,3 +82,28 @@ def event_time(text: Column) -> Column:
 def iso_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text as a date, else null."""
     return F.try_to_date(F.trim(text), F.lit("yyyy-MM-dd"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, independent of the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The start of the UTC hour holding an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
+# Card expiration as 'MM/yy' or 'M/yy'.
+EXPIRATION_PATTERN = r"^([0-9]{1,2})/([0-9]{2})$"
+
+
+def expiration_last_day(text: Column) -> Column:
+    """The last day a card is valid: the end of its 'MM/yy' (or 'M/yy')
+    month in 20yy; null for other forms or months outside 1-12."""
+    month = F.regexp_extract(text, EXPIRATION_PATTERN, 1)
+    year = F.regexp_extract(text, EXPIRATION_PATTERN, 2)
+    ok = text.rlike(EXPIRATION_PATTERN)
+    m = month.cast("int")
+    first = F.make_date(F.lit(2000) + year.cast("int"), m, F.lit(1))
+    return F.when(ok & (m >= 1) & (m <= 12), F.last_day(first))
