@@ -81,7 +81,7 @@ def event_time(text: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text as a date, else null."""
-    return F.try_to_date(F.trim(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.trim(text), "yyyy-MM-dd")
 
 
 def utc_date(ts: Column) -> Column:
