@@ -1,30 +1,46 @@
 """Reference SQL (DuckDB) for settlement and rescoring."""
 
-APPROVED_LEDGER_SQL = """
+from .authorization_sql import LEDGER_SQL
+
+def approved_of(ledger_src: str) -> str:
+    return f"""
 SELECT transaction_id, card_id, merchant_name, "timestamp", amount, location, transaction_type,
        related_transaction_id,
        CASE WHEN status = 'pending' THEN 'approved' ELSE status END AS status, pending_balance
-FROM ledger
+FROM {ledger_src}
 """
 
-CARD_NET_AMOUNTS_SQL = f"""
+
+def net_of(ledger_src: str) -> str:
+    return f"""
 SELECT card_id, coalesce(sum(amount), 0)::DECIMAL(18,2) AS net_amount, count(*) AS approved_rows
-FROM ({APPROVED_LEDGER_SQL}) a WHERE status = 'approved' AND card_id IS NOT NULL GROUP BY card_id
+FROM ({approved_of(ledger_src)}) a WHERE status = 'approved' AND card_id IS NOT NULL GROUP BY card_id
 """
 
+
+def cards_settled_of(ledger_src: str, posts: int = 1) -> str:
+    """Cards after settlement; ``posts=2`` adds each net twice (the live
+    balance already held the accepted amounts)."""
+    return f"""
+SELECT c.card_id, c.customer_id, c.card_type_id, c.card_number, c.expiration_date, c.credit_limit,
+       CASE WHEN n.card_id IS NOT NULL THEN (coalesce(c.current_balance, 0) + {posts} * n.net_amount)::DECIMAL(18,2)
+            ELSE c.current_balance END AS current_balance,
+       c.issue_date
+FROM cards c LEFT JOIN ({net_of(ledger_src)}) n ON n.card_id = c.card_id
+"""
+
+
+APPROVED_LEDGER_SQL = approved_of("ledger")
+
+CARD_NET_AMOUNTS_SQL = net_of("ledger")
+
 SETTLEMENT_BALANCES_SQL = f"""
 SELECT n.card_id, n.net_amount, coalesce(c.current_balance, 0)::DECIMAL(18,2) AS live_balance,
        (coalesce(c.current_balance, 0) + n.net_amount)::DECIMAL(18,2) AS new_balance
 FROM ({CARD_NET_AMOUNTS_SQL}) n LEFT JOIN cards c ON c.card_id = n.card_id
 """
 
-CARDS_SETTLED_SQL = f"""
-SELECT c.card_id, c.customer_id, c.card_type_id, c.card_number, c.expiration_date, c.credit_limit,
-       CASE WHEN n.card_id IS NOT NULL THEN (coalesce(c.current_balance, 0) + n.net_amount)::DECIMAL(18,2)
-            ELSE c.current_balance END AS current_balance,
-       c.issue_date
-FROM cards c LEFT JOIN ({CARD_NET_AMOUNTS_SQL}) n ON n.card_id = c.card_id
-"""
+CARDS_SETTLED_SQL = cards_settled_of("ledger")
 
 
 def exposure_of(cards_sql: str) -> str:
@@ -129,3 +145,38 @@ FROM ({CARDS_SETTLED_SQL}) c JOIN ({CUSTOMER_SCORES_SQL}) s ON s.customer_id = c
 WHERE s.score_change < 0 AND c.credit_limit >= 0
 GROUP BY 1
 """
+
+# Full cycle: the batch ledger of the transaction file, settled once.
+
+FULL_CYCLE_SQL = f"SELECT card_id, customer_id, current_balance, credit_limit FROM ({limits_of(cards_settled_of(f'({LEDGER_SQL}) lg'))}) x"
+FULL_CYCLE_DOUBLE_POST_SQL = f"SELECT card_id, customer_id, current_balance, credit_limit FROM ({limits_of(cards_settled_of(f'({LEDGER_SQL}) lg', posts=2))}) x"
+
+
+def _stress_round(cards_sql: str, scores_sql: str) -> tuple[str, str]:
+    exposure = exposure_of(cards_sql)
+    change = score_change_of("e.total_balance", "e.total_limit")
+    new_scores = f"""
+SELECT s.customer_id, s.score + coalesce({change}, 0) AS score
+FROM ({scores_sql}) s LEFT JOIN ({exposure}) e ON e.customer_id = s.customer_id
+"""
+    new_cards = f"""
+SELECT c.card_id, c.customer_id, c.current_balance,
+       {new_limit_of('c.credit_limit', 'CASE WHEN s.customer_id IS NOT NULL THEN ' + change + ' END')} AS credit_limit
+FROM ({cards_sql}) c LEFT JOIN ({exposure}) e ON e.customer_id = c.customer_id
+LEFT JOIN customers s ON s.customer_id = c.customer_id
+"""
+    return new_cards, new_scores
+
+
+def _stress_projection(rounds: int = 3) -> str:
+    cards_sql = "SELECT card_id, customer_id, current_balance, credit_limit FROM cards"
+    scores_sql = "SELECT customer_id, credit_score AS score FROM customers"
+    for _ in range(rounds):
+        cards_sql, scores_sql = _stress_round(cards_sql, scores_sql)
+    return f"""
+SELECT c.card_id, c.customer_id, c.credit_limit AS limit_round3, s.score AS owner_score_round3
+FROM ({cards_sql}) c LEFT JOIN ({scores_sql}) s ON s.customer_id = c.customer_id
+"""
+
+
+LIMIT_STRESS_PROJECTION_SQL = _stress_projection()
