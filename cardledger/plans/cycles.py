@@ -11,6 +11,7 @@ from ..functions.scoring import new_limit, score_change
 from ..functions.text import event_time, utc_date
 from ..operators import settle as st
 from ..operators.authorize import authorize
+from ..operators.cycles import daily_cycle_summary
 from ..operators.profile import card_profile
 from ..policy import APPROVED, DECLINED, PENDING
 from ..schemas import MONEY_SQL
@@ -85,9 +86,11 @@ def limit_stress_projection(spark: SparkSession, data_dir: str, rounds: int = 3)
     )
 
 
-def daily_settlement_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cycles_stepwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authorise, settle, rescore and cut limits one UTC event day at a time,
-    each day starting from the previous day's balances, limits and scores.
+    each day starting from the previous day's balances, limits and scores,
+    as one batch of jobs per day that also keeps every day's ledger, cards
+    and customers under the run folder.
 
     Transactions are tagged with their event day once and written
     partitioned by day, so each day's authorisation reads only its own
@@ -144,4 +147,12 @@ def daily_settlement_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "summary", "*")).orderBy("day")
 
 
+def daily_settlement_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month settled day by day, each day starting from the previous
+    day's balances, limits and scores, computed in one partitioned pass
+    (see ``operators.cycles``).  One summary row per UTC event day."""
+    t = Tables(spark, data_dir)
+    return daily_cycle_summary(t.transactions, t.cards, t.customers)
+
+
 __all__ = ["APPROVED", "full_cycle", "full_cycle_double_post", "limit_stress_projection", "daily_settlement_cycles"]

@@ -24,6 +24,14 @@ def test_matches_sql_at_sf001(spark, sf01, fn, oracle):
     assert_same(fn(spark, sf01), sf01, oracle)
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_one_pass_daily_cycles_equal_the_day_by_day_jobs(spark, sf001, sf):
+    d = sf001.replace("sf0.001", sf)
+    fast = q.daily_settlement_cycles(spark, d).orderBy("day").collect()
+    slow = q.daily_cycles_stepwise(spark, d).select(*q.daily_settlement_cycles(spark, d).columns).orderBy("day").collect()
+    assert fast == slow
+
+
 def test_daily_cycles_carry_balances_from_day_to_day(spark, sf001):
     days = q.daily_settlement_cycles(spark, sf001).collect()
     assert len(days) >= 28
