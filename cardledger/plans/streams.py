@@ -68,7 +68,12 @@ def stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic with repeated deliveries of a transaction id dropped."""
-    return jobs.run_append(spark, jobs.dedup_feed(_feed(spark, data_dir)), run_dir(spark, "feed-dedup")).select(
-        "topic_offset", "transaction_id", "value"
+    """The topic with repeated deliveries of a transaction id dropped: each
+    id kept once at its lowest offset (a streaming aggregate whose state
+    survives restarts), plus every message without a decodable id."""
+    out = run_dir(spark, "feed-dedup")
+    kept = jobs.run_aggregate(spark, jobs.first_deliveries(_feed(spark, data_dir)), ["transaction_id"], os.path.join(out, "kept"))
+    passed = jobs.run_append(spark, jobs.passthrough_messages(_feed(spark, data_dir)), os.path.join(out, "passthrough"))
+    return kept.select("topic_offset", "transaction_id", "value").unionByName(
+        passed.select("topic_offset", "transaction_id", "value")
     )

@@ -20,3 +20,16 @@ def test_matches_sql_on_odd_rows(spark, odd, fn, oracle):
 @pytest.mark.parametrize("fn,oracle", CASES, ids=NAMES)
 def test_matches_sql_at_sf0001(spark, sf001, fn, oracle):
     assert_same(fn(spark, sf001), sf001, oracle)
+
+
+def test_append_dedup_stream_keeps_first_deliveries(spark, odd):
+    import os
+
+    from cardledger.sources.tables import run_dir, table_path
+    from cardledger.sources.topic import feed_stream
+    from cardledger.streaming import jobs
+
+    out = run_dir(spark, "dedup-append")
+    got = jobs.run_append(spark, jobs.dedup_feed(feed_stream(spark, table_path(odd, "transaction_feed"))), out)
+    assert_same(got.select("topic_offset", "transaction_id", "value"), odd, sql.FEED_DEDUP_SQL)
+    assert os.path.isdir(out)
