@@ -11,6 +11,7 @@ from ..functions.scoring import cut_factor_label, new_limit, score_change, usage
 from ..operators import settle as st
 from ..policy import APPROVED, PENDING
 from ..schemas import LEDGER_COLUMNS, MONEY_SQL
+from ..sources.jdbc import update_by_key
 from ..sources.snapshots import commit_tables
 from ..sources.tables import Tables, run_dir
 
@@ -168,15 +169,40 @@ def limit_cut_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_settlement(spark: SparkSession, s: st.Settlement, cards: DataFrame, customers: DataFrame, out: str) -> str:
+def write_settlement(
+    spark: SparkSession,
+    s: st.Settlement,
+    cards: DataFrame,
+    customers: DataFrame,
+    out: str,
+    jdbc: tuple[str, dict[str, str]] | None = None,
+) -> str:
     """Write the approved ledger (ten columns, source order) and commit the
-    updated card and customer snapshots together; returns the version."""
+    updated card and customer snapshots together; returns the version.
+
+    With ``jdbc=(url, properties)`` the master tables in the database are
+    also updated by key - cards' balance and limit, customers' score - in
+    one transaction, from the committed snapshots."""
     s.approved_ledger.select(*LEDGER_COLUMNS).write.parquet(os.path.join(out, "approved_ledger"))
-    return commit_tables(
+    version = commit_tables(
         spark,
         os.path.join(out, "master"),
         {"cards": s.cards_final, "customers": st.settle_customers(customers, s.scores)},
     )
+    if jdbc is not None:
+        url, properties = jdbc
+        new_cards = spark.read.parquet(os.path.join(version, "cards"))
+        new_customers = spark.read.parquet(os.path.join(version, "customers"))
+        update_by_key(
+            spark,
+            url,
+            properties,
+            [
+                ("cards", new_cards, "card_id", ["current_balance", "credit_limit"]),
+                ("customers", new_customers, "customer_id", ["credit_score"]),
+            ],
+        )
+    return version
 
 
 def settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
