@@ -53,6 +53,17 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards with bursts of streamed activity: five or more valid messages
+    within a one-hour event-time window (windows slide by 15 minutes)."""
+    return jobs.run_aggregate(
+        spark,
+        jobs.card_velocity(_feed(spark, data_dir)),
+        ["card_id", "window_start"],
+        run_dir(spark, "stream-velocity"),
+    )
+
+
 def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running streamed spend per merchant name."""
     return jobs.run_aggregate(

@@ -76,3 +76,17 @@ SELECT topic_offset, transaction_id, value FROM (
   FROM ({CLASSIFIED_FEED_SQL}) c
 ) x WHERE transaction_id IS NULL OR rn = 1
 """
+
+CARD_VELOCITY_ALERTS_SQL = f"""
+WITH ev AS (
+  SELECT card_id, amount, ({EVENT_TIME_SQL})::TIMESTAMP AS ts FROM ({FEED_DECODE_SQL}) d
+),
+w AS (
+  SELECT card_id, amount, time_bucket(INTERVAL 15 MINUTE, ts) - k * INTERVAL 15 MINUTE AS window_start
+  FROM ev, (SELECT unnest([0, 1, 2, 3]) AS k) ks
+  WHERE ts IS NOT NULL
+)
+SELECT card_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS messages,
+       sum(amount)::DECIMAL(18,2) AS amount_total
+FROM w GROUP BY card_id, window_start HAVING count(*) >= 5
+"""

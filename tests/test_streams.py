@@ -7,7 +7,7 @@ from .compare import assert_same
 
 NAMES = [
     "stream_enrich", "authorization_stream", "stream_balance_sync", "stream_hourly_volume",
-    "stream_merchant_totals", "stream_rejects_by_reason", "feed_dedup",
+    "stream_merchant_totals", "stream_rejects_by_reason", "feed_dedup", "card_velocity_alerts",
 ]
 CASES = [(getattr(q, n), getattr(sql, n.upper() + "_SQL")) for n in NAMES]
 
