@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import event_time, expiration_last_day, is_blank, utc_date, zip_code
+from ..operators.ordered import with_previous
 from ..policy import APPROVED, DECLINED, DEFAULT_POLICY, PENDING
 from ..schemas import MONEY_SQL
 from ..sources.tables import Tables
@@ -230,15 +231,20 @@ def over_limit_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted ledger rows whose running balance is not the previous
-    accepted balance (or the card's opening balance) plus the amount."""
+    accepted balance (or the card's opening balance) plus the amount.
+
+    The previous row of a card comes from a range-partitioned ordered scan
+    (``operators.ordered``), so a busy card is spread over many tasks
+    rather than gathered into one window partition."""
     t = Tables(spark, data_dir)
     acc = t.ledger.where(_accepted() & F.col("card_id").isNotNull() & F.col("amount").isNotNull()).distinct()
+    order = ["transaction_id", "pending_balance"] + [
+        c for c in acc.columns if c not in ("card_id", "transaction_id", "pending_balance")
+    ]
+    prev = with_previous(acc, "card_id", order, ["pending_balance"])
     opening = t.cards.select("card_id", F.col("current_balance").alias("_open"))
-    w = Window.partitionBy("card_id").orderBy(F.col("transaction_id"), F.col("pending_balance").asc_nulls_first())
-    prev = F.lag("pending_balance").over(w)
-    first = F.row_number().over(w) == 1
-    j = acc.join(opening, "card_id", "left")
-    before = F.when(first, F.coalesce(F.col("_open"), _zero())).otherwise(prev)
+    j = prev.join(opening, "card_id", "left")
+    before = F.when(F.col("has_prev"), F.col("prev_pending_balance")).otherwise(F.coalesce(F.col("_open"), _zero()))
     expected = (before + F.col("amount")).cast(MONEY_SQL)
     out = j.select("transaction_id", "card_id", expected.alias("expected"), "pending_balance")
     return out.where(
