@@ -64,7 +64,7 @@ def enrich(transactions: DataFrame, profile: DataFrame, key_partitioned: bool =
     )
 
 
-def reject_reason(df: DataFrame) -> F.Column:
+def reject_reason() -> F.Column:
     """Why an enriched row cannot be authorised, else null."""
     return (
         F.when(F.col("card_id").isNull(), F.lit(MISSING_CARD_ID))
@@ -143,7 +143,7 @@ def authorize(
     """Authorise ``transactions`` against ``profile`` (see ``card_profile``),
     per card in ascending ``order_col``.  Exact repeats are judged one after
     another, so a repeated transaction is charged again."""
-    enriched = enrich(transactions, profile).withColumn("reject_reason", reject_reason(transactions))
+    enriched = enrich(transactions, profile).withColumn("reject_reason", reject_reason())
     ok = with_precheck(enriched.where(F.col("reject_reason").isNull()), policy)
     ledger = running_authorization(ok, order_col, TRANSACTION_COLUMNS)
     rejects = enriched.where(F.col("reject_reason").isNotNull()).select(

@@ -101,7 +101,7 @@ def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = t.transactions
     e = enrich(tx, _profile(t), key_partitioned=False)
     return (
-        e.select("transaction_id", "card_id", reject_reason(tx).alias("reason"))
+        e.select("transaction_id", "card_id", reject_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -13,7 +13,7 @@ from ..operators import settle as st
 from ..operators.authorize import authorize
 from ..operators.cycles import daily_cycle_summary
 from ..operators.profile import card_profile
-from ..policy import APPROVED, DECLINED, PENDING
+from ..policy import DECLINED, PENDING
 from ..schemas import MONEY_SQL
 from ..sources.tables import Tables, run_dir
 from .settlement import write_settlement
@@ -155,4 +155,10 @@ def daily_settlement_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_cycle_summary(t.transactions, t.cards, t.customers)
 
 
-__all__ = ["APPROVED", "full_cycle", "full_cycle_double_post", "limit_stress_projection", "daily_settlement_cycles"]
+__all__ = [
+    "daily_cycles_stepwise",
+    "daily_settlement_cycles",
+    "full_cycle",
+    "full_cycle_double_post",
+    "limit_stress_projection",
+]

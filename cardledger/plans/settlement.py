@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.scoring import cut_factor_label, new_limit, score_change, usage_pct
+from ..functions.scoring import cut_factor_label, new_limit, usage_pct
 from ..operators import settle as st
 from ..policy import APPROVED, PENDING
 from ..schemas import LEDGER_COLUMNS, MONEY_SQL

@@ -8,7 +8,6 @@ raw string form and are typed by ``functions.text``.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -105,7 +104,6 @@ TABLE_SCHEMAS = {
 }
 
 __all__ = [
-    "BooleanType",
     "CARDS",
     "CARD_COLUMNS",
     "CARD_TYPES",
