@@ -21,7 +21,9 @@ from ..functions.rules import precheck_reason
 from ..functions.text import zip_code
 from ..policy import DECLINED, DEFAULT_POLICY, OVER_LIMIT, PENDING, Policy
 from ..schemas import MONEY_SQL, TRANSACTION_COLUMNS
+from ..sources.tables import run_dir
 from .fold import fold_record_batches
+from .hotfold import fold_hot, hot_cards
 
 # Reasons a row cannot be authorised at all, in the order they are checked.
 MISSING_CARD_ID = "missing_card_id"
@@ -89,13 +91,20 @@ def with_precheck(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def running_authorization(
-    prepared: DataFrame, order_col: str, passthrough: list[str], sort_partitions: bool = True
+    prepared: DataFrame,
+    order_col: str,
+    passthrough: list[str],
+    sort_partitions: bool = True,
+    hot: DataFrame | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Rule 4 over rows that carry ``card_id, amount, credit_limit,
     current_balance, precheck_reason``, partitioned by ``card_id``.
 
     Adds ``status``, ``decline_reason`` and ``pending_balance`` and keeps the
     ``passthrough`` columns.  Rows of one card must share a partition.
+    Cards listed in ``hot`` (see ``hotfold.hot_cards``) are folded chunk by
+    chunk instead, with staging tables under ``work_dir``.
     """
     fold_in = prepared.select(
         *[F.col(c) for c in passthrough],
@@ -112,7 +121,13 @@ def running_authorization(
         fold_in.schema.fields
         + [StructField("balance_cents", LongType(), True), StructField("over_limit", BooleanType(), True)]
     )
-    folded = fold_in.mapInArrow(fold_record_batches, out_schema)
+    if hot is None:
+        folded = fold_in.mapInArrow(fold_record_batches, out_schema)
+    else:
+        busy = F.broadcast(hot.select("card_id"))
+        normal = fold_in.join(busy, "card_id", "left_anti").select(*fold_in.columns)
+        hot_part = fold_hot(prepared.sparkSession, fold_in.join(busy, "card_id").select(*fold_in.columns), hot, work_dir)
+        folded = normal.mapInArrow(fold_record_batches, out_schema).unionByName(hot_part.select(*out_schema.names))
     declined = F.col("precheck_reason").isNotNull() | F.col("over_limit")
     return folded.select(
         *[F.col(c) for c in passthrough],
@@ -134,18 +149,36 @@ class Authorization:
     rejects: DataFrame
 
 
+# A card with more rows than this is folded in chunks of about
+# HOT_CHUNK_ROWS rows (see ``hotfold``); below it a card is one task.
+HOT_CARD_ROWS = 5_000_000
+HOT_CHUNK_ROWS = 1_000_000
+
+
 def authorize(
     transactions: DataFrame,
     profile: DataFrame,
     order_col: str = "transaction_id",
     policy: Policy = DEFAULT_POLICY,
+    hot_rows: int = HOT_CARD_ROWS,
+    chunk_rows: int = HOT_CHUNK_ROWS,
 ) -> Authorization:
     """Authorise ``transactions`` against ``profile`` (see ``card_profile``),
     per card in ascending ``order_col``.  Exact repeats are judged one after
-    another, so a repeated transaction is charged again."""
+    another, so a repeated transaction is charged again.
+
+    A narrow count of rows per card (two columns, partial aggregation) finds
+    cards with more than ``hot_rows`` rows; when there are any, their rows
+    are staged and folded chunk by chunk right away, and the returned
+    ledger reads them back."""
     enriched = enrich(transactions, profile).withColumn("reject_reason", reject_reason())
     ok = with_precheck(enriched.where(F.col("reject_reason").isNull()), policy)
-    ledger = running_authorization(ok, order_col, TRANSACTION_COLUMNS)
+    hot = hot_cards(transactions.select("card_id", F.col(order_col).alias("_order")), hot_rows, chunk_rows)
+    if hot.limit(1).count() == 0:
+        ledger = running_authorization(ok, order_col, TRANSACTION_COLUMNS)
+    else:
+        spark = transactions.sparkSession
+        ledger = running_authorization(ok, order_col, TRANSACTION_COLUMNS, hot=hot, work_dir=run_dir(spark, "hot-fold"))
     rejects = enriched.where(F.col("reject_reason").isNotNull()).select(
         "transaction_id", "card_id", F.col("reject_reason").alias("reason")
     )

@@ -1,0 +1,225 @@
+"""Authorisation of very busy cards, split into chunks that fold in parallel.
+
+Rule 4 is a sequential dependency per card, and its exact "balance in ->
+balance out" function has no compact form, so a card cannot simply be cut
+into independent pieces.  But a chunk whose starting balance plus the
+largest prefix sum of its candidate amounts stays within the limit accepts
+every candidate: its end balance is start + sum, known without folding.
+
+A card with more than ``hot_rows`` rows (the set of such cards is bounded by
+total rows / ``hot_rows`` and joined by broadcast) is cut by order value into
+chunks of about ``chunk_rows`` rows:
+
+1. one parallel pass sums each chunk: total ``S`` and largest prefix sum
+   ``M`` of its candidate amounts;
+2. the chunk starts are resolved per card from these summaries; a chunk
+   whose start plus ``M`` exceeds the limit is folded for real, in rounds
+   (each round folds, for every card, its next such chunk only);
+3. every chunk is folded in parallel from its known start.
+
+Cards that stay clear of their limit are fully parallel; a card that keeps
+touching it costs one round per touching chunk - never more sequential
+work than folding the card in one task, and each task stays chunk-sized.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+
+from .fold import fold_arrays
+
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("card_id", LongType(), True),
+        StructField("chunk", IntegerType(), True),
+        StructField("total", LongType(), True),
+        StructField("max_prefix", LongType(), True),
+    ]
+)
+
+
+def _chunk_summaries(batches: Iterator) -> Iterator:
+    """Per (card, chunk) run of a sorted partition: the sum and the largest
+    prefix sum of candidate amounts (null when the run has no candidate)."""
+    import pyarrow as pa
+
+    state: dict[tuple[int, int], list] = {}
+    order: list[tuple[int, int]] = []
+    for rb in batches:
+        if rb.num_rows == 0:
+            continue
+        card = rb.column("card_id").to_numpy(zero_copy_only=False)
+        chunk = rb.column("chunk").to_numpy(zero_copy_only=False)
+        amount = rb.column("amount_cents").to_numpy(zero_copy_only=False)
+        cand = rb.column("candidate").to_numpy(zero_copy_only=False).astype(bool)
+        starts = np.ones(len(card), dtype=bool)
+        starts[1:] = (card[1:] != card[:-1]) | (chunk[1:] != chunk[:-1])
+        bounds = np.append(np.flatnonzero(starts), len(card))
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            key = (int(card[a]), int(chunk[a]))
+            if key not in state:
+                state[key] = [0, None]
+                order.append(key)
+            acc = state[key]
+            moved = np.where(cand[a:b], amount[a:b], 0)
+            prefix = acc[0] + np.cumsum(moved)
+            if cand[a:b].any():
+                m = int(prefix[cand[a:b]].max())
+                acc[1] = m if acc[1] is None else max(acc[1], m)
+            acc[0] = int(prefix[-1])
+    if order:
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([k[0] for k in order], pa.int64()),
+                pa.array([k[1] for k in order], pa.int32()),
+                pa.array([state[k][0] for k in order], pa.int64()),
+                pa.array([state[k][1] for k in order], pa.int64()),
+            ],
+            names=[f.name for f in SUMMARY_SCHEMA.fields],
+        )
+
+
+RESOLVED_SCHEMA = StructType(
+    [
+        StructField("card_id", LongType(), True),
+        StructField("chunk", IntegerType(), True),
+        StructField("start", LongType(), True),
+        StructField("needs_fold", BooleanType(), True),
+    ]
+)
+
+
+def _resolve(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One card's chunks in order: starts as far as the summaries (and the
+    ends of chunks already folded) determine them; the first chunk that
+    would touch the limit is marked ``needs_fold`` and resolution stops."""
+    pdf = pdf.sort_values("chunk")
+    limit = int(pdf["limit_cents"].iloc[0])
+    b = int(pdf["opening_cents"].iloc[0])
+    out = []
+    for r in pdf.itertuples(index=False):
+        out.append((r.card_id, r.chunk, b, False))
+        if not pd.isna(r.end):
+            b = int(r.end)
+        elif pd.isna(r.max_prefix) or b + int(r.max_prefix) <= limit:
+            b = b + int(r.total)
+        else:
+            out[-1] = (r.card_id, r.chunk, b, True)
+            break
+    return pd.DataFrame(out, columns=["card_id", "chunk", "start", "needs_fold"])
+
+
+def _fold_chunks(batches: Iterator) -> Iterator:
+    """Fold sorted (card, chunk) runs, each from its ``start_cents``."""
+    import pyarrow as pa
+
+    carry_key = None
+    carry_balance = 0
+    for rb in batches:
+        if rb.num_rows == 0:
+            continue
+        card = rb.column("card_id").to_numpy(zero_copy_only=False)
+        chunk = rb.column("chunk").to_numpy(zero_copy_only=False)
+        amount = rb.column("amount_cents").to_numpy(zero_copy_only=False)
+        cand = rb.column("candidate").to_numpy(zero_copy_only=False).astype(bool)
+        limit = rb.column("limit_cents").to_numpy(zero_copy_only=False)
+        start = rb.column("start_cents").to_numpy(zero_copy_only=False).astype(np.int64)
+        # A run split across Arrow batches continues from its carried
+        # balance rather than from its start.
+        if carry_key == (card[0], chunk[0]):
+            start = start.copy()
+            start[0] = carry_balance
+        balance, over = fold_arrays(card, amount, cand, limit, start, chunk=chunk)
+        carry_key = (card[-1], chunk[-1])
+        carry_balance = int(balance[-1])
+        yield pa.RecordBatch.from_arrays(
+            list(rb.columns) + [pa.array(balance, pa.int64()), pa.array(over, pa.bool_())],
+            names=list(rb.schema.names) + ["balance_cents", "over_limit"],
+        )
+
+
+def _fold_schema(df: DataFrame) -> StructType:
+    return StructType(
+        df.schema.fields
+        + [StructField("balance_cents", LongType(), True), StructField("over_limit", BooleanType(), True)]
+    )
+
+
+def hot_cards(keys: DataFrame, hot_rows: int, chunk_rows: int) -> DataFrame:
+    """Cards with more than ``hot_rows`` rows in ``keys`` (``card_id,
+    _order``): ``card_id, lo, hi, chunks``.  A partial aggregate over two
+    columns; at most total rows / ``hot_rows`` cards qualify."""
+    counts = keys.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_order").alias("lo"), F.max("_order").alias("hi")
+    )
+    return counts.where(F.col("card_id").isNotNull() & (F.col("n") > hot_rows)).select(
+        "card_id", "lo", "hi", F.ceil(F.col("n") / F.lit(chunk_rows)).cast("int").alias("chunks")
+    )
+
+
+def fold_hot(spark, rows: DataFrame, hot: DataFrame, work_dir: str) -> DataFrame:
+    """Fold the rows of the cards in ``hot`` (a bounded, broadcast table)
+    chunk by chunk; returns ``rows`` with ``balance_cents, over_limit``.
+    ``rows`` carry ``card_id, _order, amount_cents, candidate, limit_cents,
+    opening_cents``; staging tables are written under ``work_dir``."""
+    limits = rows.groupBy("card_id").agg(
+        F.first("limit_cents").alias("limit_cents"), F.first("opening_cents").alias("opening_cents")
+    )
+    hot = hot.join(limits, "card_id")
+    h = F.broadcast(hot)
+    width = (F.col("hi") - F.col("lo") + 1).cast("double") / F.col("chunks")
+    chunked = rows.join(h.select("card_id", "lo", "hi", "chunks"), "card_id").withColumn(
+        "chunk", F.least(F.floor((F.col("_order") - F.col("lo")) / width), F.col("chunks") - 1).cast("int")
+    ).drop("lo", "hi", "chunks")
+    staged = os.path.join(work_dir, "hot_rows")
+    chunked.write.partitionBy("chunk").parquet(staged)
+    staged_rows = spark.read.parquet(staged)
+
+    def sorted_runs(df: DataFrame) -> DataFrame:
+        return df.repartition("card_id", "chunk").sortWithinPartitions("card_id", "chunk", "_order")
+
+    summaries = sorted_runs(staged_rows.select("card_id", "chunk", "_order", "amount_cents", "candidate")).mapInArrow(
+        _chunk_summaries, SUMMARY_SCHEMA
+    )
+    summaries_path = os.path.join(work_dir, "summaries")
+    summaries.write.parquet(summaries_path)
+    base = spark.read.parquet(summaries_path).join(
+        h.select("card_id", "limit_cents", "opening_cents"), "card_id"
+    )
+    ends = None
+    round_no = 0
+    while True:
+        with_ends = base.withColumn("end", F.lit(None).cast("long")) if ends is None else base.join(
+            ends, ["card_id", "chunk"], "left"
+        )
+        resolved = with_ends.groupBy("card_id").applyInPandas(_resolve, RESOLVED_SCHEMA)
+        resolved_path = os.path.join(work_dir, f"resolved_{round_no:04d}")
+        resolved.write.parquet(resolved_path)
+        resolved = spark.read.parquet(resolved_path)
+        pending = resolved.where(F.col("needs_fold"))
+        if pending.limit(1).count() == 0:
+            break
+        # Fold, for every card, its first chunk that touches the limit.
+        todo = pending.select("card_id", "chunk", F.col("start").alias("start_cents"))
+        part = staged_rows.join(F.broadcast(todo), ["card_id", "chunk"])
+        folded = sorted_runs(part).mapInArrow(_fold_chunks, _fold_schema(part))
+        # The end of a chunk is its start plus the amounts it accepted,
+        # whatever the order of exact repeats inside it.
+        accepted = F.when(F.col("candidate") & ~F.col("over_limit"), F.col("amount_cents")).otherwise(F.lit(0))
+        last = folded.groupBy("card_id", "chunk").agg(
+            (F.first("start_cents") + F.sum(accepted)).cast("long").alias("end")
+        )
+        ends_path = os.path.join(work_dir, f"ends_{round_no:04d}")
+        (last if ends is None else ends.unionByName(last)).write.parquet(ends_path)
+        ends = spark.read.parquet(ends_path)
+        round_no += 1
+    starts = resolved.select("card_id", "chunk", F.col("start").alias("start_cents"))
+    final_in = staged_rows.join(F.broadcast(starts), ["card_id", "chunk"])
+    return sorted_runs(final_in).mapInArrow(_fold_chunks, _fold_schema(final_in)).drop("chunk", "start_cents")

@@ -1,0 +1,51 @@
+"""Chunked folding of busy cards gives exactly the single-task ledger."""
+
+import random
+from decimal import Decimal as D
+
+import pytest
+
+from cardledger.operators.authorize import authorize
+from cardledger.operators.profile import card_profile
+from cardledger.schemas import CARDS, CUSTOMERS, TRANSACTIONS
+from cardledger.sources.tables import Tables
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.mark.parametrize("hot_rows,chunk_rows", [(300, 100), (1000, 450)])
+def test_chunked_busy_cards_match_single_task(spark, sf01, hot_rows, chunk_rows):
+    t = Tables(spark, sf01)
+    prof = card_profile(t.cards, t.customers)
+    whole = authorize(t.transactions, prof).ledger
+    split = authorize(t.transactions, prof, hot_rows=hot_rows, chunk_rows=chunk_rows).ledger
+    assert rows(split) == rows(whole)
+
+
+def test_card_that_keeps_touching_its_limit(spark):
+    # Made-up card: a small limit, a long run of purchases and refunds and
+    # exact repeats, so most chunks touch the limit and need real folding.
+    rng = random.Random(3)
+    customers = spark.createDataFrame([(1, "A", None, "1 Elm St, Troy, NY 12180", None, 700, None)], CUSTOMERS)
+    cards = spark.createDataFrame(
+        [(7, 1, 1, "0000-0000-0000-0007", "01/30", D("1000.00"), D("950.00"), None),
+         (8, 1, 1, "0000-0000-0000-0008", "01/30", D("900000.00"), D("0.00"), None)],
+        CARDS,
+    )
+    tx = []
+    for i in range(1, 2401):
+        card = 7 if i % 3 else 8
+        amount = D(rng.choice([rng.randint(1, 45000), -rng.randint(1, 30000)])) / 100
+        kind = "purchase" if amount > 0 else "refund"
+        tx.append((i, card, "M", "2026-03-01 00:00:00", amount, "NY 12180", kind, None))
+        if i % 97 == 0:
+            tx.append((i, card, "M", "2026-03-01 00:00:00", amount, "NY 12180", kind, None))
+    df = spark.createDataFrame(tx, TRANSACTIONS)
+    prof = card_profile(cards, customers)
+    whole = authorize(df, prof).ledger
+    split = authorize(df, prof, hot_rows=100, chunk_rows=60).ledger
+    got = rows(split)
+    assert got == rows(whole)
+    assert sum(1 for r in got if r[-2] == "over_limit") > 100
