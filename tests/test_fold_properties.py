@@ -95,3 +95,40 @@ def test_accepted_rows_never_exceed_the_limit(spark, sf01):
         F.col("pending_balance") > F.col("credit_limit")
     )
     assert bad.count() == 0
+
+
+def test_ledger_and_rejects_cover_the_input_once(spark, odd):
+    from cardledger.operators.authorize import authorize
+    from cardledger.operators.profile import card_profile
+    from cardledger.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    result = authorize(t.transactions, card_profile(t.cards, t.customers))
+    assert result.ledger.count() + result.rejects.count() == t.transactions.count()
+
+
+def test_closing_balance_is_opening_plus_accepted(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from cardledger.operators.authorize import authorize
+    from cardledger.operators.profile import card_profile
+    from cardledger.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    ledger = authorize(t.transactions, card_profile(t.cards, t.customers)).ledger
+    accepted = ledger.where(F.col("status") == "pending").groupBy("card_id").agg(F.sum("amount").alias("acc"))
+    expected = accepted.join(t.cards.select("card_id", "current_balance"), "card_id", "left").select(
+        "card_id", (F.coalesce(F.col("current_balance"), F.lit(0)) + F.col("acc")).alias("expected")
+    )
+    # The balance after a card's last row is opening plus every accepted
+    # amount; the last row is a copy of the card's highest transaction id,
+    # so that balance is among the balances of those copies.
+    final = (
+        ledger.groupBy("card_id", "transaction_id")
+        .agg(F.collect_set("pending_balance").alias("bals"))
+        .groupBy("card_id")
+        .agg(F.max_by("bals", "transaction_id").alias("bals"))
+    )
+    joined = expected.join(final, "card_id")
+    assert joined.count() == expected.count() > 0
+    assert joined.where(~F.array_contains(F.col("bals"), F.col("expected"))).count() == 0
