@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from ..functions.rules import precheck_reason
 from ..functions.text import zip_code
 from ..policy import DECLINED, DEFAULT_POLICY, OVER_LIMIT, PENDING, Policy
+from ..runtime import ensure_importable
 from ..schemas import MONEY_SQL, TRANSACTION_COLUMNS
 from ..sources.tables import run_dir
 from .fold import fold_record_batches
@@ -106,6 +107,7 @@ def running_authorization(
     Cards listed in ``hot`` (see ``hotfold.hot_cards``) are folded chunk by
     chunk instead, with staging tables under ``work_dir``.
     """
+    ensure_importable(prepared.sparkSession)
     fold_in = prepared.select(
         *[F.col(c) for c in passthrough],
         F.col("precheck_reason"),

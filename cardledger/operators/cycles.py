@@ -21,6 +21,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import numpy as np
 
 from ..policy import DEFAULT_POLICY, Policy
+from ..runtime import ensure_importable
 
 CUSTOMER, CARD, TRANSACTION = 0, 1, 2
 
@@ -166,6 +167,7 @@ def daily_cycle_summary(transactions, cards, customers, policy: Policy = DEFAULT
     total_limit`` after that day's settlement.  Transactions without a
     readable event time, or that cannot be judged (no card id or amount, a
     card with a null limit or balance), take no part."""
+    ensure_importable(transactions.sparkSession)
     from pyspark.sql import functions as F
     from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 

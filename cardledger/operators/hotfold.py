@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from ..runtime import ensure_importable
 from .fold import fold_arrays
 
 SUMMARY_SCHEMA = StructType(
@@ -169,6 +170,7 @@ def fold_hot(spark, rows: DataFrame, hot: DataFrame, work_dir: str) -> DataFrame
     chunk by chunk; returns ``rows`` with ``balance_cents, over_limit``.
     ``rows`` carry ``card_id, _order, amount_cents, candidate, limit_cents,
     opening_cents``; staging tables are written under ``work_dir``."""
+    ensure_importable(rows.sparkSession)
     limits = rows.groupBy("card_id").agg(
         F.first("limit_cents").alias("limit_cents"), F.first("opening_cents").alias("opening_cents")
     )

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from ..runtime import ensure_importable
+
 
 def _carry(batches: Iterator, key: str, values: list[str]) -> Iterator:
     import pyarrow as pa
@@ -78,6 +80,7 @@ def with_previous(
     value within the same ``key``, rows ordered by the ``order`` columns
     ascending with nulls first) and ``has_prev``.  ``order`` must make rows
     of a key totally ordered for a deterministic result."""
+    ensure_importable(df.sparkSession)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]

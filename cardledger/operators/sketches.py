@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..runtime import ensure_importable
+
 
 def _reduce(keys: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     if len(keys) <= k:
@@ -56,6 +58,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> Dat
     """Keys holding more than ``share`` of the non-null values of ``column``,
     with estimates within ``error`` (a fraction of n).  Keys at or below
     ``share - 2 x error`` are never reported.  Returns ``key, est``."""
+    ensure_importable(df.sparkSession)
     k = int(np.ceil(1.0 / error))
     schema = StructType([StructField("key", LongType(), True), StructField("count", LongType(), True)])
     summaries = df.select(F.col(column).cast("long").alias(column)).mapInArrow(
