@@ -4,7 +4,9 @@ Arrow folds and pandas state functions are pickled by reference to this
 package, so executors must be able to import it.  When it is installed on
 the executors nothing is needed; otherwise ``ensure_importable`` zips the
 package once per application and adds it with ``SparkContext.addPyFile``,
-which ships it to every executor (the same as ``--py-files``).
+which ships it to every executor (the same as ``--py-files``).  The zip is
+read only by the driver process; executors receive their copy from Spark,
+so no folder needs to be shared.
 """
 
 from __future__ import annotations
