@@ -104,8 +104,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 def document_features(docs: DataFrame) -> DataFrame:
     """Counts and histograms of every row of ``docs``: ``doc_id``, ``lang``,
     the counts, ``char_shares``, ``word_shares``, and the whole input row as
-    the struct ``source_row``.  Columns that a caller doesn't select are not
-    computed."""
+    the struct ``source_row``.  Write the result before judging it, so that
+    texts are read once."""
     rows = docs.select(
         "doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("source_row")
     )

@@ -18,9 +18,8 @@ from cardledger.llm.components import written
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    features = quality.document_features(docs)
-    profiles = written(quality.language_profiles(features), "language-profiles")
-    return quality.judge(features, profiles).where("kept").select("source_row.*")
+    features = written(quality.document_features(docs), "quality-features")
+    return quality.judge(features, quality.language_profiles(features)).where("kept").select("source_row.*")
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def personal_data_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by the name of its kind."""
-    candidates = personal_data.candidate_spans(docs)
+    candidates = written(personal_data.candidate_spans(docs), "personal-data")
     model = personal_data.train_classifier(candidates)
     masked = personal_data.mask(personal_data.find_personal_data(candidates, model))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
