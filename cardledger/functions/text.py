@@ -15,9 +15,9 @@ ZIP_PATTERN = r"(?<![\p{L}\p{N}_])\p{Nd}{5}(?![\p{L}\p{N}_])"
 
 # Amount text accepted from the topic: optional sign, ASCII digits, and an
 # optional point with one or two digits.
-AMOUNT_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 # Integer id text: optional sign and ASCII digits, leading zeros allowed.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Event-time formats found in transaction timestamps, all in UTC.
 EVENT_TIME_FORMATS = (
@@ -38,8 +38,8 @@ def blank_to_null(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """True for null, ``''`` or white space only."""
-    return text.isNull() | (F.regexp_replace(text, r"^\s+|\s+$", "") == "")
+    """True for null, ``''`` or Unicode white space only."""
+    return text.isNull() | (F.regexp_replace(text, r"(?U)^\s+|\s+$", "") == "")
 
 
 def integer_text(text: Column, type_: str = "bigint") -> Column:
@@ -52,8 +52,9 @@ def integer_text(text: Column, type_: str = "bigint") -> Column:
 def money_text(text: Column) -> Column:
     """Exact decimal value of a printed number (binary-float prints such as
     ``2210.4700000000003`` included), rounded to cents half away from zero.
-    Null for null and for text that is not a finite number."""
-    return F.round(F.trim(text).try_cast("decimal(38,18)"), 2).cast(MONEY_SQL)
+    Null for null, for text that is not a finite number, and for amounts that
+    do not fit."""
+    return F.round(F.trim(text).try_cast("decimal(38,18)"), 2).try_cast(MONEY_SQL)
 
 
 def not_a_number(text: Column, parsed: Column) -> Column:
@@ -71,12 +72,14 @@ def amount_text(text: Column) -> Column:
 def event_time(text: Column) -> Column:
     """UTC instant of a transaction timestamp, or null when its form is not
     one of ``EVENT_TIME_FORMATS``.  The zone is part of the parsed text, so
-    the result does not depend on the session time zone."""
+    the result does not depend on the session time zone.  ``Z`` is the only
+    zone that the text itself may name."""
+    has_offset = text.rlike(r"[+-][0-9:]+\z") & text.contains("T")
     parsed = [
         F.try_to_timestamp(F.concat(text, F.lit(suffix)), F.lit(fmt))
         for fmt, suffix in EVENT_TIME_FORMATS
     ]
-    return F.coalesce(*parsed)
+    return F.when(~has_offset, F.coalesce(*parsed))
 
 
 def iso_date(text: Column) -> Column:
@@ -95,7 +98,7 @@ def utc_hour_start(ts: Column) -> Column:
 
 
 # Card expiration as 'MM/yy' or 'M/yy'.
-EXPIRATION_PATTERN = r"^([0-9]{1,2})/([0-9]{2})$"
+EXPIRATION_PATTERN = r"^([0-9]{1,2})/([0-9]{2})\z"
 
 
 def expiration_last_day(text: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -65,14 +65,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> Dat
         lambda it: misra_gries_batches(it, column, k), schema
     )
     totals = summaries.groupBy("key").agg(F.sum("count").alias("count"))
-    # The merged summary has at most k rows per partition, so the total n
-    # (the null-key row) can be attached with a window over all of it; the
-    # transactions are read once.
-    n = F.sum(F.when(F.col("key").isNull(), F.col("count"))).over(Window.partitionBy())
+    n = df.agg(F.count(column)).first()[0]
     # Estimates undercount by at most error x n; report above the midpoint
     # between the two thresholds.
-    with_n = totals.withColumn("_n", n)
-    threshold = F.col("_n").cast("double") * F.lit(share - error)
-    return with_n.where(F.col("key").isNotNull() & (F.col("count").cast("double") > threshold)).select(
+    threshold = F.lit(n * (share - error))
+    return totals.where(F.col("key").isNotNull() & (F.col("count").cast("double") > threshold)).select(
         "key", F.col("count").cast("double").alias("est")
     )

@@ -347,10 +347,10 @@ def pending_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 # Master-data formats: phone 'NNN-NNN-NNNN', card number 'NNNN-NNNN-NNNN-NNNN'
 # (ASCII digits), expiration 'MM/yy' with MM 01-12, and an email with one '@',
 # text on both sides and no white space.
-PHONE_PATTERN = r"^[0-9]{3}-[0-9]{3}-[0-9]{4}$"
-CARD_NUMBER_PATTERN = r"^[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{4}$"
-EXPIRATION_MM_YY_PATTERN = r"^(0[1-9]|1[0-2])/[0-9]{2}$"
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+$"
+PHONE_PATTERN = r"^[0-9]{3}-[0-9]{3}-[0-9]{4}\z"
+CARD_NUMBER_PATTERN = r"^[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{4}\z"
+EXPIRATION_MM_YY_PATTERN = r"^(0[1-9]|1[0-2])/[0-9]{2}\z"
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\z"
 
 
 def _present(c):

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.functions import rules, scoring, text
+from cardledger.functions import messages, rules, scoring, text
 
 
 def one(spark, expr, value, type_):
@@ -100,3 +100,42 @@ def test_amount_text(spark, txt, value):
 )
 def test_integer_text(spark, txt, value):
     assert one(spark, text.integer_text, txt, "string") == value
+
+
+def test_oversized_money_is_null(spark):
+    assert one(spark, text.money_text, "99999999999999999.5", "string") is None
+
+
+@pytest.mark.parametrize("value,blank", [("　 \t", True), (None, True), ("", True), ("a　", False)])
+def test_is_blank(spark, value, blank):
+    assert one(spark, text.is_blank, value, "string") is blank
+
+
+@pytest.mark.parametrize(
+    "value,known",
+    [("2026-03-01T10:00:00.000Z", True), ("2026-03-01T10:00:00.000+01", False), ("2026-03-01 10:00:00", True)],
+)
+def test_event_time_zone(spark, value, known):
+    assert (one(spark, text.event_time, value, "string") is not None) is known
+
+
+@pytest.mark.parametrize("value", ["12\n", "12.5\n"])
+def test_line_break_is_not_part_of_a_number(spark, value):
+    stripped = one(spark, lambda c: c.rlike(text.AMOUNT_TEXT_PATTERN), value, "string")
+    assert stripped is False
+
+
+@pytest.mark.parametrize(
+    "value,valid",
+    [
+        ('{"card_id": "1"}', True),
+        (' {"card_id": null} ', True),
+        ('{"card_id": "1"} junk', False),
+        ('{"card_id": "1"} {"card_id": "2"}', False),
+        ("{'card_id': '1'}", False),
+        ("ping", False),
+        (None, False),
+    ],
+)
+def test_message_is_one_json_object(spark, value, valid):
+    assert one(spark, lambda c: messages.is_json_object(c, messages.parse_message(c)), value, "string") is valid
