@@ -23,10 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from ..runtime import ensure_importable
-from .tokens import WordEncoder, strings
+from .tokens import SPLIT, shared_encoder, strings
 
-#: How texts are split before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PAIRS = 1_000_000
 
 _LOADED: dict[str, BytePairs] = {}
@@ -101,10 +99,9 @@ class BytePairs:
                 at = places[-1]
         return out
 
-    def encode_pieces(self, pieces: Iterable[str]) -> Iterator[bytes]:
-        for piece in pieces:
-            ids = [i for word in self._split.findall(piece) for i in self.encode_word(word.encode())]
-            yield np.array(ids, "<u4").tobytes()
+    def encode_piece(self, piece: str) -> Iterator[int]:
+        for word in self._split.findall(piece):
+            yield from self.encode_word(word.encode())
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.entries.__getitem__, ids))
@@ -116,7 +113,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     ensure_importable(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(BytePairs.load(ranks).encode_pieces)
+        encoder = shared_encoder("ranks", ranks, lambda path: BytePairs.load(path).encode_piece)
         for batch in _small(batches):
             encoded = [np.frombuffer(b, "<u4") for b in encoder.encode(strings(batch.column("text")))]
             ends = np.cumsum([0, *map(len, encoded)])

@@ -7,68 +7,76 @@ Ids travel as little-endian unsigned 32-bit integers in binary values.
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
-import numpy as np
 import pyarrow as pa
+import regex
 
 #: A piece runs up to the next space that a visible character follows.
 _PIECE = re.compile(r"(?s:.)[^ ]*(?: (?!\S)[^ ]*)*")
-_CACHE_ENTRIES = 400_000
-_CHUNK_CHARS = 1_000_000
+#: How byte-level BPE splits text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CACHE_ENTRIES = 1_000_000
 
-_ENCODERS: dict[tuple, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, str], WordEncoder] = {}
 
 
-class WordEncoder:
-    """Encodes texts with ``encode_pieces``, which maps many short strings to
-    the id bytes of each.  The cache is emptied when it is full."""
+class WordEncoder(dict):
+    """Encodes texts with ``encode_piece``, which gives the ids of a short
+    string.  Known pieces are kept; the cache is emptied when it is full."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_pieces = encode_pieces
-        self._known: dict[str, bytes] = {}
+    def __init__(self, encode_piece: Callable[[str], Iterable[int]]):
+        super().__init__()
+        self._encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("I", self._encode_piece(piece)).tobytes()
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The id bytes of each text; null reads as empty."""
-        chunk: list[str] = []
-        chars = 0
         for text in texts:
-            chunk.append(text or "")
-            chars += len(chunk[-1])
-            if chars >= _CHUNK_CHARS:
-                yield from self._encode_chunk(chunk)
-                chunk, chars = [], 0
-        yield from self._encode_chunk(chunk)
-
-    def _encode_chunk(self, texts: list[str]) -> Iterator[bytes]:
-        pieces = [_PIECE.findall(t) for t in texts]
-        if len(self._known) > _CACHE_ENTRIES:
-            self._known = {}
-        new = list(set(chain.from_iterable(pieces)).difference(self._known))
-        self._known.update(zip(new, self._encode_pieces(new)))
-        for p in pieces:
-            yield b"".join(map(self._known.__getitem__, p))
+            if len(self) > _CACHE_ENTRIES:
+                self.clear()
+            yield b"".join(map(self.__getitem__, _PIECE.findall(text or "")))
 
 
-def library_encoder(path: str) -> WordEncoder:
-    """The encoder for a byte-level ``tokenizers`` file, one per process."""
-    key = ("tokenizers", path)
+def shared_encoder(kind: str, path: str, make: Callable[[str], Callable[[str], Iterable[int]]]) -> WordEncoder:
+    """One encoder per process and vocabulary, so that tasks share its cache."""
+    key = (kind, path)
     if key not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        _ENCODERS[key] = WordEncoder(make(path))
+    return _ENCODERS[key]
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
 
-        def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-            for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-                yield np.array(e.ids, "<u4").tobytes()
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies:
+    visible Latin-1 characters themselves, the others from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
 
-        _ENCODERS[key] = WordEncoder(encode_pieces)
-    return _ENCODERS[key]
+
+def _library_model(path: str) -> Callable[[str], Iterable[int]]:
+    from tokenizers import Tokenizer
+
+    # The library's model does the merging.  Splitting here spares each new
+    # word the library's bookkeeping of character positions.
+    model, words, letters = Tokenizer.from_file(path).model, regex.compile(SPLIT), _byte_letters()
+
+    def encode_piece(piece: str) -> Iterator[int]:
+        for word in words.findall(piece):
+            for token in model.tokenize(word.encode().decode("latin-1").translate(letters)):
+                yield token.id
+
+    return encode_piece
+
+
+def library_encoder(path: str) -> WordEncoder:
+    """The encoder for a byte-level BPE file of the ``tokenizers`` library."""
+    return shared_encoder("tokenizers", path, _library_model)
 
 
 def strings(column: pa.Array) -> Iterator[str | None]:
