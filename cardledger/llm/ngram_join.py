@@ -273,14 +273,14 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     # Similar sets lie in the same or in neighbouring size bands, so each set
     # takes part in its own band and the next.
     band = F.floor(F.log(F.col("n_shingles")) / F.lit(-np.log(percent / 100)))
-    alive = sets.select("set_key", needed.alias("needed"), band.alias("band"), "keys")
+    limits = sets.select("set_key", needed.alias("needed"), band.alias("band"))
+    alive = sets.select("set_key", band.alias("band"), "keys")
     for banded in (False, True):
-        keys = alive.select("set_key", "needed", "band", F.explode("keys").alias("key"))
-        if banded:
-            sides = F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("side")
-            keys = keys.select("set_key", "needed", "band", sides, "key")
-        else:
-            keys = keys.withColumn("side", F.lit(0).cast("long"))
+        sides = F.array(F.col("band"), F.col("band") + 1) if banded else F.array(F.lit(0).cast("long"))
+        # Only what the shuffle of all keys needs; limits come back after it.
+        keys = alive.select("set_key", "keys", F.explode(sides).alias("side")).select(
+            "set_key", "side", F.explode("keys").alias("key")
+        )
         shared = (
             keys.groupBy("side", "key")
             .agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
@@ -288,8 +288,9 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
         )
         alive = written(
             keys.join(shared, ["side", "key"])
-            .groupBy("set_key", "needed", "band", "side")
+            .groupBy("set_key", "side")
             .agg(F.collect_list("key").alias("keys"), F.collect_set("first").alias("firsts"))
+            .join(limits, "set_key")
             .where(F.size("keys") >= F.col("needed")),
             "shared-keys",
         )

@@ -101,16 +101,19 @@ def _repeats(df: DataFrame) -> DataFrame:
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def text_key(lang: Column, text: Column) -> Column:
+    """A hash of all that a verdict depends on besides the profiles."""
+    return F.xxhash64(F.coalesce(lang, F.lit("")), F.coalesce(text, F.lit("")))
+
+
 def document_features(docs: DataFrame) -> DataFrame:
     """Counts and histograms of every row of ``docs``: ``doc_id``, ``lang``,
-    the counts, ``char_shares``, ``word_shares``, and the whole input row as
-    the struct ``source_row``.  Write the result before judging it, so that
-    texts are read once."""
-    rows = docs.select(
-        "doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("source_row")
-    )
+    ``text_key``, the counts, ``char_shares`` and ``word_shares``.  Write the
+    result before judging it, so that texts are read once."""
+    key = text_key(F.col("lang"), F.col("text")).alias("text_key")
+    rows = docs.select("doc_id", "lang", key, F.coalesce("text", F.lit("")).alias("text"))
     return _repeats(_histograms(rows.withColumn("words", T.words(F.col("text"))))).select(
-        "doc_id", "lang", *COUNTS, "char_shares", "word_shares", "source_row"
+        "doc_id", "lang", "text_key", *COUNTS, "char_shares", "word_shares"
     )
 
 
