@@ -1,7 +1,7 @@
 """Token ids of whole texts, with each distinct word encoded once.
 
-Byte-level BPE never joins characters across the boundary before a space that
-starts a word, so a text may be cut there and every piece looked up in a cache.
+Byte-level BPE never joins visible characters with white space after them, so a
+text may be cut there and every piece looked up in a cache.
 Ids travel as little-endian unsigned 32-bit integers in binary values.
 """
 
@@ -14,8 +14,10 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 import regex
 
-#: A piece runs up to the next space that a visible character follows.
-_PIECE = re.compile(r"(?s:.)[^ ]*(?: (?!\S)[^ ]*)*")
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A piece is a run of visible characters with the space before it, or of white
+#: space as SPLIT cuts it.
+_PIECE = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CACHE_ENTRIES = 1_000_000
