@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from ..sources.tables import run_dir
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the cluster's shared folder: read back, it no
-    longer depends on earlier stages or on the executors that ran them."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    longer depends on earlier stages or on the executors that ran them.  The
+    shuffle files behind it are of no more use, so Spark removes them at once."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def _to_smallest(edges: DataFrame, smaller_only: bool) -> DataFrame:

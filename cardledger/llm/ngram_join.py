@@ -21,6 +21,7 @@ count as one n-gram.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -266,6 +267,28 @@ def _key_count(size: int, percent: int) -> int:
     return min(size, lacking + lacking // 2 + 1)
 
 
+#: Keys are compared in so many passes, each over its share of the hash range,
+#: which divides the disk that their shuffles take at once.
+KEY_PASSES = 4
+
+
+def _shared_keys(sets: DataFrame) -> DataFrame:
+    """``set_key``, ``side`` and ``key`` for keys that two sets or more have on
+    the same side, and ``first``, the smallest of these sets."""
+    every = sets.select("set_key", "side", F.explode("keys").alias("key"))
+    found = []
+    for i in range(KEY_PASSES):
+        keys = every.where(F.pmod("key", F.lit(KEY_PASSES)) == i)
+        shared = (
+            keys.groupBy("side", "key")
+            .agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
+            .where("first <> last")
+            .drop("last")
+        )
+        found.append(written(keys.join(shared, ["side", "key"]), "shared-keys"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """``set_key`` and ``group`` of all sets that may be similar to another."""
     lacking = F.floor(F.col("n_shingles") * (100 - percent) / 100)
@@ -277,22 +300,13 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     alive = sets.select("set_key", band.alias("band"), "keys")
     for banded in (False, True):
         sides = F.array(F.col("band"), F.col("band") + 1) if banded else F.array(F.lit(0).cast("long"))
-        # Only what the shuffle of all keys needs; limits come back after it.
-        keys = alive.select("set_key", "keys", F.explode(sides).alias("side")).select(
-            "set_key", "side", F.explode("keys").alias("key")
-        )
-        shared = (
-            keys.groupBy("side", "key")
-            .agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
-            .where("first <> last")
-        )
         alive = written(
-            keys.join(shared, ["side", "key"])
+            _shared_keys(alive.select("set_key", "keys", F.explode(sides).alias("side")))
             .groupBy("set_key", "side")
             .agg(F.collect_list("key").alias("keys"), F.collect_set("first").alias("firsts"))
             .join(limits, "set_key")
             .where(F.size("keys") >= F.col("needed")),
-            "shared-keys",
+            "candidates",
         )
     links = alive.select(F.col("set_key").alias("a"), F.explode("firsts").alias("b"))
     return connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
