@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..runtime import ensure_importable
+from .components import written
 from .tokens import library_encoder, strings
 
 PIECES = "piece int, start long, length long, ids binary, part long, rank long"
@@ -204,6 +205,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return pd.DataFrame({"sequence_id": places[run, 2] + rank - places[run, 1], "offset": places[run, 3]})
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    bases = by_part.select("length", "part", F.coalesce(before, F.lit(0)).alias("base"))
+    # Spark knows the size of a written table: it broadcasts a small one, so that
+    # ids are not shuffled, and sorts and merges beyond its threshold.
+    bases = written(by_part.select("length", "part", F.coalesce(before, F.lit(0)).alias("base")), "piece-ranks")
     ranked = pieces.join(bases, ["length", "part"]).withColumn("place", place("length", F.col("base") + F.col("rank")))
     return ranked.select(*[c for c in pieces.columns if c not in ("part", "rank")], "place.sequence_id", "place.offset")
