@@ -1,12 +1,9 @@
 """Batch authorisation: the four ordered decline rules with a running
 balance per card, turning a transaction table into a ledger.
 
-Plan shape: the transactions are hash-partitioned once by ``card_id``; the
-card profile joins onto that partitioning (broadcast when small, otherwise
-only the profile side is shuffled), rules 1-3 are native expressions, and
-the partitions are sorted by ``(card_id, order)`` and streamed through the
-Arrow fold of rule 4.  A partition is never held in memory whole: the sort
-spills and the fold carries one balance across Arrow batches.
+Plan shape: rows that cannot be judged go first, the card profile joins on
+(broadcast when small), rules 1-3 are native expressions, and rule 4 folds
+ranges of ``(card_id, order)`` in parallel, so a busy card is no single task.
 """
 
 from __future__ import annotations
@@ -15,16 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..functions.rules import precheck_reason
 from ..functions.text import zip_code
 from ..policy import DECLINED, DEFAULT_POLICY, OVER_LIMIT, PENDING, Policy
-from ..runtime import ensure_importable
 from ..schemas import MONEY_SQL, TRANSACTION_COLUMNS
-from ..sources.tables import run_dir
-from .fold import fold_record_batches
-from .hotfold import fold_hot, hot_cards
+from .ranged_fold import fold_cards
 
 # Reasons a row cannot be authorised at all, in the order they are checked.
 MISSING_CARD_ID = "missing_card_id"
@@ -42,12 +35,11 @@ def money_from_cents(c):
     return (c.cast("decimal(20,0)") / F.lit(100)).cast(MONEY_SQL)
 
 
-def enrich(transactions: DataFrame, profile: DataFrame, key_partitioned: bool = True) -> DataFrame:
+def enrich(transactions: DataFrame, profile: DataFrame) -> DataFrame:
     """Attach the card profile to each transaction (left join by card):
     ``card_found``, ``credit_limit``, ``current_balance``, ``customer_zip``
     and ``merchant_zip``.  Unknown cards get limit 0 and balance 0; a known
     card keeps its nulls so they can be rejected."""
-    tx = transactions.repartition("card_id") if key_partitioned else transactions
     prof = profile.select(
         "card_id",
         F.lit(True).alias("card_found"),
@@ -55,7 +47,7 @@ def enrich(transactions: DataFrame, profile: DataFrame, key_partitioned: bool =
         F.col("current_balance").alias("_balance"),
         "customer_zip",
     )
-    joined = tx.join(prof, "card_id", "left")
+    joined = transactions.join(prof, "card_id", "left")
     found = F.coalesce(F.col("card_found"), F.lit(False))
     return joined.select(
         *[F.col(c) for c in transactions.columns],
@@ -91,24 +83,10 @@ def with_precheck(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
-def running_authorization(
-    prepared: DataFrame,
-    order_col: str,
-    passthrough: list[str],
-    sort_partitions: bool = True,
-    hot: DataFrame | None = None,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """Rule 4 over rows that carry ``card_id, amount, credit_limit,
-    current_balance, precheck_reason``, partitioned by ``card_id``.
-
-    Adds ``status``, ``decline_reason`` and ``pending_balance`` and keeps the
-    ``passthrough`` columns.  Rows of one card must share a partition.
-    Cards listed in ``hot`` (see ``hotfold.hot_cards``) are folded chunk by
-    chunk instead, with staging tables under ``work_dir``.
-    """
-    ensure_importable(prepared.sparkSession)
-    fold_in = prepared.select(
+def fold_input(prepared: DataFrame, order_col: str, passthrough: list[str]) -> DataFrame:
+    """What the fold of rule 4 needs of rows that carry ``card_id, amount,
+    credit_limit, current_balance, precheck_reason``."""
+    return prepared.select(
         *[F.col(c) for c in passthrough],
         F.col("precheck_reason"),
         cents(F.col("amount")).alias("amount_cents"),
@@ -117,19 +95,12 @@ def running_authorization(
         cents(F.col("current_balance")).alias("opening_cents"),
         F.col(order_col).alias("_order"),
     )
-    if sort_partitions:
-        fold_in = fold_in.sortWithinPartitions("card_id", "_order")
-    out_schema = StructType(
-        fold_in.schema.fields
-        + [StructField("balance_cents", LongType(), True), StructField("over_limit", BooleanType(), True)]
-    )
-    if hot is None:
-        folded = fold_in.mapInArrow(fold_record_batches, out_schema)
-    else:
-        busy = F.broadcast(hot.select("card_id"))
-        normal = fold_in.join(busy, "card_id", "left_anti").select(*fold_in.columns)
-        hot_part = fold_hot(prepared.sparkSession, fold_in.join(busy, "card_id").select(*fold_in.columns), hot, work_dir)
-        folded = normal.mapInArrow(fold_record_batches, out_schema).unionByName(hot_part.select(*out_schema.names))
+
+
+def running_authorization(prepared: DataFrame, order_col: str, passthrough: list[str]) -> DataFrame:
+    """Rule 4: adds ``status``, ``decline_reason`` and ``pending_balance`` and
+    keeps the ``passthrough`` columns."""
+    folded = fold_cards(fold_input(prepared, order_col, passthrough))
     declined = F.col("precheck_reason").isNotNull() | F.col("over_limit")
     return folded.select(
         *[F.col(c) for c in passthrough],
@@ -146,42 +117,22 @@ class Authorization:
     ``pending_balance``); ``rejects`` has ``transaction_id, card_id,
     reason`` for rows that could not be judged."""
 
-    enriched: DataFrame
     ledger: DataFrame
     rejects: DataFrame
 
 
-# A card with more rows than this is folded in chunks of about
-# HOT_CHUNK_ROWS rows (see ``hotfold``); below it a card is one task.
-HOT_CARD_ROWS = 5_000_000
-HOT_CHUNK_ROWS = 1_000_000
-
-
 def authorize(
-    transactions: DataFrame,
-    profile: DataFrame,
-    order_col: str = "transaction_id",
-    policy: Policy = DEFAULT_POLICY,
-    hot_rows: int = HOT_CARD_ROWS,
-    chunk_rows: int = HOT_CHUNK_ROWS,
+    transactions: DataFrame, profile: DataFrame, order_col: str = "transaction_id", policy: Policy = DEFAULT_POLICY
 ) -> Authorization:
     """Authorise ``transactions`` against ``profile`` (see ``card_profile``),
     per card in ascending ``order_col``.  Exact repeats are judged one after
-    another, so a repeated transaction is charged again.
-
-    A narrow count of rows per card (two columns, partial aggregation) finds
-    cards with more than ``hot_rows`` rows; when there are any, their rows
-    are staged and folded chunk by chunk right away, and the returned
-    ledger reads them back."""
-    enriched = enrich(transactions, profile).withColumn("reject_reason", reject_reason())
-    ok = with_precheck(enriched.where(F.col("reject_reason").isNull()), policy)
-    hot = hot_cards(transactions.select("card_id", F.col(order_col).alias("_order")), hot_rows, chunk_rows)
-    if hot.limit(1).count() == 0:
-        ledger = running_authorization(ok, order_col, TRANSACTION_COLUMNS)
-    else:
-        spark = transactions.sparkSession
-        ledger = running_authorization(ok, order_col, TRANSACTION_COLUMNS, hot=hot, work_dir=run_dir(spark, "hot-fold"))
-    rejects = enriched.where(F.col("reject_reason").isNotNull()).select(
-        "transaction_id", "card_id", F.col("reject_reason").alias("reason")
-    )
-    return Authorization(enriched=enriched, ledger=ledger, rejects=rejects)
+    another, so a repeated transaction is charged again.  The fold runs at
+    once and is written to the shared folder, from where the ledger reads."""
+    complete = F.col("card_id").isNotNull() & F.col("amount").isNotNull()
+    # Rows without a card id would all meet in one task of the join.
+    enriched = enrich(transactions.where(complete), profile)
+    ledger = running_authorization(with_precheck(enriched.where(reject_reason().isNull()), policy), order_col, TRANSACTION_COLUMNS)
+    missing = F.when(F.col("card_id").isNull(), F.lit(MISSING_CARD_ID)).otherwise(F.lit(MISSING_AMOUNT))
+    rejects = transactions.where(~complete).select("transaction_id", "card_id", missing.alias("reason"))
+    unjudged = enriched.select("transaction_id", "card_id", reject_reason().alias("reason")).where("reason IS NOT NULL")
+    return Authorization(ledger=ledger, rejects=rejects.unionByName(unjudged))

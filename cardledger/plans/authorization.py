@@ -41,7 +41,7 @@ def card_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each transaction's merchant is in the cardholder's ZIP region."""
     t = Tables(spark, data_dir)
-    e = enrich(t.transactions, _profile(t), key_partitioned=False)
+    e = enrich(t.transactions, _profile(t))
     return e.select(
         "transaction_id",
         "card_id",
@@ -65,7 +65,7 @@ def rule_negative_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_large_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 2 on every transaction row; unknown cards have limit 0."""
     t = Tables(spark, data_dir)
-    e = enrich(t.transactions, _profile(t), key_partitioned=False)
+    e = enrich(t.transactions, _profile(t))
     return e.select(
         "transaction_id",
         "card_id",
@@ -78,7 +78,7 @@ def rule_large_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_far_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 3 on every transaction row; a missing ZIP passes."""
     t = Tables(spark, data_dir)
-    e = enrich(t.transactions, _profile(t), key_partitioned=False)
+    e = enrich(t.transactions, _profile(t))
     return e.select(
         "transaction_id",
         "customer_zip",
@@ -90,7 +90,7 @@ def rule_far_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def precheck_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first failing balance-free rule of every judgeable row."""
     t = Tables(spark, data_dir)
-    e = enrich(t.transactions, _profile(t), key_partitioned=False)
+    e = enrich(t.transactions, _profile(t))
     e = e.where(F.col("card_id").isNotNull() & F.col("amount").isNotNull())
     return with_precheck(e).select("transaction_id", "card_id", "precheck_reason")
 
@@ -99,7 +99,7 @@ def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the transaction file that cannot be authorised, with why."""
     t = Tables(spark, data_dir)
     tx = t.transactions
-    e = enrich(tx, _profile(t), key_partitioned=False)
+    e = enrich(tx, _profile(t))
     return (
         e.select("transaction_id", "card_id", reject_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
@@ -107,7 +107,7 @@ def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def authorized_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of the transaction file, lazily (nothing is written)."""
+    """The ledger of the transaction file."""
     t = Tables(spark, data_dir)
     return authorize(t.transactions, _profile(t)).ledger
 

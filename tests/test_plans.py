@@ -1,10 +1,15 @@
 """Physical-plan properties: column pruning and filter pushdown reach the
 Parquet scans, no row-at-a-time Python runs, and the ledger shuffles the
-transactions once."""
+transactions once for the card join, at most, and once for the fold."""
 
 import pytest
 
+from cardledger.operators.authorize import enrich, fold_input, with_precheck
+from cardledger.operators.profile import card_profile
+from cardledger.operators.ranged_fold import fold_ranges
 from cardledger.plans import authorization, reports, settlement
+from cardledger.schemas import TRANSACTION_COLUMNS
+from cardledger.sources.tables import Tables
 
 
 def plan(df) -> str:
@@ -37,10 +42,10 @@ def test_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(current_balance), IsNotNull(credit_limit)" in p
 
 
-def test_ledger_shuffles_transactions_once(spark, sf001):
-    p = plan(authorization.authorized_ledger(spark, sf001))
-    tx_exchanges = [
-        line for line in p.splitlines() if "Exchange hashpartitioning(card_id" in line and "REPARTITION" in line
-    ]
-    assert len(tx_exchanges) == 1
+def test_ledger_fold_shuffles_transactions_once(spark, sf001):
+    t = Tables(spark, sf001)
+    rows = with_precheck(enrich(t.transactions, card_profile(t.cards, t.customers)))
+    p = plan(fold_ranges(fold_input(rows, "transaction_id", TRANSACTION_COLUMNS)))
+    assert p.count("Exchange rangepartitioning(card_id") == 1
+    assert "REPARTITION_BY_COL" in p and p.count("REPARTITION") == 1
     assert p.count("MapInArrow") == 1
