@@ -116,9 +116,6 @@ def daily_cycles_stepwise(spark: SparkSession, data_dir: str) -> DataFrame:
         customers = spark.read.parquet(customers_path)
         tx = spark.read.parquet(by_day).where(F.col("day") == F.lit(day)).drop("day")
         ledger = authorize(tx, card_profile(cards, customers)).ledger
-        ledger_path = os.path.join(out, "ledger", f"day={day}")
-        ledger.write.parquet(ledger_path)
-        ledger = spark.read.parquet(ledger_path)
         s = st.settle(ledger, cards, customers)
         cards_path = os.path.join(out, "cards", f"day={day}")
         customers_path = os.path.join(out, "customers", f"day={day}")
