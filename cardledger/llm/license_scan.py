@@ -1,9 +1,10 @@
 """Licence recognition from known sentences.
 
-Sentences are normalised (lower case, letters and digits only) and looked up
-in a table of known licence sentences; the identifiers found, in text order,
-are matched against rules.  A rule names the sentences that a licence needs,
-in order; others may stand between them.
+Texts are normalised (lower case, letters and digits only) and searched for
+known licence sentences.  A known sentence starts where a line or sentence
+starts, ends where one ends, and may be wrapped anywhere between.  The
+identifiers found, in text order, are matched against rules.  A rule names the
+sentences that a licence needs, in order; others may stand between them.
 
 Null and empty texts have no licence; repeated rows are scanned one by one.
 """
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 
 from . import text as T
 
-#: Known sentences by identifier.
+NAME_WORDS = 12
+
+#: Known sentences by identifier.  A star stands for a name of up to
+#: ``NAME_WORDS`` words.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License")',
@@ -36,16 +40,15 @@ SENTENCES = {
     ),
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version"
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version"
     ),
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"
     ),
     "bsd-name": (
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "Neither the name of * nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission"
     ),
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
@@ -78,35 +81,36 @@ RULES = [
 ANCHORS = r"(?i)licen[sc]e|permi|copyright|redistribut|cc0|rights reserved"
 
 
-def _normalised(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+def _pattern(sentence: str) -> str:
+    """A regular expression for a known sentence in a normalised text."""
+    words = re.findall(r"[a-z0-9]+|\*", sentence.lower())
+    return r"\s".join(rf"\w+(?:\s\w+){{0,{NAME_WORDS - 1}}}?" if w == "*" else w for w in words)
+
 
+def _normalised(text: Column) -> Column:
+    """Words separated by one character: a line break where a line or sentence
+    ends, else a blank."""
+    lines = F.regexp_replace(F.lower(text), r"(?<=[.;:?])\s+", "\n")
+    return F.trim(F.regexp_replace(F.regexp_replace(lines, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n"))
 
-def _known(sentence: Column) -> Column:
-    """The identifier of a sentence, or null."""
-    plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    pairs = [F.lit(x) for name, known in SENTENCES.items() for x in (_normalised(known), name)]
-    return F.try_element_at(F.create_map(*pairs), plain)
+
+def _identifier(found: Column) -> Column:
+    """The identifier of a known sentence as it stands in a normalised text."""
+    names = [F.when(found.rlike(f"^{_pattern(known)}$"), F.lit(name)) for name, known in SENTENCES.items()]
+    return F.coalesce(*names)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``licenses`` (sorted names) and ``sentences`` (identifiers
     in text order) for every row."""
-    # A sentence ends at a mark before white space; one that isn't known as a
-    # whole is looked up line by line, for notices that follow an open line.
-    sentences = F.filter(F.split("text", r"(?<=[.;:?])\s+"), lambda s: s.rlike(ANCHORS))
-    ids = F.flatten(
-        F.transform(
-            sentences,
-            lambda s: F.when(_known(s).isNotNull(), F.array(_known(s))).otherwise(
-                F.transform(F.split(s, r"\n"), _known)
-            ),
-        )
-    )
-    found = T.texts(docs, "doc_id").select("doc_id", F.filter(ids, lambda i: i.isNotNull()).alias("sentences"))
+    # Longer sentences first, as some begin with others.
+    known = "|".join(sorted(map(_pattern, SENTENCES.values()), key=len, reverse=True))
+    ids = F.transform(T.matches(_normalised(F.col("text")), f"(?m)^(?:{known})$"), _identifier)
+    none = F.array().cast("array<string>")
+    found = T.texts(docs, "doc_id").select("doc_id", F.when(F.col("text").rlike(ANCHORS), ids).otherwise(none).alias("sentences"))
     line = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
     matched = [F.when(line.rlike("," + ",(?:.*,)?".join(rule) + ","), F.lit(name)) for name, rule in RULES]
     names = F.array_sort(F.array_distinct(F.filter(F.array(*matched), lambda n: n.isNotNull())))
     return found.select(
-        "doc_id", F.when(F.size("sentences") > 0, names).otherwise(F.array().cast("array<string>")).alias("licenses"), "sentences"
+        "doc_id", F.when(F.size("sentences") > 0, names).otherwise(none).alias("licenses"), "sentences"
     )

@@ -189,6 +189,58 @@ def test_licenses(spark):
     assert [r.licenses for r in rows] == [["MIT"], ["BSD"], *[[]] * (len(texts) - 2)]
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Ann Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+BSD = """Copyright (c) 2020, Example Inc.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of Example Inc. nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY.
+"""
+
+
+def commented(text):
+    return "/*\n" + "".join(f" * {line}\n" for line in text.split("\n")) + " */\nint main() {}"
+
+
+def test_whole_license_notices(spark):
+    joined = MIT.replace("Example\n\n", "Example\n")
+    texts = [MIT, joined, BSD, GPL, *map(commented, (MIT, BSD, GPL)), MIT.replace("\n", "\r\n")]
+    rows = license_scan.scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    mit, bsd, gpl = ["MIT"], ["BSD", "BSD-3-Clause"], ["GPL-3.0-or-later"]
+    assert [r.licenses for r in rows] == [mit, mit, bsd, gpl, mit, bsd, gpl, mit]
+
+
 def test_checksums_match_the_library(spark):
     data = np.arange(5, dtype="<u4").tobytes()
     assert spark.createDataFrame([(data,)], "b binary").select(F.crc32("b")).first()[0] == zlib.crc32(data)
