@@ -5,6 +5,7 @@ known licence sentences.  A known sentence starts where a line or sentence
 starts, ends where one ends, and may be wrapped anywhere between.  The
 identifiers found, in text order, are matched against rules.  A rule names the
 sentences that a licence needs, in order; others may stand between them.
+Reserved rights alone make a text proprietary; beside a licence they don't.
 
 Null and empty texts have no licence; repeated rows are scanned one by one.
 """
@@ -38,11 +39,11 @@ SENTENCES = {
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
         "of the Software"
     ),
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-        "Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+    "mit-keep-next": (
+        "The above copyright notice and this permission notice (including the next paragraph) shall be included in all "
+        "copies or substantial portions of the Software"
     ),
+    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"
@@ -55,6 +56,32 @@ SENTENCES = {
     "cc-by-notice": "Licensed under CC BY 4.0",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
     "cc0-notice": "Released under CC0 1.0",
+    "cc0-title": "CC0 1.0 Universal",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "apache-title-url": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "mpl2-title": "Mozilla Public License Version 2.0",
+    "mpl2-title-comma": "Mozilla Public License, version 2.0",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "isc-grant-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "0bsd-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted"
+    ),
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "epl2-notice": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at *"
+    ),
     "all-rights": "All rights reserved",
 }
 
@@ -66,19 +93,56 @@ RULES = [
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-notice-2"]),
     ("MIT", ["mit-grant", "mit-keep"]),
+    ("MIT", ["mit-grant", "mit-keep-next"]),
     ("GPL-3.0", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-name"]),
     ("BSD", ["bsd-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC0-1.0", ["cc0-notice"]),
-    ("proprietary", ["all-rights"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("Apache-2.0", ["apache-title-url"]),
+    ("MPL-2.0", ["mpl2-title"]),
+    ("MPL-2.0", ["mpl2-title-comma"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["boost-title"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("EPL-2.0", ["epl2-title"]),
+    ("EPL-2.0", ["epl2-notice"]),
+]
+
+#: The GNU licences: short name, full name, version, and date of the text.
+GNU = [
+    ("GPL", "GNU General Public License", "2", "June 1991"),
+    ("GPL", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
 ]
+for short, full, version, date in GNU:
+    name = f"{short}-{version if '.' in version else version + '.0'}"
+    terms, published = "you can redistribute it and/or modify it under the terms of the", "as published by the Free Software Foundation"
+    later = f"either version {version} of the License, or (at your option) any later version"
+    notices = {
+        "title": (name, f"{full} Version {version}, {date}"),
+        "only": (name, f"{terms} {full} version {version} {published}"),
+        "only-comma": (name, f"{terms} {full}, version {version}, {published}"),
+        "only-after": (name, f"{terms} {full} {published}, version {version} of the License"),
+        "later": (f"{name}-or-later", f"{terms} {full} {published}, {later}"),
+    }
+    for notice, (licence, sentence) in notices.items():
+        SENTENCES[f"{name.lower()}-{notice}"] = sentence
+        RULES.append((licence, [f"{name.lower()}-{notice}"]))
 
 #: Every known sentence holds one of these.
-ANCHORS = r"(?i)licen[sc]e|permi|copyright|redistribut|cc0|rights reserved"
+ANCHORS = r"(?i)licen[sc]e|permi|copyright|redistribut|cc0|rights reserved|unencumbered"
 
 
 def _pattern(sentence: str) -> str:
@@ -111,6 +175,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     line = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
     matched = [F.when(line.rlike("," + ",(?:.*,)?".join(rule) + ","), F.lit(name)) for name, rule in RULES]
     names = F.array_sort(F.array_distinct(F.filter(F.array(*matched), lambda n: n.isNotNull())))
-    return found.select(
-        "doc_id", F.when(F.size("sentences") > 0, names).otherwise(none).alias("licenses"), "sentences"
-    )
+    named = found.select("doc_id", F.when(F.size("sentences") > 0, names).otherwise(none).alias("licenses"), "sentences")
+    reserved = (F.size("licenses") == 0) & F.array_contains("sentences", "all-rights")
+    return named.withColumn("licenses", F.when(reserved, F.array(F.lit("proprietary"))).otherwise(F.col("licenses")))

@@ -241,6 +241,29 @@ def test_whole_license_notices(spark):
     assert [r.licenses for r in rows] == [mit, mit, bsd, gpl, mit, bsd, gpl, mit]
 
 
+def test_common_licenses(spark):
+    library = GPL.replace("program is free", "library is free").replace("GNU General", "GNU Lesser General")
+    notices = {
+        "GPL-2.0-or-later": GPL.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2"),
+        "GPL-2.0": "it is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+                   "License version 2 as\npublished by the Free Software Foundation.",
+        "LGPL-2.1-or-later": library.replace("version 3", "version 2.1"),
+        "LGPL-3.0-or-later": library,
+        "AGPL-3.0-or-later": GPL.replace("GNU General", "GNU Affero General"),
+        "AGPL-3.0": "   GNU AFFERO GENERAL PUBLIC LICENSE\n      Version 3, 19 November 2007\n\n Copyright (C) 2007",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not",
+        "ISC": "Copyright (c) 2020, Ann Example\n\nPermission to use, copy, modify, and/or distribute this software for any\n"
+               "purpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission "
+               "notice appear in all copies.\n\nTHE SOFTWARE",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+        "Apache-2.0": "   Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n  TERMS AND CONDITIONS",
+        "proprietary": "Copyright 2020 Example Inc. All rights reserved.",
+    }
+    texts = [*notices.values(), BSD.replace("Example Inc.\n", "Example Inc.\nAll rights reserved.\n", 1)]
+    rows = license_scan.scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [*([name] for name in notices), ["BSD", "BSD-3-Clause"]]
+
+
 def test_checksums_match_the_library(spark):
     data = np.arange(5, dtype="<u4").tobytes()
     assert spark.createDataFrame([(data,)], "b binary").select(F.crc32("b")).first()[0] == zlib.crc32(data)
