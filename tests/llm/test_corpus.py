@@ -170,6 +170,21 @@ def test_secrets(spark):
     assert kinds[60:64] == [["assign"], [], ["access"], ["hex"]]
 
 
+def test_random_keys_of_every_alphabet(spark):
+    # Made-up keys among many paths, which are plain text.
+    r = random.Random(8)
+    texts = [f"see /{'/'.join(r.choice(['usr', 'share', 'lib2', 'local', 'python3', 'site']) for _ in range(9))}" for _ in range(600)]
+    alphabets = [letters for _, letters in secret_scan.ALPHABETS]
+    lower, upper = "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    for letters in [*alphabets, lower, upper]:
+        texts += ["see " + "".join(r.choice(letters) for _ in range(40)) for _ in range(60)]
+    spans = written(secret_scan.candidate_spans(frame(spark, texts)), "spans")
+    rows = secret_scan.find_secrets(spans, secret_scan.text_limits(spans)).orderBy("doc_id").collect()
+    found = [len(row.spans) > 0 for row in rows]
+    assert sum(found[:600]) <= 30
+    assert all(sum(found[i : i + 60]) >= 50 for i in range(600, len(texts), 60))
+
+
 def test_quality(spark):
     texts = [*ODD, "spam " * 200, prose(2, 300), "# $ % & " * 60 + prose(3, 100)]
     features = written(quality.document_features(frame(spark, texts)), "features")
