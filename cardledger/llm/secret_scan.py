@@ -2,7 +2,9 @@
 
 Assignments, access keys and long hexadecimal runs count as they are.  Other
 long strings are tested for randomness over the alphabet that their characters
-imply: chi-squared uniformity, a runs test and lag-one serial correlation.
+imply: chi-squared uniformity of characters and of their classes, a runs test
+and lag-one serial correlation.  The classes tell long words and identifiers,
+which have many vowels and few digits, from keys that happen to have no digit.
 The hypothesis of a test is that the string is random.  Benjamini-Hochberg
 control within each length class decides which strings fail it and are plain
 text; the others are reported as ``random``.
@@ -36,6 +38,8 @@ ALPHABETS = [
     (r"^[A-Za-z0-9+/]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     (r"^[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 ]
+#: Vowels, other letters by case, digits, and signs.
+CLASSES = ["AEIOUaeiou", "B-DF-HJ-NP-TV-Z", "b-df-hj-np-tv-z", "0-9", "+/_-"]
 #: Lower bounds of the length classes.
 LENGTH_CLASSES = [20, 32, 64]
 BINS = 400  # p-values are binned by 20 * -ln(p)
@@ -47,12 +51,31 @@ def _two_sided(z: Column) -> Column:
     return 2 / (1 + F.exp(0.07056 * x * x * x + 1.5976 * x))
 
 
+def _class_deviation(match: Column, alphabet: Column) -> Column:
+    """How far the counts of character classes lie from those of a random
+    string: a chi-squared statistic as a standard normal (Wilson-Hilferty)."""
+    n, k = F.length(match), F.length(alphabet)
+    total, kinds = F.lit(0.0), F.lit(-1)
+    for letters in CLASSES:
+        expected = n * F.length(F.regexp_replace(alphabet, f"[^{letters}]", "")) / k
+        seen = F.length(F.regexp_replace(match, f"[^{letters}]", ""))
+        total += F.when(expected > 0, F.pow(seen - expected, F.lit(2)) / expected).otherwise(0.0)
+        kinds += (expected > 0).cast("int")
+    spread = 2 / (9 * kinds)
+    return (F.pow(total / kinds, F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
+
+
 def _tested(match: Column) -> Column:
-    """Bonferroni-combined p-value of the three tests for one string; null if
-    its characters imply no alphabet or it has no digit or no letter."""
+    """Bonferroni-combined p-value of the four tests for one string; null if
+    its characters imply no alphabet or it has no letter."""
     alphabet = F.lit(None).cast("string")
     for pattern, letters in reversed(ALPHABETS):
         alphabet = F.when(match.rlike(pattern), F.lit(letters)).otherwise(alphabet)
+    # Bound to a variable, so that it's found once and not for every character.
+    return F.transform(F.array(alphabet), lambda a: _p_value(match, a))[0]
+
+
+def _p_value(match: Column, alphabet: Column) -> Column:
     n, k = F.length(match).cast("double"), F.length(alphabet).cast("double")
     squares = F.aggregate(
         F.split(alphabet, ""),
@@ -60,6 +83,7 @@ def _tested(match: Column) -> Column:
         lambda s, a: s + F.when(a != "", F.pow(F.length(match) - F.length(F.replace(match, a, F.lit(""))), F.lit(2))).otherwise(0.0),
     )
     chi = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+    classes = _class_deviation(match, alphabet)
     # Position in the alphabet, centred on its middle, in one pass: high
     # characters, changes of side, and products of neighbours.
     zero = F.struct(*[F.lit(0.0).alias(c) for c in ("last", "high", "runs", "products", "squares")])
@@ -80,11 +104,10 @@ def _tested(match: Column) -> Column:
         spread = F.sqrt(F.greatest(mixed * (mixed - n) / (n * n * (n - 1)), F.lit(0.01)))
         runs = (acc["runs"] - mean) / spread
         serial = acc["products"] / F.greatest(acc["squares"], F.lit(1.0)) * F.sqrt(n)
-        return F.least(F.lit(1.0), 3 * F.least(_two_sided(F.greatest(chi, F.lit(0.0))), _two_sided(runs), _two_sided(serial)))
+        return F.least(F.lit(1.0), 4 * F.least(_two_sided(F.greatest(chi, F.lit(0.0))), _two_sided(F.greatest(classes, F.lit(0.0))), _two_sided(runs), _two_sided(serial)))
 
-    mixed_kinds = match.rlike("[0-9].*[0-9]") & match.rlike("[A-Za-z]")
     chars = F.filter(F.split(match, ""), lambda c: c != "")
-    return F.when(mixed_kinds & alphabet.isNotNull(), F.aggregate(chars, zero, step, combine))
+    return F.when(match.rlike("[A-Za-z]") & alphabet.isNotNull(), F.aggregate(chars, zero, step, combine))
 
 
 def _spans(found: Column, kind: str, rank: int) -> Column:

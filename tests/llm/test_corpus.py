@@ -185,6 +185,18 @@ def test_random_keys_of_every_alphabet(spark):
     assert all(sum(found[i : i + 60]) >= 50 for i in range(600, len(texts), 60))
 
 
+def test_keys_with_few_digits(spark):
+    # Made-up keys with one digit or none, and long words and names without any.
+    r = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    texts = ["see " + "".join(r.choice(letters) for _ in range(21)) + r.choice(["7", "k"]) for _ in range(60)]
+    texts += ["krankenversicherungskarte", "internationalization", "getApplicationConfigurationValue", "otorrinolaringologia"] * 15
+    spans = written(secret_scan.candidate_spans(frame(spark, texts)), "spans")
+    rows = secret_scan.find_secrets(spans, secret_scan.text_limits(spans)).orderBy("doc_id").collect()
+    found = [len(row.spans) > 0 for row in rows]
+    assert sum(found[:60]) >= 48 and not any(found[60:])
+
+
 def test_quality(spark):
     texts = [*ODD, "spam " * 200, prose(2, 300), "# $ % & " * 60 + prose(3, 100)]
     features = written(quality.document_features(frame(spark, texts)), "features")
