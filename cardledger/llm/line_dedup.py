@@ -5,9 +5,8 @@ that merge by aggregation.  Only lines whose estimate lies near the threshold
 get an exact distinct count.  The first copy of a boilerplate line (smallest
 document id, then position) stays, so no content leaves the corpus.
 
-Null and empty texts stay as they are; a null site counts as no site; lines
-shorter than ``min_chars`` are never boilerplate; repeated rows are treated
-alike.
+Lines of any length count; blank lines stay.  Null and empty texts stay as they
+are; a null site counts as no site; repeated rows are treated alike.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from . import text as T
+
 #: Standard error of a sketch with 2**12 registers, and how many of them
 #: an estimate may be off.
 SKETCH_BITS = 12
@@ -25,22 +26,22 @@ def _row_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(F.coalesce(doc_id.cast("string"), F.lit("null")), text)
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One row per line of at least ``min_chars`` characters."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row per line that isn't blank."""
     return (
         docs.select(
             "doc_id", "source", _row_key(F.col("doc_id"), F.col("text")).alias("row_key"),
             F.posexplode(F.split("text", "\n")).alias("pos", "line"),
         )
-        .where(F.length(F.trim("line")) >= min_chars)
+        .where(F.col("line").rlike(T.NOT_SPACE))
         .select("doc_id", "source", "row_key", "pos", F.xxhash64(F.trim("line")).alias("line_key"))
     )
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 20) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     """Lines on at least ``min_sites`` distinct sites: ``line_key`` and
     ``first``, the document id and position of the copy that stays."""
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     sketch = F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS)))
     spread = (
         lines.groupBy("line_key")
@@ -61,12 +62,12 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 20)
     )
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 5, min_chars: int = 20) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     """``docs`` with all its columns, boilerplate lines cut from ``text``, and
     a last column ``n_removed_lines``."""
     hits = (
-        _lines(docs, min_chars)
-        .join(boilerplate_lines(docs, min_sites, min_chars), "line_key")
+        _lines(docs)
+        .join(boilerplate_lines(docs, min_sites), "line_key")
         .where(~F.struct("doc_id", "pos").eqNullSafe(F.col("first")))
         .groupBy("row_key")
         .agg(F.collect_set("pos").alias("cut"))

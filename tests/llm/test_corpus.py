@@ -142,6 +142,12 @@ def test_boilerplate_lines(spark):
     assert got == want
 
 
+def test_short_boilerplate_lines(spark):
+    texts = [f"own {i}\n\nMenu\n \t\n{'Few' if i < 4 else ''}" for i in range(14)]
+    got = [r.text for r in line_dedup.remove_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], *(t.replace("Menu\n", "") for t in texts[1:])]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "mail ann@mail.example.com or call +1 (555) 555-0101, from 10.0.0.256 or 10.0.0.25 card 4111 1111 1111 1111 not 4111111111111112"
