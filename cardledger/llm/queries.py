@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import run_dir, table_path
-from . import byte_bpe, embedding_dedup, license_scan, line_dedup, ngram_join, packing, quality, secret_scan, token_files
+from . import byte_bpe, embedding_dedup, license_scan, line_dedup, ngram_join, packing, quality, secret_scan, token_files, url_filter
 from . import personal_data as pii
 from .components import written
 
@@ -114,3 +114,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     # Packing needs no ids, so only their checksums are kept for it.
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(written(digests, "pieces"))
+
+
+#: Which sites to take pages from, by host and path.
+SITE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its address, and the rule that says so."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, url_filter.rule_table(spark, SITE_RULES)).drop("url")
