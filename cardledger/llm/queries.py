@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import run_dir, table_path
-from . import byte_bpe, embedding_dedup, license_scan, line_dedup, ngram_join, packing, quality, secret_scan, token_files, url_filter
+from . import byte_bpe, embedding_dedup, lexical_search, license_scan, line_dedup, ngram_join, packing, quality, secret_scan
+from . import token_files, url_filter
 from . import personal_data as pii
 from .components import written
 
@@ -124,3 +125,8 @@ def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by its address, and the rule that says so."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, url_filter.rule_table(spark, SITE_RULES)).drop("url")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
