@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..policy import DEFAULT_POLICY, FAR_LOCATION, LARGE_AMOUNT, NEGATIVE_AMOUNT, Policy
+from ..policy import DEFAULT_POLICY, FAR_LOCATION, LARGE_AMOUNT, NEGATIVE_AMOUNT, OVER_LIMIT, Policy
+from .text import printed_money
 
 
 def _flag(predicate: Column) -> Column:
@@ -58,3 +59,27 @@ def precheck_reason(
         .when(large_amount(amount, credit_limit, policy), F.lit(LARGE_AMOUNT))
         .when(far_location(customer_zip, merchant_zip), F.lit(FAR_LOCATION))
     )
+
+
+def decline_message(
+    reason: Column,
+    transaction_id: Column,
+    amount: Column,
+    credit_limit: Column,
+    customer_zip: Column,
+    merchant_zip: Column,
+    balance: Column,
+    policy: Policy = DEFAULT_POLICY,
+) -> Column:
+    """Why a transaction was declined, with the values that decided it; null
+    for accepted ones.  ``balance`` is the card's running balance, which a
+    declined transaction leaves as it was."""
+    share = f"{100 / policy.large_amount_divisor:g}"
+    limit = printed_money(credit_limit)
+    ending = (
+        F.when(reason == NEGATIVE_AMOUNT, F.lit("Negative amount for non-refunded/cancelled transaction"))
+        .when(reason == LARGE_AMOUNT, F.format_string(f"Amount %s is >= {share}%% of credit limit %s", printed_money(F.abs(amount)), limit))
+        .when(reason == FAR_LOCATION, F.format_string("Merchant location %s too far from customer %s", merchant_zip, customer_zip))
+        .when(reason == OVER_LIMIT, F.format_string("Pending balance %s exceeds credit limit %s", printed_money(balance + amount), limit))
+    )
+    return F.concat(F.format_string("Transaction %s declined: ", transaction_id), ending)

@@ -57,6 +57,11 @@ def money_text(text: Column) -> Column:
     return F.round(F.trim(text).try_cast("decimal(38,18)"), 2).try_cast(MONEY_SQL)
 
 
+def printed_money(money: Column) -> Column:
+    """Money with at least one and at most two decimals: ``35.0``, ``12.34``."""
+    return F.regexp_replace(money.cast("decimal(20,2)").cast("string"), "0$", "")
+
+
 def not_a_number(text: Column, parsed: Column) -> Column:
     """True when non-null text failed to parse."""
     return text.isNotNull() & parsed.isNull()

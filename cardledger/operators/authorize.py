@@ -112,8 +112,8 @@ def running_authorization(prepared: DataFrame, order_col: str, passthrough: list
 
 @dataclass
 class Authorization:
-    """Result of batch authorisation: ``ledger`` has one row per accepted
-    input row (its eight columns, then ``status``, ``decline_reason`` and
+    """Result of batch authorisation: ``ledger`` has one row per judged
+    input row (by default its eight columns, then ``status``, ``decline_reason`` and
     ``pending_balance``); ``rejects`` has ``transaction_id, card_id,
     reason`` for rows that could not be judged."""
 
@@ -122,16 +122,22 @@ class Authorization:
 
 
 def authorize(
-    transactions: DataFrame, profile: DataFrame, order_col: str = "transaction_id", policy: Policy = DEFAULT_POLICY
+    transactions: DataFrame,
+    profile: DataFrame,
+    order_col: str = "transaction_id",
+    policy: Policy = DEFAULT_POLICY,
+    columns: list[str] = TRANSACTION_COLUMNS,
 ) -> Authorization:
     """Authorise ``transactions`` against ``profile`` (see ``card_profile``),
     per card in ascending ``order_col``.  Exact repeats are judged one after
     another, so a repeated transaction is charged again.  The fold runs at
-    once and is written to the shared folder, from where the ledger reads."""
+    once and is written to the shared folder, from where the ledger reads; it
+    carries only ``columns``, those of the transactions or of ``enrich`` that
+    the ledger is to have."""
     complete = F.col("card_id").isNotNull() & F.col("amount").isNotNull()
     # Rows without a card id would all meet in one task of the join.
     enriched = enrich(transactions.where(complete), profile)
-    ledger = running_authorization(with_precheck(enriched.where(reject_reason().isNull()), policy), order_col, TRANSACTION_COLUMNS)
+    ledger = running_authorization(with_precheck(enriched.where(reject_reason().isNull()), policy), order_col, columns)
     missing = F.when(F.col("card_id").isNull(), F.lit(MISSING_CARD_ID)).otherwise(F.lit(MISSING_AMOUNT))
     rejects = transactions.where(~complete).select("transaction_id", "card_id", missing.alias("reason"))
     unjudged = enriched.select("transaction_id", "card_id", reject_reason().alias("reason")).where("reason IS NOT NULL")

@@ -13,7 +13,7 @@ from ..functions.text import zip_code
 from ..operators.authorize import authorize, enrich, reject_reason, with_precheck
 from ..operators.profile import card_profile as build_card_profile
 from ..operators.profile import customer_zips
-from ..policy import PENDING
+from ..policy import DECLINED, PENDING
 from ..schemas import MONEY_SQL
 from ..sources.tables import Tables, run_dir
 
@@ -126,7 +126,8 @@ def authorize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authorisation outcomes by decline reason: rows, amount, cards."""
-    ledger = authorized_ledger(spark, data_dir)
+    t = Tables(spark, data_dir)
+    ledger = authorize(t.transactions, _profile(t), columns=["card_id", "amount"]).ledger
     outcome = F.when(F.col("status") == PENDING, F.lit(PENDING)).otherwise(F.col("decline_reason"))
     return (
         ledger.groupBy(outcome.alias("outcome"))
@@ -136,3 +137,14 @@ def decline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("card_id").alias("cards"),
         )
     )
+
+
+def decline_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A message for every declined transaction of the file that tells why,
+    with the amounts or ZIPs that decided it, for support staff to read out."""
+    t = Tables(spark, data_dir)
+    needed = ["transaction_id", "card_id", "amount", "credit_limit", "customer_zip", "merchant_zip"]
+    ledger = authorize(t.transactions, _profile(t), columns=needed).ledger
+    values = [F.col(c) for c in ("decline_reason", "transaction_id", "amount", "credit_limit", "customer_zip", "merchant_zip", "pending_balance")]
+    message = rules.decline_message(*values)
+    return ledger.where(F.col("status") == DECLINED).select("transaction_id", "card_id", message.alias("message"))

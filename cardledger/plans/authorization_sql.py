@@ -67,15 +67,32 @@ fold(card_id, rn, bal, over_limit) AS (
          o.precheck_reason IS NULL AND f.bal + o.amount > o.credit_limit
   FROM fold f JOIN ok o ON o.card_id = f.card_id AND o.rn = f.rn + 1
 )
-SELECT o.transaction_id, o.card_id, o.merchant_name, o."timestamp", o.amount, o.location,
-       o.transaction_type, o.related_transaction_id,
+SELECT o.*,
        CASE WHEN o.precheck_reason IS NULL AND NOT f.over_limit THEN 'pending' ELSE 'declined' END AS status,
        coalesce(o.precheck_reason, CASE WHEN f.over_limit THEN 'over_limit' END) AS decline_reason,
        f.bal AS pending_balance
 FROM ok o JOIN fold f ON f.card_id = o.card_id AND f.rn = o.rn
 """
 
-AUTHORIZE_TRANSACTIONS_SQL = LEDGER_SQL
+AUTHORIZE_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, card_id, merchant_name, "timestamp", amount, location, transaction_type,
+       related_transaction_id, status, decline_reason, pending_balance
+FROM ({LEDGER_SQL}) l
+"""
+
+# Money with the second decimal only where it isn't zero.
+PRINTED_MONEY_SQL = "regexp_replace(({})::DECIMAL(20,2)::VARCHAR, '0$', '')"
+
+DECLINE_MESSAGES_SQL = f"""
+SELECT transaction_id, card_id, 'Transaction ' || transaction_id || ' declined: ' || CASE decline_reason
+         WHEN 'negative_amount' THEN 'Negative amount for non-refunded/cancelled transaction'
+         WHEN 'large_amount' THEN 'Amount ' || {PRINTED_MONEY_SQL.format('abs(amount)')} ||
+              ' is >= 50% of credit limit ' || {PRINTED_MONEY_SQL.format('credit_limit')}
+         WHEN 'far_location' THEN 'Merchant location ' || merchant_zip || ' too far from customer ' || customer_zip
+         ELSE 'Pending balance ' || {PRINTED_MONEY_SQL.format('pending_balance + amount')} ||
+              ' exceeds credit limit ' || {PRINTED_MONEY_SQL.format('credit_limit')} END AS message
+FROM ({LEDGER_SQL}) l WHERE status = 'declined'
+"""
 
 DECLINE_SUMMARY_SQL = f"""
 SELECT CASE WHEN status = 'pending' THEN 'pending' ELSE decline_reason END AS outcome,

@@ -95,7 +95,7 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds and cancellations whose link is missing, unknown, on another
-    card, or smaller than the refund."""
+    card, not earlier, or smaller than the refund."""
     tx = Tables(spark, data_dir).transactions
     subject = (
         tx.where(F.col("transaction_type").isin(*DEFAULT_POLICY.exempt_types))
@@ -113,6 +113,7 @@ def refund_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("related_transaction_id").isNull(), F.lit("missing_link"))
         .when(F.col("_found").isNull(), F.lit("unknown_original"))
         .when(~F.coalesce(F.col("_orig_card") == F.col("card_id"), F.lit(False)), F.lit("other_card"))
+        .when(F.col("related_transaction_id") >= F.col("transaction_id"), F.lit("not_earlier"))
         .when(F.abs(F.col("amount")) > F.abs(F.col("_orig_amount")), F.lit("exceeds_original"))
     )
     return j.select("transaction_id", "related_transaction_id", problem.alias("problem")).where(

@@ -59,6 +59,7 @@ j AS (
          CASE WHEN s.related_transaction_id IS NULL THEN 'missing_link'
               WHEN o.transaction_id IS NULL THEN 'unknown_original'
               WHEN NOT coalesce(o.card_id = s.card_id, false) THEN 'other_card'
+              WHEN s.related_transaction_id >= s.transaction_id THEN 'not_earlier'
               WHEN abs(s.amount) > abs(o.amount) THEN 'exceeds_original' END AS problem
   FROM s LEFT JOIN o ON o.transaction_id = s.related_transaction_id
 )
