@@ -18,21 +18,22 @@ SELECT topic_offset, card_id, amount, card_found, credit_limit, current_balance,
 FROM ({STREAM_ENRICHED_SQL}) e
 """
 
-# The stream ledger: per card in topic-offset order; null limits never
-# decline and null balances stay null (SQL comparison semantics).
+# The stream ledger: per card in topic-offset order, without messages on cards
+# that have no limit or balance.
 AUTHORIZATION_STREAM_SQL = f"""
 WITH RECURSIVE ok AS (
   SELECT *, {PRECHECK_REASON_SQL} AS precheck_reason,
          row_number() OVER (PARTITION BY card_id ORDER BY topic_offset) AS rn
   FROM ({STREAM_ENRICHED_SQL}) e
+  WHERE credit_limit IS NOT NULL AND current_balance IS NOT NULL
 ),
 fold(card_id, rn, bal, over_limit) AS (
   SELECT card_id, 0::BIGINT, any_value(current_balance)::DECIMAL(18,2), false FROM ok GROUP BY card_id
   UNION ALL
   SELECT o.card_id, o.rn,
-         CASE WHEN o.precheck_reason IS NULL AND NOT coalesce(f.bal + o.amount > o.credit_limit, false)
+         CASE WHEN o.precheck_reason IS NULL AND f.bal + o.amount <= o.credit_limit
               THEN (f.bal + o.amount)::DECIMAL(18,2) ELSE f.bal END,
-         o.precheck_reason IS NULL AND coalesce(f.bal + o.amount > o.credit_limit, false)
+         o.precheck_reason IS NULL AND f.bal + o.amount > o.credit_limit
   FROM fold f JOIN ok o ON o.card_id = f.card_id AND o.rn = f.rn + 1
 )
 SELECT o.topic_offset, o.transaction_id, o.card_id, o.merchant_name, o."timestamp", o.amount, o.location,

@@ -11,11 +11,15 @@ so no folder needs to be shared.
 
 from __future__ import annotations
 
+import contextlib
 import os
+import sys
 import tempfile
 import threading
 import zipfile
+from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _LOCK = threading.Lock()
@@ -47,3 +51,16 @@ def ensure_importable(spark: SparkSession) -> None:
         _zip_package(target)
         sc.addPyFile(target)
         _SHIPPED.add(key)
+
+
+@contextlib.contextmanager
+def sent_by_value() -> Iterator[None]:
+    """Functions and classes of this package that are handed to Spark inside
+    travel with their code.  Stream processors need this: Spark also loads them
+    in a process beside the driver, which does not get the shipped package."""
+    package = sys.modules[__name__.partition(".")[0]]
+    cloudpickle.register_pickle_by_value(package)
+    try:
+        yield
+    finally:
+        cloudpickle.unregister_pickle_by_value(package)

@@ -14,6 +14,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def batch_path(base: str, batch_id: int) -> str:
@@ -43,9 +44,23 @@ def newest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFra
     return log.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in order + values])
 
 
-def run_available(writer) -> None:
-    """Run a prepared ``DataStreamWriter`` over all available input, then stop."""
-    q = writer.trigger(availableNow=True).start()
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_available(writer: DataStreamWriter, rocks_db_session: SparkSession | None = None) -> None:
+    """Run a prepared stream over all available input, then stop.  Given its
+    session, the query keeps its state in RocksDB."""
+    spark = rocks_db_session
+    before = spark and spark.conf.get(_STATE_STORE)
+    if spark:
+        spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        # A query takes its settings along when it starts.
+        q = writer.trigger(availableNow=True).start()
+    finally:
+        if spark:
+            spark.conf.set(_STATE_STORE, before)
     q.awaitTermination()
     err = q.exception()
     if err is not None:

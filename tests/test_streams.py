@@ -1,7 +1,14 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from cardledger.operators.feed import classify, rejected
 from cardledger.plans import streams as q
 from cardledger.plans import streams_sql as sql
+from cardledger.sources.tables import Tables, run_dir, table_path
+from cardledger.sources.topic import feed_stream
+from cardledger.streaming import jobs
 
 from .compare import assert_same
 
@@ -23,13 +30,21 @@ def test_matches_sql_at_sf0001(spark, sf001, fn, oracle):
 
 
 def test_append_dedup_stream_keeps_first_deliveries(spark, odd):
-    import os
-
-    from cardledger.sources.tables import run_dir, table_path
-    from cardledger.sources.topic import feed_stream
-    from cardledger.streaming import jobs
-
     out = run_dir(spark, "dedup-append")
     got = jobs.run_append(spark, jobs.dedup_feed(feed_stream(spark, table_path(odd, "transaction_feed"))), out)
     assert_same(got.select("topic_offset", "transaction_id", "value"), odd, sql.FEED_DEDUP_SQL)
     assert os.path.isdir(out)
+
+
+def test_every_message_is_in_the_ledger_or_rejected(spark, odd):
+    t = Tables(spark, odd)
+    paths = q.run_stream_authorization(spark, odd)
+    ledger = {r.topic_offset for r in jobs.read_ledger(spark, paths).select("topic_offset").collect()}
+    rejects = {r.topic_offset: r.reason for r in spark.read.parquet(paths.rejects).collect()}
+    assert ledger.isdisjoint(rejects)
+    assert ledger | rejects.keys() == {r.topic_offset for r in t.transaction_feed.collect()}
+    malformed = {r.topic_offset: r.reason for r in rejected(classify(t.transaction_feed)).collect()}
+    unfit = {r.card_id: (r.credit_limit, r.current_balance) for r in t.cards.where("credit_limit IS NULL OR current_balance IS NULL").collect()}
+    by_card = {r.topic_offset: r.card_id for r in classify(t.transaction_feed).where(F.col("card_id").isin(*unfit)).collect()}
+    expected = {o: "card_without_limit" if unfit[c][0] is None else "card_without_balance" for o, c in by_card.items()}
+    assert expected.keys() - malformed.keys() and rejects == expected | malformed
