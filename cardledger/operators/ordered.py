@@ -2,75 +2,20 @@
 
 A window ``lag`` over ``partitionBy(key)`` sends every row of a key to one
 task.  Here the rows are range-partitioned on ``(key, order...)``, so a busy
-key is spread over many partitions, and sorted within each partition.  A
-row's previous row is then either the row before it in the same partition
-or, for a partition's first row, the last row of the nearest non-empty
-partition before it.  Those last rows - at most one per partition - are
-found with a partial aggregate and joined back by broadcast; a streaming
-Arrow pass then carries the previous values through each partition.
+key is spread over many partitions, and written with their partition and place.
+A row's previous row is then the one before it in the same partition or, for a
+partition's first row, the last row of the partition before it.  Those last rows,
+one per partition, are joined back by broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from ..runtime import ensure_importable
-
-
-def _carry(batches: Iterator, key: str, values: list[str]) -> Iterator:
-    import pyarrow as pa
-
-    started = False
-    last_key = None
-    last_vals: list = [None] * len(values)
-    for rb in batches:
-        n = rb.num_rows
-        if n == 0:
-            continue
-        keys = rb.column(key).to_pylist()
-        cols = [rb.column(v).to_pylist() for v in values]
-        if not started:
-            started = True
-            last_key = rb.column("_boundary_key")[0].as_py()
-            last_vals = [rb.column(f"_boundary_{v}")[0].as_py() for v in values]
-            has_boundary = rb.column("_boundary_found")[0].as_py()
-            if not has_boundary:
-                last_key = None
-        prev = [[None] * n for _ in values]
-        found = [False] * n
-        for i in range(n):
-            k = keys[i]
-            if k == last_key:
-                found[i] = True
-                for j in range(len(values)):
-                    prev[j][i] = last_vals[j]
-            last_key = k
-            for j in range(len(values)):
-                last_vals[j] = cols[j][i]
-        drop = {"_boundary_key", "_boundary_found", *[f"_boundary_{v}" for v in values]}
-        keep = [i for i, name in enumerate(rb.schema.names) if name not in drop]
-        arrays = [rb.column(i) for i in keep]
-        names = [rb.schema.names[i] for i in keep]
-        for j, v in enumerate(values):
-            arrays.append(pa.array(prev[j], type=rb.schema.field(v).type))
-            names.append(f"prev_{v}")
-        arrays.append(pa.array(found, pa.bool_()))
-        names.append("has_prev")
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-
-def _last_row(batches: Iterator) -> Iterator:
-    """The last row of a sorted partition (nothing for an empty one)."""
-    last = None
-    for rb in batches:
-        if rb.num_rows:
-            last = rb.slice(rb.num_rows - 1, 1)
-    if last is not None:
-        yield last
+from ..sources.tables import run_dir
 
 
 def with_previous(
@@ -80,33 +25,23 @@ def with_previous(
     value within the same ``key``, rows ordered by the ``order`` columns
     ascending with nulls first) and ``has_prev``.  ``order`` must make rows
     of a key totally ordered for a deterministic result."""
-    ensure_importable(df.sparkSession)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
-    last_schema = StructType(
-        [StructField("_pid", IntegerType(), True), StructField("k", df.schema[key].dataType, True)]
-        + [StructField(v, df.schema[v].dataType, True) for v in values]
-    )
-    lasts = tagged.select("_pid", F.col(key).alias("k"), *values).mapInArrow(_last_row, last_schema).select(
-        "_pid", F.struct("k", *values).alias("_last")
-    )
-    # The boundary of a non-empty partition is the last row of the nearest
-    # non-empty partition before it (empty partitions have no rows to serve).
-    boundaries = lasts.select(
-        F.col("_pid").alias("_bpid"), F.lag("_last").over(Window.orderBy("_pid")).alias("_b")
-    )
-    joined = tagged.join(F.broadcast(boundaries), tagged["_pid"] == boundaries["_bpid"], "left").select(
-        *[F.col(c) for c in df.columns],
-        F.col("_b.k").alias("_boundary_key"),
-        F.col("_b").isNotNull().alias("_boundary_found"),
-        *[F.col(f"_b.{v}").alias(f"_boundary_{v}") for v in values],
-    )
-    schema = StructType(
-        list(df.schema.fields)
-        + [StructField(f"prev_{v}", df.schema[v].dataType, True) for v in values]
-        + [StructField("has_prev", BooleanType(), True)]
+    sort_cols = [F.col(c).asc_nulls_first() for c in [key, *order]]
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *sort_cols).sortWithinPartitions(*sort_cols)
+    path = os.path.join(run_dir(spark, "ordered"), "rows")
+    # The partition number must not depend on a second run of the exchange.
+    ranged.select(
+        F.struct("*").alias("row"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
+    ).write.parquet(path)
+    stored = spark.read.parquet(path)
+    seen = F.struct(F.col("row").getField(key).alias("key"), *[F.col("row").getField(v).alias(v) for v in values])
+    last = stored.groupBy("part").agg(F.max_by(seen, "place").alias("last"))
+    boundaries = last.select("part", F.lag("last").over(Window.orderBy("part")).alias("boundary"))
+    inside = F.lag(seen).over(Window.partitionBy("part").orderBy("place"))
+    # One row per partition.
+    joined = stored.withColumn("inside", inside).join(F.broadcast(boundaries), "part")
+    before = F.coalesce("inside", "boundary")
+    found = joined.withColumn("before", F.when(before["key"] == F.col("row").getField(key), before))
+    return found.select(
+        "row.*", *[F.col("before").getField(v).alias(f"prev_{v}") for v in values], F.col("before").isNotNull().alias("has_prev")
     )
-    return joined.mapInArrow(lambda it: _carry(it, key, values), schema)

@@ -145,3 +145,28 @@ def settle_customers(customers: DataFrame, scores: DataFrame) -> DataFrame:
     return customers.join(s, "customer_id", "left").select(
         *[F.col("_new").alias(c) if c == "credit_score" else F.col(c) for c in customers.columns]
     )
+
+
+def reconcile(settled: DataFrame, live: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every card of the three tables: its balance after the last settlement and
+    in the live table (null if unknown), the ``unsettled_net`` that the next
+    settlement will post, and what that leaves ``unexplained``.  One aggregate
+    over all rows, so a busy card is one row per map task."""
+    money = lambda name: F.lit(None).cast(MONEY_SQL).alias(name)
+    names = ["settled_balance", "live_balance", "unsettled_net"]
+
+    def part(df: DataFrame, name: str, value: str) -> DataFrame:
+        return df.select("card_id", *[F.col(value).cast(MONEY_SQL).alias(n) if n == name else money(n) for n in names])
+
+    rows = (
+        part(settled, "settled_balance", "current_balance")
+        .unionByName(part(live, "live_balance", "current_balance"))
+        .unionByName(part(ledger.where(F.col("status") == PENDING), "unsettled_net", "amount"))
+    )
+    total = rows.where("card_id IS NOT NULL").groupBy("card_id").agg(*[F.sum(n).cast(MONEY_SQL).alias(n) for n in names])
+    known = {n: F.coalesce(F.col(n), _zero()) for n in names}
+    unexplained = known["live_balance"] - known["settled_balance"] - known["unsettled_net"]
+    return total.select(
+        "card_id", "settled_balance", "live_balance", known["unsettled_net"].cast(MONEY_SQL).alias("unsettled_net"),
+        unexplained.cast(MONEY_SQL).alias("unexplained"),
+    )

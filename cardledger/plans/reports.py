@@ -6,10 +6,13 @@ shrinks to one partial row per map task before any shuffle.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import event_time, expiration_last_day, is_blank, utc_date, zip_code
+from ..operators.balances import balances_over_period
 from ..operators.ordered import with_previous
 from ..policy import APPROVED, DECLINED, DEFAULT_POLICY, PENDING
 from ..schemas import MONEY_SQL
@@ -393,3 +396,51 @@ def master_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("problem"),
     )
     return customer_problems.unionByName(card_problems)
+
+
+#: The month that the tables cover.
+PERIOD = date(2026, 3, 1), date(2026, 3, 31)
+
+
+def average_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's average and highest end-of-day balance over the month, the
+    base for interest and usage reviews."""
+    t = Tables(spark, data_dir)
+    return balances_over_period(t.ledger, t.cards, *PERIOD)
+
+
+def card_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the month's bill of each card holds besides its spending: the rewards
+    earned on purchases less refunds, and the annual fee in the month of issue."""
+    t = Tables(spark, data_dir)
+    earning = F.col("transaction_type").isin("purchase", *DEFAULT_POLICY.exempt_types)
+    spend = t.ledger.where(_accepted() & earning).groupBy("card_id").agg(F.sum("amount").alias("_spend"))
+    types = t.credit_card_types.select("card_type_id", F.col("annual_fee").alias("_fee"), "rewards_rate")
+    issued, (first, _) = F.col("issue_date"), PERIOD
+    due = F.coalesce((F.month(issued) == first.month) & (F.year(issued) < first.year), F.lit(False))
+    total = F.coalesce("_spend", _zero()).cast(MONEY_SQL)
+    joined = t.cards.join(spend, "card_id", "left").join(types, "card_type_id", "left")
+    return joined.select(
+        "card_id",
+        "card_type_id",
+        total.alias("earning_spend"),
+        (total.cast("double") * F.col("rewards_rate")).alias("rewards"),
+        F.when(F.col("_fee").isNotNull(), F.when(due, F.col("_fee")).otherwise(_zero())).cast(MONEY_SQL).alias("annual_fee"),
+    )
+
+
+def rapid_location_changes(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
+    """Transactions in another ZIP region than the card's previous one, at most an
+    hour later: a sign of a copied card that the comparison with the holder's home
+    misses."""
+    tx = Tables(spark, data_dir).transactions.where("card_id IS NOT NULL").select(
+        "transaction_id", "card_id", event_time(F.col("timestamp")).alias("time"),
+        F.substring(zip_code(F.col("location")), 1, 1).alias("region"),
+    )
+    known = tx.where("time IS NOT NULL AND region IS NOT NULL").dropDuplicates(["transaction_id"])
+    pairs = with_previous(known, "card_id", ["time", "transaction_id"], ["transaction_id", "region", "time"])
+    soon = F.unix_micros("time") - F.unix_micros("prev_time") <= minutes * 60_000_000
+    return pairs.where(F.col("has_prev") & soon & (F.col("region") != F.col("prev_region"))).select(
+        "transaction_id", "card_id", "region",
+        F.col("prev_transaction_id").alias("previous_transaction_id"), F.col("prev_region").alias("previous_region"),
+    )

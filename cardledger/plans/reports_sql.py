@@ -208,3 +208,48 @@ WHERE NOT coalesce(regexp_full_match(expiration_date, '(0[1-9]|1[0-2])/[0-9]{2}'
 UNION ALL SELECT 'cards', card_id, 'missing_limit' FROM cards WHERE credit_limit IS NULL
 UNION ALL SELECT 'cards', card_id, 'missing_balance' FROM cards WHERE current_balance IS NULL
 """
+
+# One row for each card and day of the month.
+AVERAGE_DAILY_BALANCES_SQL = f"""
+WITH l AS (
+  SELECT card_id, amount, ({EVENT_TIME_SQL})::DATE AS day FROM ledger
+  WHERE status IN ('pending', 'approved') AND amount IS NOT NULL
+),
+sums AS (SELECT card_id, day, sum(amount) AS amount FROM l WHERE day IS NOT NULL GROUP BY 1, 2),
+ends AS (
+  SELECT c.card_id, d.day, coalesce(any_value(c.current_balance), 0) + coalesce(sum(s.amount), 0) AS balance
+  FROM cards c CROSS JOIN (SELECT unnest(range(DATE '2026-03-01', DATE '2026-04-01', INTERVAL 1 DAY))::DATE AS day) d
+  LEFT JOIN sums s ON s.card_id = c.card_id AND s.day <= d.day
+  GROUP BY 1, 2
+)
+SELECT e.card_id, round(sum(balance)::DECIMAL(38,6) / 31, 2)::DECIMAL(18,2) AS average_balance,
+       max(balance)::DECIMAL(18,2) AS highest_balance,
+       coalesce(any_value(u.amount), 0)::DECIMAL(18,2) AS undated_amount
+FROM ends e LEFT JOIN (SELECT card_id, sum(amount) AS amount FROM l WHERE day IS NULL GROUP BY 1) u ON u.card_id = e.card_id
+GROUP BY e.card_id
+"""
+
+CARD_BILLING_SQL = """
+WITH s AS (
+  SELECT card_id, sum(amount) AS spend FROM ledger
+  WHERE status IN ('pending', 'approved') AND transaction_type IN ('purchase', 'refund', 'cancellation') GROUP BY 1
+)
+SELECT c.card_id, c.card_type_id, coalesce(s.spend, 0)::DECIMAL(18,2) AS earning_spend,
+       coalesce(s.spend, 0)::DOUBLE * t.rewards_rate AS rewards,
+       CASE WHEN t.card_type_id IS NULL THEN NULL
+            WHEN month(c.issue_date) = 3 AND year(c.issue_date) < 2026 THEN t.annual_fee ELSE 0 END::DECIMAL(18,2) AS annual_fee
+FROM cards c LEFT JOIN s ON s.card_id = c.card_id LEFT JOIN credit_card_types t ON t.card_type_id = c.card_type_id
+"""
+
+RAPID_LOCATION_CHANGES_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT transaction_id, card_id, {EVENT_TIME_SQL} AS time, substr({zip_of('location')}, 1, 1) AS region FROM transactions
+),
+p AS (
+  SELECT *, lag(transaction_id) OVER w AS previous_transaction_id, lag(region) OVER w AS previous_region, lag(time) OVER w AS previous_time
+  FROM t WHERE card_id IS NOT NULL AND time IS NOT NULL AND region IS NOT NULL
+  WINDOW w AS (PARTITION BY card_id ORDER BY time, transaction_id)
+)
+SELECT transaction_id, card_id, region, previous_transaction_id, previous_region FROM p
+WHERE region <> previous_region AND time - previous_time <= INTERVAL 60 MINUTE
+"""

@@ -216,3 +216,10 @@ def settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(version, "cards")).select(
         "card_id", "customer_id", "current_balance", "credit_limit"
     )
+
+
+def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose live balance is not the settled one plus what is still to be
+    settled: an amount posted twice or never, or a missed write."""
+    t = Tables(spark, data_dir)
+    return st.reconcile(t.settled_cards, t.live_cards, t.ledger).where("unexplained <> 0")

@@ -180,3 +180,18 @@ FROM ({cards_sql}) c LEFT JOIN ({scores_sql}) s ON s.customer_id = c.customer_id
 
 
 LIMIT_STRESS_PROJECTION_SQL = _stress_projection()
+
+SETTLEMENT_RECONCILIATION_SQL = """
+WITH ids AS (
+  SELECT card_id FROM settled_cards UNION SELECT card_id FROM live_cards
+  UNION SELECT card_id FROM ledger WHERE card_id IS NOT NULL
+),
+net AS (SELECT card_id, sum(amount) AS net FROM ledger WHERE status = 'pending' GROUP BY card_id),
+j AS (
+  SELECT ids.card_id, s.current_balance AS settled_balance, l.current_balance AS live_balance,
+         coalesce(net.net, 0)::DECIMAL(18,2) AS unsettled_net
+  FROM ids LEFT JOIN settled_cards s USING (card_id) LEFT JOIN live_cards l USING (card_id) LEFT JOIN net USING (card_id)
+)
+SELECT *, (coalesce(live_balance, 0) - coalesce(settled_balance, 0) - unsettled_net)::DECIMAL(18,2) AS unexplained
+FROM j WHERE coalesce(live_balance, 0) - coalesce(settled_balance, 0) - unsettled_net <> 0
+"""

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.feed import message_fields
 from ..sources.tables import Tables, run_dir, table_path
 from ..sources.topic import feed_stream
 from ..streaming import jobs
@@ -87,3 +88,12 @@ def feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("topic_offset", "transaction_id", "value").unionByName(
         passed.select("topic_offset", "transaction_id", "value")
     )
+
+
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages whose card id or amount is only misprinted, mended and
+    published again; read back from the topic they were sent to."""
+    out = run_dir(spark, "replay")
+    target = os.path.join(out, "topic")
+    jobs.run_replay(spark, _feed(spark, data_dir), target, os.path.join(out, "checkpoint"))
+    return message_fields(spark.read.parquet(target)).select("topic_offset", "card_id", "amount")

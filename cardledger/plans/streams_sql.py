@@ -91,3 +91,17 @@ SELECT card_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, coun
        sum(amount)::DECIMAL(18,2) AS amount_total
 FROM w GROUP BY card_id, window_start HAVING count(*) >= 5
 """
+
+# Card ids without their prefix, and amounts without commas between thousands.
+REPLAY_REJECTS_SQL = f"""
+WITH mended AS (
+  SELECT topic_offset, regexp_replace(trim(card_txt), '^card-', '') AS card_txt,
+         CASE WHEN regexp_full_match(trim(amount_txt), '[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+([.][0-9]{{1,2}})?')
+              THEN replace(trim(amount_txt), ',', '') ELSE trim(amount_txt) END AS amount_txt
+  FROM ({CLASSIFIED_FEED_SQL}) c WHERE is_object AND {FEED_REASON_SQL} IS NOT NULL
+)
+SELECT topic_offset, try_cast(trim(card_txt) AS BIGINT) AS card_id, try_cast(amount_txt AS DECIMAL(18,2)) AS amount
+FROM mended
+WHERE regexp_full_match(trim(card_txt), '[+-]?[0-9]+') AND try_cast(trim(card_txt) AS BIGINT) IS NOT NULL
+  AND regexp_full_match(amount_txt, '[+-]?[0-9]+([.][0-9]{{1,2}})?') AND try_cast(amount_txt AS DECIMAL(18,2)) IS NOT NULL
+"""

@@ -10,7 +10,8 @@ NAMES = [
     "refund_link_check", "orphan_records", "card_type_compliance", "card_type_portfolio",
     "daily_authorization_volume", "over_limit_cards", "ledger_balance_breaks", "expired_card_activity",
     "top_merchants_by_spend", "top_cards_by_activity", "customers_without_zip", "transaction_type_profile",
-    "pending_exposure", "master_data_validation",
+    "pending_exposure", "master_data_validation", "average_daily_balances", "card_billing",
+    "rapid_location_changes",
 ]
 CASES = [(getattr(q, n), getattr(sql, n.upper() + "_SQL")) for n in NAMES]
 

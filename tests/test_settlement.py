@@ -22,6 +22,7 @@ CASES = [
     (q.latest_pending_balance, sql.LATEST_PENDING_BALANCE_SQL),
     (q.score_change_distribution, sql.SCORE_CHANGE_DISTRIBUTION_SQL),
     (q.limit_cut_summary, sql.LIMIT_CUT_SUMMARY_SQL),
+    (q.settlement_reconciliation, sql.SETTLEMENT_RECONCILIATION_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -14,7 +15,7 @@ from .compare import assert_same
 
 NAMES = [
     "stream_enrich", "authorization_stream", "stream_balance_sync", "stream_hourly_volume",
-    "stream_merchant_totals", "stream_rejects_by_reason", "feed_dedup", "card_velocity_alerts",
+    "stream_merchant_totals", "stream_rejects_by_reason", "feed_dedup", "card_velocity_alerts", "replay_rejects",
 ]
 CASES = [(getattr(q, n), getattr(sql, n.upper() + "_SQL")) for n in NAMES]
 
@@ -48,3 +49,23 @@ def test_every_message_is_in_the_ledger_or_rejected(spark, odd):
     by_card = {r.topic_offset: r.card_id for r in classify(t.transaction_feed).where(F.col("card_id").isin(*unfit)).collect()}
     expected = {o: "card_without_limit" if unfit[c][0] is None else "card_without_balance" for o, c in by_card.items()}
     assert expected.keys() - malformed.keys() and rejects == expected | malformed
+
+
+def test_replay_keeps_other_fields_and_sends_once(spark, tmp_path):
+    # Made-up messages: two misprints, a valid one, and some beyond repair.
+    values = [
+        '{"card_id": "card-12", "amount": "1,234.50", "channel": "web", "location": null, "note": "a \\"b\\" Caf\u00e9"}',
+        '{"card_id": " card-007 ", "amount": " 5.1 "}', '{"card_id": "1", "amount": "5.00"}', '{"card_id": "1", "amount": "12,34"}',
+        '{"card_id": "card-x", "amount": "1,000"}', '{"amount": "1,000"}', '{"card_id": "card-1", "amount": "nan"}', '{"card_id": "card-1"', None,
+    ]
+    topic, target, checkpoint = (str(tmp_path / n) for n in ("topic", "target", "checkpoint"))
+    feed = spark.createDataFrame([(i, 0, v) for i, v in enumerate(values)], "topic_offset long, topic_partition int, value string")
+    feed.withColumn("publish_time", F.current_timestamp()).write.parquet(topic)
+    for _ in range(2):
+        jobs.run_replay(spark, feed_stream(spark, topic), target, checkpoint)
+    sent = {r.topic_offset: (r.key, json.loads(r.value)) for r in spark.read.parquet(target).collect()}
+    assert spark.read.parquet(target).count() == 2
+    assert sent == {
+        0: ("12", {"card_id": "12", "amount": "1234.50", "channel": "web", "location": None, "note": 'a "b" Caf\u00e9'}),
+        1: ("7", {"card_id": "007", "amount": "5.1"}),
+    }
