@@ -8,10 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import integer_text
+from ..functions.text import integer_text, money_text, not_a_number
 from ..operators import exports as ex
 from ..operators.settle import approve_pending
-from ..operators.updates import apply_updates, match_counts
+from ..operators.updates import apply_updates, match_counts, skipped_rows, undo_changes, value_changes
 from ..schemas import CUSTOMERS, LEDGER, LEDGER_COLUMNS
 from ..sources.files import read_csv, write_csv
 from ..sources.snapshots import commit_tables, read_committed
@@ -113,23 +113,60 @@ def update_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_committed(spark, base, "customers")
 
 
+def serve_exports(spark: SparkSession, t: Tables, base: str) -> str:
+    """Apply both exports to the master tables and commit, as one version under
+    ``base``: ``cards``, ``customers``, the ``change_log`` of every value that
+    changed, and ``skipped_rows`` with the export rows that were left out."""
+    by_card = (t.cards, _card_updates(t), "card_id", ["credit_limit", "current_balance"])
+    by_customer = (t.customers, _customer_updates(t), "customer_id", ["credit_score"])
+    named = lambda name, df: df.select(F.lit(name).alias("table_name"), "*")
+    changes = named("cards", value_changes(*by_card)).unionByName(named("customers", value_changes(*by_customer)))
+    bad_money = [not_a_number(F.col(c), money_text(F.col(c))) for c in by_card[3]]
+    bad_score = not_a_number(F.col("credit_score"), integer_text(F.col("credit_score"), "int"))
+    skipped = named("cards", skipped_rows(t.cards, t.card_updates, "card_id", bad_money[0] | bad_money[1])).unionByName(
+        named("customers", skipped_rows(t.customers, t.customer_updates, "customer_id", bad_score))
+    )
+    tables = {"cards": apply_updates(*by_card), "customers": apply_updates(*by_customer), "change_log": changes, "skipped_rows": skipped}
+    return commit_tables(spark, base, tables)
+
+
+def _serve(spark: SparkSession, data_dir: str) -> tuple[Tables, str]:
+    t = Tables(spark, data_dir)
+    base = os.path.join(run_dir(spark, "serving"), "snapshots")
+    serve_exports(spark, t, base)
+    return t, base
+
+
 def serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply both exports to the master tables in one commit and report
     the distinct export ids that matched and that were ignored."""
-    t = Tables(spark, data_dir)
-    base = os.path.join(run_dir(spark, "serving"), "snapshots")
-    commit_tables(spark, base, {"cards": updated_cards(t), "customers": updated_customers(t)})
-    card_ids = t.card_updates.select(integer_text(F.col("card_id")).alias("card_id"))
-    customer_ids = t.customer_updates.select(integer_text(F.col("customer_id")).alias("customer_id"))
-    return (
-        match_counts(t.cards, card_ids, "card_id")
-        .select(F.lit("cards").alias("table_name"), "keys_matched", "keys_ignored")
-        .unionByName(
-            match_counts(t.customers, customer_ids, "customer_id").select(
-                F.lit("customers").alias("table_name"), "keys_matched", "keys_ignored"
-            )
-        )
-    )
+    t, _ = _serve(spark, data_dir)
+    counts = {"cards": match_counts(t.cards, t.card_updates, "card_id"), "customers": match_counts(t.customers, t.customer_updates, "customer_id")}
+    cards, customers = (df.select(F.lit(name).alias("table_name"), "*") for name, df in counts.items())
+    return cards.unionByName(customers)
+
+
+def skipped_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows that serving leaves out of the master tables, and why, as
+    committed together with these tables."""
+    return read_committed(spark, _serve(spark, data_dir)[1], "skipped_rows")
+
+
+def serving_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that serving the exports changes in the master tables, as
+    committed with them, so that a wrong export can be traced and undone."""
+    return read_committed(spark, _serve(spark, data_dir)[1], "change_log")
+
+
+def undo_serving(spark: SparkSession, base: str) -> str:
+    """Commit both master tables as they were before the newest version under
+    ``base``, from its change log; returns the new version."""
+    log = read_committed(spark, base, "change_log")
+    keys = {"cards": "card_id", "customers": "customer_id"}
+    restored = {
+        name: undo_changes(read_committed(spark, base, name), log.where(F.col("table_name") == name), key) for name, key in keys.items()
+    }
+    return commit_tables(spark, base, restored)
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,12 +84,43 @@ SERVING_JOB_SQL = f"""
 SELECT 'cards' AS table_name,
        count(*) FILTER (WHERE c.card_id IS NOT NULL) AS keys_matched,
        count(*) FILTER (WHERE c.card_id IS NULL) AS keys_ignored
-FROM (SELECT DISTINCT {int_text_of('card_id')} AS id FROM card_updates) u
-LEFT JOIN cards c ON c.card_id = u.id WHERE u.id IS NOT NULL
+FROM (SELECT DISTINCT {int_text_of('card_id')} AS id, CASE WHEN {int_text_of('card_id')} IS NULL THEN trim(card_id) END AS text
+      FROM card_updates WHERE card_id IS NOT NULL) u
+LEFT JOIN cards c ON c.card_id = u.id
 UNION ALL
 SELECT 'customers',
        count(*) FILTER (WHERE c.customer_id IS NOT NULL),
        count(*) FILTER (WHERE c.customer_id IS NULL)
-FROM (SELECT DISTINCT {int_text_of('customer_id')} AS id FROM customer_updates) u
-LEFT JOIN customers c ON c.customer_id = u.id WHERE u.id IS NOT NULL
+FROM (SELECT DISTINCT {int_text_of('customer_id')} AS id, CASE WHEN {int_text_of('customer_id')} IS NULL THEN trim(customer_id) END AS text
+      FROM customer_updates WHERE customer_id IS NOT NULL) u
+LEFT JOIN customers c ON c.customer_id = u.id
+"""
+
+SKIPPED_EXPORT_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT 'cards' AS table_name, u.card_id AS export_id,
+         CASE WHEN {int_text_of('u.card_id')} IS NULL THEN 'bad_id' WHEN c.card_id IS NULL THEN 'unknown_id'
+              WHEN (u.credit_limit IS NOT NULL AND {money_text_of('u.credit_limit')} IS NULL)
+                OR (u.current_balance IS NOT NULL AND {money_text_of('u.current_balance')} IS NULL) THEN 'bad_value' END AS reason
+  FROM (SELECT DISTINCT * FROM card_updates) u LEFT JOIN cards c ON c.card_id = {int_text_of('u.card_id')}
+  UNION ALL
+  SELECT 'customers', u.customer_id,
+         CASE WHEN {int_text_of('u.customer_id')} IS NULL THEN 'bad_id' WHEN c.customer_id IS NULL THEN 'unknown_id'
+              WHEN u.credit_score IS NOT NULL AND {int_text_of('u.credit_score', 'INTEGER')} IS NULL THEN 'bad_value' END
+  FROM (SELECT DISTINCT * FROM customer_updates) u LEFT JOIN customers c ON c.customer_id = {int_text_of('u.customer_id')}
+) s WHERE reason IS NOT NULL
+"""
+
+SERVING_CHANGE_LOG_SQL = f"""
+SELECT * FROM (
+  SELECT 'cards' AS table_name, o.card_id AS id, 'credit_limit' AS column_name,
+         o.credit_limit::VARCHAR AS old_value, n.credit_limit::VARCHAR AS new_value
+  FROM cards o JOIN ({UPDATE_CARDS_SQL}) n ON n.card_id = o.card_id
+  UNION ALL
+  SELECT 'cards', o.card_id, 'current_balance', o.current_balance::VARCHAR, n.current_balance::VARCHAR
+  FROM cards o JOIN ({UPDATE_CARDS_SQL}) n ON n.card_id = o.card_id
+  UNION ALL
+  SELECT 'customers', o.customer_id, 'credit_score', o.credit_score::VARCHAR, n.credit_score::VARCHAR
+  FROM customers o JOIN ({UPDATE_CUSTOMERS_SQL}) n ON n.customer_id = o.customer_id
+) c WHERE old_value IS DISTINCT FROM new_value
 """

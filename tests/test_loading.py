@@ -1,4 +1,5 @@
 import json
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,11 +7,16 @@ from pyspark.sql import functions as F
 from cardledger.plans import loading as q
 from cardledger.plans import loading_sql as sql
 
+from cardledger.schemas import CARDS, CUSTOMERS
+from cardledger.sources.snapshots import read_committed
+from cardledger.sources.tables import Tables
+
 from .compare import assert_same
 
 NAMES = [
     "blank_fields_to_null", "card_updates_typed", "customer_updates_typed", "csv_round_trip",
     "ledger_export", "load_master_data", "update_cards", "update_customers", "serving_job",
+    "skipped_export_rows", "serving_change_log",
 ]
 CASES = [(getattr(q, n), getattr(sql, n.upper() + "_SQL")) for n in NAMES]
 
@@ -57,3 +63,43 @@ def test_published_messages_parse_back_to_the_rows(spark, odd):
         want.append((json.dumps(d, sort_keys=True), None if r.card_id is None else str(r.card_id), r.transaction_id))
     assert got == sorted(want)
     assert msgs.where(F.col("msg_key").isNull()).count() == tx.where(F.col("card_id").isNull()).count()
+
+
+def test_exports_with_bad_ids_and_their_undoing(spark, tmp_path):
+    # Made-up masters and exports: every way in which a row can be left out.
+    cards = [(i, 1, 1, f"n{i}", "01/30", D("1000.00"), D(f"{i}.50") if i else None, None) for i in range(5)]
+    card_updates = [
+        (" 012", "x", "5"), ("1", "2000.0", "7.005"), ("01", "2000.0", "7.005"), ("2", "nan", "1"), ("3", None, None), ("3", None, None), ("0", "1000.00", "0"),
+        ("x9", "1", "1"), (" x9 ", "1", "1"), ("99999999999999999999", "1", "1"), ("4", "1e30", "1"),
+    ]
+    customer_updates = [("1", "x"), ("2", " 700 "), ("7", "1"), ("3", None), ("4", "650")]
+    customers = [(i, "A", None, None, None, 650, None) for i in range(1, 5)]
+    text = lambda names: ", ".join(f"{n} string" for n in names)
+    tables = {
+        "cards": spark.createDataFrame(cards, CARDS),
+        "customers": spark.createDataFrame(customers, CUSTOMERS),
+        "card_updates": spark.createDataFrame(
+            [(i, "1", "1", "n", "e", limit, balance, "d") for i, limit, balance in card_updates], text(CARDS.names)
+        ),
+        "customer_updates": spark.createDataFrame([(i, "A", "", "", "", s, "") for i, s in customer_updates], text(CUSTOMERS.names)),
+    }
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(map(tuple, q.serving_job(spark, str(tmp_path)).collect())) == [("cards", 5, 3), ("customers", 4, 1)]
+    t, base = Tables(spark, str(tmp_path)), str(tmp_path / "versions")
+    q.serve_exports(spark, t, base)
+    skipped = sorted(map(tuple, read_committed(spark, base, "skipped_rows").collect()))
+    assert skipped == sorted([
+        ("cards", " 012", "unknown_id"), ("cards", "2", "bad_value"), ("cards", "x9", "bad_id"), ("cards", " x9 ", "bad_id"),
+        ("cards", "99999999999999999999", "bad_id"), ("cards", "4", "bad_value"), ("customers", "1", "bad_value"), ("customers", "7", "unknown_id"),
+    ])
+    changes = {(r.table_name, r.id, r.column_name): (r.old_value, r.new_value) for r in read_committed(spark, base, "change_log").collect()}
+    assert changes == {
+        ("cards", 0, "current_balance"): (None, "0.00"),
+        ("cards", 1, "credit_limit"): ("1000.00", "2000.00"), ("cards", 1, "current_balance"): ("1.50", "7.01"),
+        ("cards", 3, "credit_limit"): ("1000.00", None), ("cards", 3, "current_balance"): ("3.50", None),
+        ("customers", 2, "credit_score"): ("650", "700"), ("customers", 3, "credit_score"): ("650", None),
+    }
+    q.undo_serving(spark, base)
+    for name in ("cards", "customers"):
+        assert sorted(map(str, read_committed(spark, base, name).collect())) == sorted(map(str, tables[name].collect()))
