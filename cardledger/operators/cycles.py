@@ -1,248 +1,247 @@
-"""Day-by-day authorisation, settlement, rescoring and limit cuts in one pass.
-
-Each day starts from the previous day's balances, limits and scores.  All
-of it stays inside one customer: a card's authorisation needs only that
-card, settlement posts per card, and rescoring and limit cuts act on one
-customer's cards.  So the month is one job: customer rows, card rows and
-transaction rows are hash-partitioned by ``customer_id``, sorted by
-``(customer_id, kind, day, card_id, order)`` and folded customer by
-customer through every day in a streaming Arrow pass that holds only the
-current customer's cards.  Each partition emits one summary row per day.
-
-Rules 1 and 3 do not depend on the limit and arrive precomputed as flags;
-rule 2 (half the limit) and rule 4 (running balance) use the day's limit.
+"""Day-by-day authorisation, settlement, rescoring and limit cuts.
+
+Each day starts from the previous day's balances and limits, so days depend on
+each other; but the rows of one card on one day can be folded on their own once
+its balance and limit at the start of the day are known.  Two steps alternate:
+
+* ``fold_runs`` folds the rows of many card-days in parallel, each from a start
+  that is assumed.  It also tells for which other starts and limits the same rows
+  would be accepted, so that its result holds for all of these, only shifted.
+* ``follow_days`` goes through the days with all cards of its customers at once.
+  Where an assumed start was too far off, it folds the rows again from the right
+  one.  It has these rows only for card-days of ordinary size: a busy card has one
+  short record for each day, so that its owner is no more work than any other, and
+  its days go back to the first step.
+
+Every further round settles at least one more day of each busy card.  Rules 1 and 3 do not depend on the
+limit and come as a flag; rule 2 (half the limit) and rule 4 (running balance) use
+the limit of the day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ..functions import rules
+from ..functions.text import event_time, utc_date, zip_code
 from ..policy import DEFAULT_POLICY, Policy
 from ..runtime import ensure_importable
-
-CUSTOMER, CARD, TRANSACTION = 0, 1, 2
+from ..sources.tables import stored
+from .authorize import cents, money_from_cents
+from .fold import fold_arrays, fold_record_batches
+from .profile import card_profile
 
 SUMMARY_FIELDS = (
-    "transactions",
-    "accepted",
-    "declined",
-    "approved_cents",
-    "customers_falling",
-    "cards_cut",
-    "balance_cents",
-    "limit_cents",
+    "transactions", "accepted", "declined", "approved_cents", "customers_falling", "cards_cut", "balance_cents", "limit_cents",
 )
+#: What a fold leaves for each card-day: its rows and accepted rows, the assumed
+#: start, the end, and the bounds within which the same rows are accepted.
+RUN_FIELDS = ("rows", "accepted", "start", "end", "highest", "refused", "fitting", "large")
+#: Card-days with up to so many rows take them along.
+ORDINARY_ROWS = 10_000
+NEVER = np.iinfo("i8").max // 4
+
+
+def fold_runs(moves: DataFrame, starts: DataFrame, policy: Policy = DEFAULT_POLICY, ordinary_rows: int = ORDINARY_ROWS) -> DataFrame:
+    """Folds the rows (``moves``) of the card-days in ``starts`` (``card_id, day,
+    start, limit, n``, the number of rows), one record of ``RUN_FIELDS`` for each,
+    with its ``moves`` if it is of ordinary size."""
+    size = F.abs("amount_cents") * policy.large_amount_divisor
+    rows = moves.join(starts, ["card_id", "day"]).select(
+        "card_id", "day", "seq", "amount_cents", "pre_declined",
+        # Neighbours with equal hashes would be folded as one, which no data reaches.
+        F.xxhash64("card_id", "day").alias("run"),
+        (~F.col("pre_declined") & (size < F.col("limit"))).alias("candidate"),
+        F.col("limit").alias("limit_cents"), F.col("start").alias("opening_cents"), "n",
+    )
+    ordered = rows.repartition("card_id", "day").sortWithinPartitions("card_id", "day", "seq")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    folded = ordered.mapInArrow(
+        lambda batches: fold_record_batches(batches, "run"), schema + ", balance_cents long, over_limit boolean"
+    )
+    taken = F.col("candidate") & ~F.col("over_limit")
+    size = F.abs("amount_cents") * policy.large_amount_divisor
+    least = lambda condition, value: F.coalesce(F.min(F.when(condition, value)), F.lit(NEVER))
+    most = lambda condition, value: F.coalesce(F.max(F.when(condition, value)), F.lit(-NEVER))
+    return folded.groupBy("card_id", "day").agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(taken, 1)).alias("accepted"),
+        F.first("opening_cents").alias("start"),
+        (F.first("opening_cents") + F.coalesce(F.sum(F.when(taken, F.col("amount_cents"))), F.lit(0))).alias("end"),
+        most(taken, F.col("balance_cents")).alias("highest"),
+        least(F.col("over_limit"), F.col("balance_cents") + F.col("amount_cents")).alias("refused"),
+        most(F.col("candidate"), size).alias("fitting"),
+        least(~F.col("candidate") & ~F.col("pre_declined"), size).alias("large"),
+        F.array_sort(
+            F.collect_list(F.when(F.col("n") <= ordinary_rows, F.struct("seq", "amount_cents", "pre_declined")))
+        ).alias("moves"),
+    )
 
 
-def score_change_cents(balance: int, limit: int, policy: Policy = DEFAULT_POLICY) -> int:
-    """The usage band change for total balance and limit in cents."""
-    if limit <= 0:
-        usage_zero = 0
-        for bound, change in policy.usage_bands:
-            if usage_zero <= bound:
-                return change
-        return policy.above_bands
-    if balance < 0:
-        return policy.negative_usage_change
-    for bound, change in policy.usage_bands:
-        if 100 * balance <= bound * limit:
-            return change
-    return policy.above_bands
-
-
-def cut_limit_cents(limit: int, change: int, policy: Policy = DEFAULT_POLICY) -> int:
-    """Limit after a negative change, rounded to 100 (ties to even)."""
-    factor = policy.default_cut_factor
-    for at_or_below, f in policy.cut_factors:
-        if change <= at_or_below:
-            factor = f
-            break
-    step = Decimal(10) ** (-policy.limit_rounding_digits) * 100
-    value = Decimal(limit) * factor / step
-    return int(value.quantize(Decimal(1), rounding=ROUND_HALF_EVEN) * step)
+def _score_change(balance: np.ndarray, limit: np.ndarray, policy: Policy) -> np.ndarray:
+    """The usage band's change for total balances and limits in cents."""
+    # No limit counts as no usage.
+    balance, limit = np.where(limit <= 0, 0, balance), np.where(limit <= 0, 1, limit)
+    in_band = [100 * balance <= bound * limit for bound, _ in policy.usage_bands]
+    changes = [change for _, change in policy.usage_bands]
+    return np.select([balance < 0, *in_band], [policy.negative_usage_change, *changes], policy.above_bands)
 
 
-class _Customer:
-    __slots__ = ("found", "score", "cards")
+def _cut(limit: np.ndarray, change: np.ndarray, policy: Policy) -> np.ndarray:
+    """Limits after a fall, rounded to a multiple with ties to even."""
+    percent = np.select(
+        [change <= at for at, _ in policy.cut_factors], [int(100 * f) for _, f in policy.cut_factors], int(100 * policy.default_cut_factor)
+    )
+    step = 100 * 10**-policy.limit_rounding_digits
+    whole, part = np.divmod(limit, 100 * step)
+    steps, rest = np.divmod(part * percent, 100 * step)
+    steps += whole * percent
+    return step * (steps + ((2 * rest > 100 * step) | ((2 * rest == 100 * step) & (steps % 2 == 1))))
 
-    def __init__(self):
-        self.found = False
-        self.score = None
-        # card_id -> [limit or None, balance or None]
-        self.cards: dict[int, list] = {}
 
+FOLLOWED = "day int, card_id long, start long, limit long, " + ", ".join(f"{n} long" for n in SUMMARY_FIELDS)
 
-def _settle_day(c: _Customer, nets: dict[int, int], day: int, acc: np.ndarray, policy: Policy) -> None:
-    """Post the day's approved nets, rescore, cut limits; add to ``acc``."""
-    for card_id, net in nets.items():
-        card = c.cards[card_id]
-        card[1] = (card[1] or 0) + net
-    if not c.cards:
-        return
-    if c.found:
-        total_b = sum(v[1] or 0 for v in c.cards.values())
-        total_l = sum(v[0] or 0 for v in c.cards.values())
-        change = score_change_cents(total_b, total_l, policy)
-        if c.score is not None:
-            c.score += change
-        if change < 0:
-            acc[day, 4] += 1
-            for card in c.cards.values():
-                if card[0] is not None and card[0] >= 0:
-                    new = cut_limit_cents(card[0], change, policy)
-                    if new != card[0]:
-                        acc[day, 5] += 1
-                    card[0] = new
-    acc[day, 6] += sum(v[1] for v in c.cards.values() if v[1] is not None)
-    acc[day, 7] += sum(v[0] for v in c.cards.values() if v[0] is not None)
-
-
-def _finish(c: _Customer | None, pending: dict, next_day: int, ndays: int, acc: np.ndarray, policy: Policy) -> None:
-    """Settle the open day and every remaining day of a customer."""
-    if c is None:
+
+def _refold(moves: pa.ListArray, start: np.ndarray, limit: np.ndarray, policy: Policy) -> tuple[np.ndarray, np.ndarray]:
+    """The accepted rows and the end of card-days with these rows."""
+    sizes = np.diff(moves.offsets.to_numpy())
+    rows = moves.flatten()
+    amount, run = rows.field("amount_cents").to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    fits = np.abs(amount) * policy.large_amount_divisor < limit[run]
+    candidate = fits & ~rows.field("pre_declined").to_numpy(zero_copy_only=False)
+    balance, over = fold_arrays(run, amount, candidate, limit[run], start[run])
+    return np.bincount(run, candidate & ~over, len(sizes)).astype("i8"), balance[np.cumsum(sizes) - 1]
+
+
+def follow_days(batches: Iterator, n_days: int, policy: Policy = DEFAULT_POLICY) -> Iterator:
+    """``mapInArrow`` body over cards with their ``runs``, all cards of a customer
+    in one partition.  Yields one summary per day, without a card, and the
+    card-days to fold again, without a summary."""
+    batches = [b for b in batches if b.num_rows]
+    if not batches:
         return
-    for d in range(next_day, ndays):
-        _settle_day(c, pending.get(d, {}), d, acc, policy)
-
-
-def fold_days(batches: Iterator, ndays: int, policy: Policy = DEFAULT_POLICY) -> Iterator:
-    """``mapInArrow`` body over rows sorted by customer, kind, day, card and
-    order; yields one row per day with the partition's sums."""
-    import pyarrow as pa
-
-    acc = np.zeros((ndays, len(SUMMARY_FIELDS)), dtype=object)
-    acc[:, :] = 0
-    cur_customer = None
-    c: _Customer | None = None
-    day = 0  # the first day not yet settled for the current customer
-    nets: dict[int, int] = {}
-    running: dict[int, int] = {}
-    for rb in batches:
-        cols = {name: rb.column(name).to_pylist() for name in rb.schema.names}
-        for i in range(rb.num_rows):
-            cust = cols["customer_id"][i]
-            if cust != cur_customer:
-                if c is not None:
-                    _finish(c, {day: nets}, day, ndays, acc, policy)
-                cur_customer, c, day, nets, running = cust, _Customer(), 0, {}, {}
-            kind = cols["kind"][i]
-            if kind == CUSTOMER:
-                c.found = True
-                c.score = cols["score"][i]
-            elif kind == CARD:
-                c.cards[cols["card_id"][i]] = [cols["limit_cents"][i], cols["balance_cents"][i]]
-            else:
-                d = cols["day"][i]
-                while day < d:
-                    _settle_day(c, nets, day, acc, policy)
-                    day, nets, running = day + 1, {}, {}
-                card_id = cols["card_id"][i]
-                card = c.cards[card_id]
-                limit = card[0]
-                bal = running.get(card_id, card[1])
-                amount = cols["amount_cents"][i]
-                acc[d, 0] += 1
-                if cols["pre_declined"][i] or 2 * abs(amount) >= limit or bal + amount > limit:
-                    acc[d, 2] += 1
-                else:
-                    running[card_id] = bal + amount
-                    nets[card_id] = nets.get(card_id, 0) + amount
-                    acc[d, 1] += 1
-                    acc[d, 3] += amount
-    if c is not None:
-        _finish(c, {day: nets}, day, ndays, acc, policy)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(range(ndays)), pa.int32())]
-        + [pa.array([int(v) for v in acc[:, j]], pa.int64()) for j in range(len(SUMMARY_FIELDS))],
-        names=["day_index", *SUMMARY_FIELDS],
-    )
+    table = pa.Table.from_batches(batches).combine_chunks()
+    column = lambda name: table.column(name).combine_chunks()
+    numbers = lambda name: column(name).fill_null(0).to_numpy()
+    # Cards without an owner stand for one unknown customer, who is not rescored.
+    _, owner = np.unique(numbers("customer_id"), return_inverse=True)
+    found = column("customer_found").to_numpy(zero_copy_only=False)
+    balance, limit = numbers("balance_cents").copy(), numbers("limit_cents").copy()
+    has_limit = column("limit_cents").is_valid().to_numpy(zero_copy_only=False)
+    card_id = numbers("card_id")
+
+    runs = column("runs")
+    of_card = np.repeat(np.arange(len(card_id)), np.diff(runs.offsets.to_numpy()))
+    flat = runs.flatten()
+    run = {name: flat.field(name).to_numpy() for name in ("day", *RUN_FIELDS)}
+    moves, has_moves = flat.field("moves"), flat.field("moves").value_lengths().to_numpy() > 0
+    by_day = np.argsort(run["day"], kind="stable")
+    bounds = np.searchsorted(run["day"][by_day], np.arange(n_days + 1))
+
+    def per_owner(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(owner.max() + 1, "i8")
+        np.add.at(sums, owner, values)
+        return sums
+
+    for day in range(n_days):
+        today = by_day[bounds[day] : bounds[day + 1]]
+        cards, r = of_card[today], {name: values[today] for name, values in run.items()}
+        start, now = balance[cards], limit[cards]
+        shift = start - r["start"]
+        holds = (r["highest"] + shift <= now) & (r["refused"] + shift > now) & (r["fitting"] < now) & (r["large"] >= now)
+        accepted, end = r["accepted"], r["end"] + shift
+        fold = ~holds & has_moves[today]
+        if fold.any():
+            accepted[fold], end[fold] = _refold(moves.take(pa.array(today[fold])), start[fold], now[fold], policy)
+        again = ~holds & ~fold
+        balance[cards] = end
+        change = _score_change(per_owner(balance), per_owner(limit), policy)[owner]
+        falls = found & (change < 0)
+        new_limit = np.where(falls & has_limit & (limit >= 0), _cut(limit, change, policy), limit)
+        summary = [
+            r["rows"].sum(), accepted.sum(), (r["rows"] - accepted).sum(), (end - start).sum(),
+            len(np.unique(owner[falls])), (new_limit != limit).sum(), balance.sum(), new_limit.sum(),
+        ]
+        limit = new_limit
+        n = int(again.sum())
+        first = lambda value: pa.array([value] + [None] * n, pa.int64())
+        rest = lambda values: pa.array([None, *values[again].tolist()], pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([day] * (n + 1), pa.int32()), rest(card_id[cards]), rest(start), rest(now), *[first(int(v)) for v in summary]],
+            names=["day", "card_id", "start", "limit", *SUMMARY_FIELDS],
+        )
 
 
-def daily_cycle_summary(transactions, cards, customers, policy: Policy = DEFAULT_POLICY):
+def daily_cycle_summary(
+    transactions: DataFrame,
+    cards: DataFrame,
+    customers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    ordinary_rows: int = ORDINARY_ROWS,
+) -> DataFrame:
     """One row per UTC event day: ``day, transactions, accepted, declined,
     approved_amount, customers_falling, cards_cut, total_balance,
     total_limit`` after that day's settlement.  Transactions without a
     readable event time, or that cannot be judged (no card id or amount, a
     card with a null limit or balance), take no part."""
-    ensure_importable(transactions.sparkSession)
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-    from ..functions import rules
-    from ..functions.text import event_time, utc_date, zip_code
-    from .authorize import cents, money_from_cents
-    from .profile import card_profile
-
-    tx = transactions.withColumn("day", utc_date(event_time(F.col("timestamp")))).where(F.col("day").isNotNull())
-    spark = tx.sparkSession
-    days = [r.day for r in tx.select("day").distinct().orderBy("day").collect()]
+    spark = transactions.sparkSession
+    ensure_importable(spark)
+    dated = transactions.withColumn("date", utc_date(event_time(F.col("timestamp")))).where("date IS NOT NULL")
+    days = [r.date for r in dated.select("date").distinct().orderBy("date").collect()]
     if not days:
         return spark.createDataFrame([], "day date, transactions long")
-    day_index = (F.array_position(F.array(*[F.lit(d) for d in days]), F.col("day")) - 1).cast("int")
-
-    prof = card_profile(cards, customers).select(
-        "card_id", F.col("customer_id").alias("_owner"), F.col("credit_limit").alias("_limit"),
-        F.col("current_balance").alias("_balance"), "customer_zip", F.lit(True).alias("_known"),
+    profile = card_profile(cards, customers).select(
+        "card_id", "customer_id", "customer_found", "customer_zip",
+        cents(F.col("credit_limit")).alias("limit_cents"), cents(F.col("current_balance")).alias("balance_cents"),
     )
-    e = tx.where(F.col("card_id").isNotNull() & F.col("amount").isNotNull()).join(prof, "card_id", "left")
-    known = e.where(F.col("_known").isNotNull())
-    judged = known.where(F.col("_limit").isNotNull() & F.col("_balance").isNotNull())
-    pre = rules.negative_amount(F.col("amount"), F.col("transaction_type"), policy) | rules.far_location(
+    day = (F.array_position(F.array(*[F.lit(d) for d in days]), F.col("date")) - 1).cast("int")
+    pre_declined = rules.negative_amount(F.col("amount"), F.col("transaction_type"), policy) | rules.far_location(
         F.col("customer_zip"), zip_code(F.col("location"))
     )
-    unified_cols = [
-        ("customer_id", LongType()), ("kind", IntegerType()), ("day", IntegerType()), ("card_id", LongType()),
-        ("seq", LongType()), ("amount_cents", LongType()), ("pre_declined", "boolean"),
-        ("limit_cents", LongType()), ("balance_cents", LongType()), ("score", IntegerType()),
-    ]
-
-    def shaped(df, **exprs):
-        return df.select(*[exprs.get(n, F.lit(None)).cast(t).alias(n) for n, t in unified_cols])
-
-    rows = (
-        shaped(customers, customer_id=F.col("customer_id"), kind=F.lit(CUSTOMER), score=F.col("credit_score"))
-        .unionByName(
-            shaped(
-                cards, customer_id=F.col("customer_id"), kind=F.lit(CARD), card_id=F.col("card_id"),
-                limit_cents=cents(F.col("credit_limit")), balance_cents=cents(F.col("current_balance")),
-            )
-        )
-        .unionByName(
-            shaped(
-                judged, customer_id=F.col("_owner"), kind=F.lit(TRANSACTION), day=day_index,
-                card_id=F.col("card_id"), seq=F.col("transaction_id"), amount_cents=cents(F.col("amount")),
-                pre_declined=pre,
-            )
-        )
-    )
-    ordered = rows.repartition("customer_id").sortWithinPartitions("customer_id", "kind", "day", "card_id", "seq")
-    out_schema = StructType(
-        [StructField("day_index", IntegerType(), True)]
-        + [StructField(n, LongType(), True) for n in SUMMARY_FIELDS]
-    )
-    ndays = len(days)
-    parts = ordered.mapInArrow(lambda it: fold_days(it, ndays, policy), out_schema)
+    known = F.col("customer_found").isNotNull()
     # Unknown cards have limit 0, so every one of their rows is declined.
-    unknown = (
-        e.where(F.col("_known").isNull())
-        .groupBy(day_index.alias("day_index"))
-        .agg(F.count(F.lit(1)).alias("transactions"))
-        .select("day_index", "transactions", F.lit(0).cast("long").alias("accepted"), F.col("transactions").alias("declined"))
+    moves = stored(
+        dated.where("card_id IS NOT NULL AND amount IS NOT NULL")
+        .join(profile, "card_id", "left")
+        .where(~known | F.col("limit_cents").isNotNull() & F.col("balance_cents").isNotNull())
+        .select("card_id", day.alias("day"), F.col("transaction_id").alias("seq"), cents(F.col("amount")).alias("amount_cents"),
+                pre_declined.alias("pre_declined"), known.alias("known")),
+        "day-moves",
+    )
+    of_cards = moves.where("known").drop("known")
+    opening = profile.select("card_id", F.col("balance_cents").alias("start"), F.col("limit_cents").alias("limit"))
+    sizes = of_cards.groupBy("card_id", "day").agg(F.count("*").alias("n"))
+    runs = stored(fold_runs(of_cards, sizes.join(opening, "card_id"), policy, ordinary_rows), "day-runs")
+    while True:
+        per_card = runs.groupBy("card_id").agg(F.collect_list(F.struct("day", *RUN_FIELDS, "moves")).alias("runs"))
+        rows = profile.drop("customer_zip").join(per_card, "card_id", "left")
+        rows = rows.withColumn("runs", F.coalesce("runs", F.array().cast(per_card.schema["runs"].dataType)))
+        n_days = len(days)
+        followed = stored(rows.repartition("customer_id").mapInArrow(lambda b: follow_days(b, n_days, policy), FOLLOWED), "days")
+        again = followed.where("card_id IS NOT NULL").select("card_id", "day", "start", "limit")
+        if again.isEmpty():
+            break
+        folded = fold_runs(of_cards, again.join(sizes, ["card_id", "day"]), policy, ordinary_rows)
+        runs = stored(runs.join(again, ["card_id", "day"], "left_anti").unionByName(folded), "day-runs")
+    unknown = moves.where("NOT known").groupBy("day").agg(F.count("*").alias("transactions"))
+    zeros = {n: F.lit(0).cast("long") for n in SUMMARY_FIELDS} | {"transactions": F.col("transactions"), "declined": F.col("transactions")}
+    parts = followed.where("card_id IS NULL").select("day", *SUMMARY_FIELDS).unionByName(
+        unknown.select("day", *[c.alias(n) for n, c in zeros.items()])
     )
-    for n in SUMMARY_FIELDS[3:]:
-        unknown = unknown.withColumn(n, F.lit(0).cast("long"))
-    sums = parts.unionByName(unknown).groupBy("day_index").agg(*[F.sum(n).alias(n) for n in SUMMARY_FIELDS])
+    sums = parts.groupBy("day").agg(*[F.sum(n).alias(n) for n in SUMMARY_FIELDS])
     return sums.select(
-        F.element_at(F.array(*[F.lit(d) for d in days]), F.col("day_index") + 1).alias("day"),
-        F.col("transactions").cast("long"),
-        F.col("accepted").cast("long"),
-        F.col("declined").cast("long"),
+        F.element_at(F.array(*[F.lit(d) for d in days]), F.col("day") + 1).alias("day"),
+        "transactions",
+        "accepted",
+        "declined",
         money_from_cents(F.col("approved_cents")).alias("approved_amount"),
-        F.col("customers_falling").cast("long"),
-        F.col("cards_cut").cast("long"),
+        "customers_falling",
+        "cards_cut",
         money_from_cents(F.col("balance_cents")).alias("total_balance"),
         money_from_cents(F.col("limit_cents")).alias("total_limit"),
     ).orderBy("day")

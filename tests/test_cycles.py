@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger.operators.cycles import daily_cycle_summary
 from cardledger.plans import cycles as q
 from cardledger.plans import settlement_sql as sql
+from cardledger.sources.tables import Tables
 
 from .compare import assert_same
 
@@ -32,6 +34,13 @@ def test_one_pass_daily_cycles_equal_the_day_by_day_jobs(spark, sf001, sf):
     assert fast == slow
 
 
+def test_days_of_busy_cards_are_folded_apart(spark, odd):
+    t = Tables(spark, odd)
+    tables = t.transactions, t.cards, t.customers
+    # With a bound of 3 rows, many card-days count as those of a busy card.
+    assert daily_cycle_summary(*tables, ordinary_rows=3).collect() == daily_cycle_summary(*tables).collect()
+
+
 def test_daily_cycles_carry_balances_from_day_to_day(spark, sf001):
     days = q.daily_settlement_cycles(spark, sf001).collect()
     assert len(days) >= 28
