@@ -6,9 +6,11 @@ y are similar, y can't be further into its own cell, seen from x's, than their
 distance allows.  Cosine products are then computed block by block within cells, so
 all pairs at or above the threshold are found.
 
-Equal vectors count as one while pairs are compared.  Vectors that are null,
+Equal vectors count as one point while pairs are compared.  Vectors that are null,
 zero, or hold null or non-finite components, and those with a null label, link
-with nothing.  Rows with a repeated ``vec_id`` are separate vectors.
+with nothing; only vectors of equal length are compared.  Rows with a repeated
+``vec_id`` are separate vectors.  A null id never names a component, unless its
+vectors have no other.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -42,13 +44,12 @@ def _centres(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.93, block: int = 2000, sample_rows: int = 20_000, max_cells: int = 256
-) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, block: int = 2000, sample_rows: int = 20_000) -> DataFrame:
     """``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest ``vec_id`` that links reach) and ``kept``
     (``vec_id`` is its component's id) for every row of ``vectors``
-    (``vec_id``, ``embedding``, ``label``)."""
+    (``vec_id``, ``embedding``, ``label``).  The number of cells grows with the
+    vectors, up to an eighth of the ``sample_rows`` that the centres are fitted on."""
     ensure_importable(vectors.sparkSession)
     numbers = F.col("embedding").cast("array<double>")
     fine = lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)
@@ -58,34 +59,37 @@ def near_duplicate_vectors(
     points = written(
         rows.where("v IS NOT NULL")
         .groupBy("label", "v")
-        .agg(F.min("vec_id").alias("point"), F.count("*").alias("weight"))
-        .withColumn("dims", F.size("v")),
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
+        .select("*", F.size("v").alias("dims"), F.monotonically_increasing_id().alias("point")),
         "vectors",
     )
-    total = points.count()
-    sizes = [row["dims"] for row in points.groupBy("dims").count().orderBy("dims").limit(1000).collect()]
+    # Lengths with few vectors are one cell each and need no centres.
+    many = points.groupBy("dims").count().where(F.col("count") >= 8 * block).collect()
     centres = {}
-    for dims in sizes:
+    for dims, total in many:
         sample = points.where(F.col("dims") == dims).select("v").orderBy(F.xxhash64("v")).limit(sample_rows).toPandas()
-        cells = int(np.clip(total // (4 * block), 1, min(max_cells, len(sample))))
+        cells = int(np.clip(total // (4 * block), 1, max(len(sample) // 8, 1)))
         centres[dims] = _centres(_unit(sample["v"]), cells)
     reach = np.sqrt(2 - 2 * cosine) + 1e-9
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Centres have length 1, so products give their distances.
+        apart = {dims: np.sqrt(np.maximum(2 - 2 * c @ c.T, 0)) + 1e-7 for dims, c in centres.items()}
         for frame in frames:
-            for dims, part in frame.groupby("dims"):
-                c = centres[dims]
-                near = _unit(part["v"]) @ c.T
-                own = near.argmax(axis=1)
-                apart = np.linalg.norm(c[:, None, :] - c[None, :, :], axis=2)
-                visits = near[np.arange(len(part)), own][:, None] - near <= reach * apart[own] + 1e-12
-                row, cell = np.nonzero(visits)
-                out = part.iloc[row].reset_index(drop=True)
-                yield out.assign(cell=cell, home=cell == own[row])
-
-    schema = "label {}, v array<double>, point {}, weight long, dims int, cell int, home boolean"
-    kinds = dict(points.dtypes)
-    placed = written(points.mapInPandas(assign, schema.format(kinds["label"], kinds["point"])), "cells")
+            for dims, group in frame.groupby("dims"):
+                if dims not in centres:
+                    yield group.assign(cell=0, home=True)
+                    continue
+                for at in range(0, len(group), 1000):
+                    part = group.iloc[at : at + 1000]
+                    near = _unit(part["v"]) @ centres[dims].T
+                    own = near.argmax(axis=1)
+                    visits = near[np.arange(len(part)), own][:, None] - near <= reach * apart[dims][own] + 1e-12
+                    row, cell = np.nonzero(visits)
+                    yield part.iloc[row].reset_index(drop=True).assign(cell=cell, home=cell == own[row])
+
+    schema = f"label {dict(points.dtypes)['label']}, v array<double>, weight long, dims int, point long, cell int, home boolean"
+    placed = written(points.drop("first_id").mapInPandas(assign, schema), "cells")
     # A cell's vectors at home and all its vectors are cut into blocks; every
     # block of the first meets every block of the second in a task of its own.
     key = ["label", "dims", "cell"]
@@ -131,12 +135,18 @@ def near_duplicate_vectors(
     found = written(tasks.groupBy(*key, "i", "j").applyInPandas(compare, "point long, other long, links long"), "vector-links")
     linked = connected_components(found.where("point <> other").select(F.col("point").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("point").agg(F.sum("links").alias("links"))
-    resolved = points.join(links, "point", "left").join(linked, F.col("point") == F.col("node"), "left")
-    resolved = resolved.select(
-        "label", "v", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "point").alias("component_id")
+    resolved = written(
+        points.join(links, "point", "left")
+        .join(linked, F.col("point") == F.col("node"), "left")
+        .select("label", "v", "first_id", "component", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")),
+        "linked-vectors",
     )
-    out = rows.join(resolved, ["label", "v"], "left")
+    names = resolved.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("name"))
+    named = resolved.join(names, "component", "left").select("label", "v", "n_links", F.coalesce("name", "first_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
-    return out.select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
+    return rows.join(named, ["label", "v"], "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )

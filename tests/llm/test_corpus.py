@@ -134,6 +134,19 @@ def test_near_duplicate_vectors(spark):
     assert [tuple(x) for x in got] == [(i, links[i], label[i], label[i] == i) for i in range(len(rows))]
 
 
+def test_vectors_with_repeated_and_null_ids_and_many_lengths(spark):
+    near = lambda i: [float(i == 0), float(i == 1), 0.1]
+    rows = [(7, near(0)), (8, [1.0, 0.0, 0.0]), (7, near(1)), (9, [0.0, 1.0, 0.0]), (None, [0.0, 1.0, 0.01]), (None, [0.0, 0.0, 1.0])]
+    # Every length has a pair of equal direction, under ids of its own.
+    rows += [(100 * n + i, [float(i + 1)] * n) for n in range(4, 1_010) for i in (0, 1)]
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int").coalesce(4)
+    got = Counter(map(tuple, embedding_dedup.near_duplicate_vectors(table).collect()))
+    want = [(7, 1, 7, True), (8, 1, 7, False), (7, 2, 7, True), (9, 2, 7, False), (None, 2, 7, False), (None, 0, None, True)]
+    want += [(100 * n + i, 1, 100 * n, i == 0) for n in range(4, 1_010) for i in (0, 1)]
+    assert got == Counter(want)
+    assert embedding_dedup.near_duplicate_vectors(table.where("false")).count() == 0
+
+
 def test_boilerplate_lines(spark):
     shared, rare = "this line is on every site of the web", "this one is on very few sites only"
     texts = [f"own {i} {prose(i, 5)}\n{shared}\n{rare if i < 4 else ''}" for i in range(14)] + [None, "", shared]
