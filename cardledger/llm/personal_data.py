@@ -2,9 +2,9 @@
 
 Strict rules find the base spans, which always count.  Looser patterns find
 further candidates, such as phone numbers without a country code and written
-out addresses.  Three labelers vote on every candidate: its format (the strict
-rules), a gazetteer (known domain endings, country codes, card issuers and
-address ranges) and its context (cue words before it).  Expectation
+out addresses.  Three labelers vote on every candidate: its form (usual grouping,
+length and area code), a gazetteer (known domain endings, country codes, card
+issuers and address ranges) and its context (cue words before it).  Expectation
 maximisation estimates how reliable each labeler is, without labelled data,
 and its posteriors train a naive Bayes classifier over votes and the shape of
 the span, which decides on the loose candidates.
@@ -12,7 +12,9 @@ the span, which decides on the loose candidates.
 All counting runs on the candidates' vote patterns: a table whose size is
 fixed by the number of kinds, votes and shapes, whatever the corpus.
 
-Null and empty texts have no spans; repeated rows are scanned one by one.
+Null and empty texts have no spans; repeated rows are scanned one by one; an empty
+table gives an empty result.  The work grows with the length of a text, however
+many spans it has.
 """
 
 from __future__ import annotations
@@ -36,6 +38,13 @@ LOOSE_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(](?:at|AT|@)[\])
 LOOSE_PHONE = r"(?<![A-Za-z0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![A-Za-z0-9-])"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
+#: The usual form of each kind, however its spans were found.
+FORMAT = {
+    "email": r"^[A-Za-z][A-Za-z0-9._%+-]*[^A-Za-z0-9._%+-].*[A-Za-z]{2,}$",
+    "ip": r"^(?:0|[1-9][0-9]*)(?:\.(?:0|[1-9][0-9]*)){3}$",
+    "card": r"^(?:[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}([\x20-]?)[0-9]{6}\2[0-9]{5})$",
+    "phone": r"^(?:\+[0-9]{1,3}[\x20-]?)?(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{3,4}$",
+}
 #: What the gazetteer knows of each kind.
 GAZETTEER = {
     "email": r"(?i)(?:\.|dot[\])]\x20?)(?:com|org|net|edu|gov|io|info|de|fr|es|uk|eu|ch|at|it|nl)$",
@@ -50,7 +59,8 @@ CONTEXT = {
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|payment)\b",
     "phone": r"(?i)\b(?:phone|tel|call|mobile|fax|cell|contact|number)\b",
 }
-CONTEXT_CHARS = 40
+#: So many average spans of its kind a shape's own count is mixed with.
+SHAPE_PRIOR = 10
 
 
 def _luhn(digits: Column) -> Column:
@@ -74,19 +84,18 @@ def _is_valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _labelled(spans: Column, kind: str, strict: bool) -> Column:
+def _labelled(spans: Column, kind: str) -> Column:
     """Spans with the votes of the three labelers and a shape feature."""
 
     def label(s: Column) -> Column:
-        before = F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT_CHARS)))
         return F.struct(
             s["start"].alias("start"),
             F.lit(KINDS.index(kind)).alias("rank"),
             s["end"].alias("end"),
             F.lit(kind).alias("kind"),
-            F.lit(strict).alias("format"),
+            s["match"].rlike(FORMAT[kind]).alias("format"),
             s["match"].rlike(GAZETTEER[kind]).alias("gazetteer"),
-            before.rlike(CONTEXT[kind]).alias("context"),
+            s["before"].rlike(CONTEXT[kind]).alias("context"),
             F.least((s["end"] - s["start"]) / 5, F.lit(6)).cast("int").alias("shape"),
         )
 
@@ -107,18 +116,18 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     def valid(kind: str) -> Column:
         return F.filter(kind, lambda s: _is_valid(kind, s["match"]))
 
-    base = F.concat(*[_labelled(valid(kind), kind, True) for kind in KINDS])
-    free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    loose = F.concat(_labelled(F.col("loose_email"), "email", False), _labelled(F.col("loose_phone"), "phone", False))
-    return rows.withColumn("base", F.array_sort(base)).select("doc_id", "base", F.filter(loose, free).alias("loose"), "source_row")
+    base = F.concat(*[_labelled(valid(kind), kind) for kind in KINDS])
+    loose = F.concat(_labelled(F.col("loose_email"), "email"), _labelled(F.col("loose_phone"), "phone"))
+    labelled = rows.withColumns({"base": F.array_sort(base), "loose": loose})
+    return labelled.select("doc_id", "base", T.apart(F.col("loose"), F.col("base")).alias("loose"), "source_row")
 
 
 VOTES = ["format", "gazetteer", "context"]
 
 
 def train_classifier(candidates: DataFrame, rounds: int = 50) -> dict[tuple, float]:
-    """Probability of being personal data for each (kind, votes, shape) that
-    loose candidates can have.
+    """Probability of being personal data for each (kind, votes, shape) among the
+    candidates.
 
     Expectation maximisation fits, for each kind, the share of true spans and
     each labeler's rates of voting on true and false ones; a prior of a few
@@ -148,14 +157,13 @@ def train_classifier(candidates: DataFrame, rounds: int = 50) -> dict[tuple, flo
             new_hit = [(sum(n * p for v, n, p in weighed if v[i]) + 10 * h) / (true + 10) for i, h in enumerate([0.9, 0.8, 0.5])]
             new_false = [(sum(n * (1 - p) for v, n, p in weighed if v[i]) + 10 * f) / (false + 10) for i, f in enumerate([0.1, 0.3, 0.1])]
             share, hit, false_hit = (true + 5) / (true + false + 10), new_hit, new_false
-        by_shape: dict = defaultdict(lambda: [1.0, 1.0])
+        by_shape: dict = defaultdict(lambda: [SHAPE_PRIOR * share, SHAPE_PRIOR * (1 - share)])
         for votes, shape, n in own:
             p = posterior(votes)
             by_shape[shape][0] += n * p
             by_shape[shape][1] += n * (1 - p)
-        true, false = (sum(x[i] for x in by_shape.values()) for i in (0, 1))
-        shapes = {shape: (t / true, f / false) for shape, (t, f) in by_shape.items()}
-        model |= {(kind, *votes, shape): posterior(votes, shape) for votes, shape, _ in own if not votes[0]}
+        shapes = {shape: (t / share, f / (1 - share)) for shape, (t, f) in by_shape.items()}
+        model |= {(kind, *votes, shape): posterior(votes, shape) for votes, shape, _ in own}
     return model
 
 
@@ -179,15 +187,7 @@ def find_personal_data(candidates: DataFrame, model: dict[tuple, float], least:
 def mask(found: DataFrame) -> DataFrame:
     """The input rows with every span replaced by its kind in angle brackets.
     Where spans overlap, the first one names the joint stretch."""
-    text = F.col("source_row.text")
-
-    def add(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        tag = F.when(s["start"] >= acc["at"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.concat(acc["out"], gap, tag).alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    end = lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
-    masked = F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", start, add, end))
+    tag = lambda s: F.concat(F.lit("<"), s["kind"], F.lit(">"))
+    masked = T.replaced(F.col("source_row.text"), F.col("spans"), tag)
     names = found.schema["source_row"].dataType.names
     return found.select(*[masked.alias(c) if c == "text" else F.col("source_row").getField(c).alias(c) for c in names])

@@ -130,9 +130,8 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
         _spans(F.filter("assign", lambda s: value(s) >= 6), "assign", 0), _spans(F.col("access"), "access", 1), _spans(F.col("hex"), "hex", 2)
     )
     length_class = lambda s: F.size(F.filter(F.array(*map(F.lit, LENGTH_CLASSES)), lambda low: low <= F.length(s["match"])))
-    free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     tested = F.transform(
-        F.filter("other", free),
+        T.apart(F.col("other"), F.col("base")),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), length_class(s).alias("length_class"), _tested(s["match"]).alias("p")),
     )
     return rows.withColumn("base", F.array_sort(base)).select(

@@ -4,6 +4,7 @@ nulls, empty and very long texts, repeated rows, and clashing column names."""
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from cardledger.llm import (
     byte_bpe, embedding_dedup, license_scan, line_dedup, ngram_join, packing, personal_data, quality, secret_scan, token_files,
 )
+from cardledger.llm import text as T
 from cardledger.llm.components import connected_components, written
 
 WORDS = [f"w{i}" for i in range(400)] + ["the", "of", "and"]
@@ -175,6 +177,59 @@ def test_personal_data(spark):
     )
 
 
+@pytest.mark.parametrize("cues", [0, 2])
+@pytest.mark.parametrize("strict", [20, 4_000, 200_000])
+def test_loose_number_after_a_cue_word(spark, strict, cues):
+    # Made-up numbers: strict ones with a country code, with or without cue words.
+    texts = ["call 212-555-0142 now", "item 123-456-7890 in stock", *["see +1 212 555 0101 ok", "phone +1 212 555 0101 ok"][: cues or 1]]
+    few = written(personal_data.candidate_spans(frame(spark, texts)), "spans")
+    many = few.where("doc_id >= 2").select(F.explode(F.sequence(F.lit(1), F.lit(strict // max(cues, 1)))), "*").drop("col")
+    model = personal_data.train_classifier(few.where("doc_id < 2").unionByName(many))
+    spans = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(few, model).collect()}
+    assert (spans[0], spans[1]) == (1, 0)
+
+
+def brute_spans(text, patterns):
+    return sorted((m.start(), m.end()) for p in patterns for m in re.finditer(p, text))
+
+
+def test_spans_of_random_texts(spark):
+    # Made-up texts of few characters, so that spans touch, repeat and overlap.
+    r = random.Random(11)
+    patterns = ["a+", "[ab]c", "é."]
+    texts = ["".join(r.choices("aabcé \n😀", k=r.choice([0, 3, 40, 3_000]))) for _ in range(60)]
+    table = frame(spark, texts)
+    for i, p in enumerate(patterns):
+        table = table.withColumn(f"s{i}", T.located(F.col("text"), p, T.matches(F.col("text"), p)))
+    cut = T.replaced(F.col("text"), F.array_sort(F.concat("s0", "s1")), lambda s: F.concat(F.lit("<"), F.length(s["match"]).cast("string"), F.lit(">")))
+    got = table.select("text", "s0", T.apart(F.col("s1"), F.col("s2")).alias("free"), cut.alias("cut")).collect()
+    for row in got:
+        text = row.text
+        assert [(s.start, s.end) for s in row.s0] == brute_spans(text, patterns[:1])
+        assert all(s.match == text[s.start : s.end] and text[: s.start].endswith(s.before) for s in row.s0)
+        others = brute_spans(text, patterns[2:])
+        free = [(a, b) for a, b in brute_spans(text, patterns[1:2]) if not any(c < b and a < d for c, d in others)]
+        assert [(s.start, s.end) for s in row.free] == free
+        out, at = "", 0
+        for a, b in brute_spans(text, patterns[:2]):
+            if a >= at:
+                out += text[at:a] + f"<{b - a}>"
+            at = max(at, b)
+        assert row.cut == out + text[at:]
+
+
+def test_text_with_many_addresses(spark):
+    # Made-up server log.  The time limit is far above what linear work takes.
+    text = " ".join(f"u{i}@mail.example.com 10.0.{i % 250}.{i % 199}" for i in range(50_000))
+    started = time.monotonic()
+    found = written(personal_data.candidate_spans(frame(spark, [text])), "spans")
+    found = personal_data.find_personal_data(found, personal_data.train_classifier(found))
+    row = found.select(F.size("base").alias("n"), F.size("spans").alias("all")).first()
+    assert (row.n, row["all"]) == (100_000, 100_000)
+    assert personal_data.mask(found).first().text == " ".join(["<email> <ip>"] * 50_000)
+    assert time.monotonic() - started < 100
+
+
 def test_secrets(spark):
     # Made-up keys: random characters are found, patterned ones aren't.
     r = random.Random(5)
