@@ -141,7 +141,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, block: int
         .select("label", "v", "first_id", "component", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")),
         "linked-vectors",
     )
-    names = resolved.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("name"))
+    # Written, so that its size is known: a large component is then no task of its own.
+    names = written(resolved.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("name")), "component-names")
     named = resolved.join(names, "component", "left").select("label", "v", "n_links", F.coalesce("name", "first_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return rows.join(named, ["label", "v"], "left").select(
