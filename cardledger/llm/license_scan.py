@@ -2,27 +2,29 @@
 
 Texts are normalised (lower case, letters and digits only) and searched for
 known licence sentences.  A known sentence starts where a line or sentence
-starts, ends where one ends, and may be wrapped anywhere between.  The
-identifiers found, in text order, are matched against rules.  A rule names the
-sentences that a licence needs, in order; others may stand between them.
+starts, ends where one ends, and may be wrapped anywhere between.  A notice that
+names a licence ("released under the MIT License", an SPDX line) may stand anywhere
+in a sentence.  The identifiers found, in text order, are matched against rules.  A
+rule names the sentences that a licence needs, in order; others may stand between
+them.  A rule yields to an earlier one that needs all its sentences and more.
 Reserved rights alone make a text proprietary; beside a licence they don't.
 
-Null and empty texts have no licence; repeated rows are scanned one by one.
+Null and empty texts have no licence; repeated rows are scanned one by one; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import text as T
 
-NAME_WORDS = 12
-
-#: Known sentences by identifier.  A star stands for a name of up to
-#: ``NAME_WORDS`` words.
+#: Known sentences by identifier.  A star stands for a name of any length, wrapped
+#: over three lines at most.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License")',
@@ -48,6 +50,10 @@ SENTENCES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"
     ),
+    "bsd-binary": (
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution"
+    ),
     "bsd-name": (
         "Neither the name of * nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission"
@@ -95,7 +101,9 @@ RULES = [
     ("MIT", ["mit-grant", "mit-keep"]),
     ("MIT", ["mit-grant", "mit-keep-next"]),
     ("GPL-3.0", ["gpl3-notice"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-binary", "bsd-name"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-name"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-binary"]),
     ("BSD", ["bsd-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
@@ -141,14 +149,48 @@ for short, full, version, date in GNU:
         SENTENCES[f"{name.lower()}-{notice}"] = sentence
         RULES.append((licence, [f"{name.lower()}-{notice}"]))
 
-#: Every known sentence holds one of these.
-ANCHORS = r"(?i)licen[sc]e|permi|copyright|redistribut|cc0|rights reserved|unencumbered"
+
+
+def _version(number: str) -> str:
+    return r"\s?(?:version|v)?\s?" + number.replace(".0", r"(?:\s0)?").replace(".", r"\s")
+
+
+#: How notices name licences, as regular expressions for normalised texts.
+NAMES = {
+    "MIT": "mit|expat",
+    "Apache-2.0": r"apache(?:\ssoftware)?(?:\slicense)?" + _version("2.0"),
+    "BSD-3-Clause": r"3\sclause\sbsd|bsd\s3\sclause|new\sbsd|modified\sbsd|revised\sbsd",
+    "BSD-2-Clause": r"2\sclause\sbsd|bsd\s2\sclause|simplified\sbsd|freebsd",
+    "MPL-2.0": r"(?:mozilla\spublic\slicense|mpl)" + _version("2.0"),
+    "EPL-2.0": r"(?:eclipse\spublic\slicense|epl)" + _version("2.0"),
+    "BSL-1.0": r"boost\ssoftware\slicense",
+    "ISC": r"isc\slicense",
+    "CC0-1.0": r"cc0|creative\scommons\szero",
+}
+for short, full, version, _ in GNU:
+    name = f"{short}-{version if '.' in version else version + '.0'}"
+    named = f"(?:{full.lower().replace(' ', chr(92) + 's')}|(?:gnu\\s)?{short.lower()})" + _version(name.partition("-")[2])
+    NAMES = {f"{name}-or-later": named + r"\sor\s(?:any\s)?later", name: named} | NAMES
+for terms in ("BY-NC", "BY-SA", "BY"):
+    NAMES[f"CC-{terms}-4.0"] = r"cc\s" + terms.lower().replace("-", r"\s") + r"\s4\s0"
+UNDER = (
+    r"(?:(?:licensed|released|distributed|published|provided|available)\sunder|covered\sby)\s(?:the\s)?"
+    r"(?:terms\s(?:and\sconditions\s)?of\s(?:the\s)?)?"
+)
+SPDX = {name: re.sub("[^a-z0-9]+", r"\\s", name.lower()) + ("" if name.endswith("later") else r"(?:\sonly)?") for name in NAMES}
+NOTICES = {
+    f"notice:{name}": rf"(?:{UNDER}(?:{words})|spdx\slicense\sidentifier\s{SPDX[name]})(?![a-z0-9])" for name, words in NAMES.items()
+}
+RULES += [(name, [f"notice:{name}"]) for name in NAMES]
+
+#: Every known sentence and notice holds one of these.
+ANCHORS = r"(?i)licen[sc]e|permi|copyright|redistribut|cc0|rights reserved|unencumbered|\b(?:under|covered by)\s"
 
 
 def _pattern(sentence: str) -> str:
     """A regular expression for a known sentence in a normalised text."""
     words = re.findall(r"[a-z0-9]+|\*", sentence.lower())
-    return r"\s".join(rf"\w+(?:\s\w+){{0,{NAME_WORDS - 1}}}?" if w == "*" else w for w in words)
+    return r"\s".join(r"[^\n]+?(?:\n[^\n]+?){0,2}?" if w == "*" else w for w in words)
 
 
 def _normalised(text: Column) -> Column:
@@ -160,8 +202,8 @@ def _normalised(text: Column) -> Column:
 
 def _identifier(found: Column) -> Column:
     """The identifier of a known sentence as it stands in a normalised text."""
-    names = [F.when(found.rlike(f"^{_pattern(known)}$"), F.lit(name)) for name, known in SENTENCES.items()]
-    return F.coalesce(*names)
+    patterns = {name: _pattern(known) for name, known in SENTENCES.items()} | NOTICES
+    return F.coalesce(*[F.when(found.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in patterns.items()])
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -169,11 +211,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     in text order) for every row."""
     # Longer sentences first, as some begin with others.
     known = "|".join(sorted(map(_pattern, SENTENCES.values()), key=len, reverse=True))
-    ids = F.transform(T.matches(_normalised(F.col("text")), f"(?m)^(?:{known})$"), _identifier)
+    notices = "|".join(NOTICES.values())
+    ids = F.transform(T.matches(_normalised(F.col("text")), f"(?m)^(?:{known})$|(?<![a-z0-9])(?:{notices})"), _identifier)
     none = F.array().cast("array<string>")
     found = T.texts(docs, "doc_id").select("doc_id", F.when(F.col("text").rlike(ANCHORS), ids).otherwise(none).alias("sentences"))
     line = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
-    matched = [F.when(line.rlike("," + ",(?:.*,)?".join(rule) + ","), F.lit(name)) for name, rule in RULES]
+    holds = [line.rlike("," + ",(?:.*,)?".join(rule) + ",") for _, rule in RULES]
+    matched = []
+    for i, (name, rule) in enumerate(RULES):
+        stronger = [holds[k] for k in range(i) if set(rule) < set(RULES[k][1])]
+        matched.append(F.when(reduce(lambda a, b: a & ~b, stronger, holds[i]), F.lit(name)))
     names = F.array_sort(F.array_distinct(F.filter(F.array(*matched), lambda n: n.isNotNull())))
     named = found.select("doc_id", F.when(F.size("sentences") > 0, names).otherwise(none).alias("licenses"), "sentences")
     reserved = (F.size("licenses") == 0) & F.array_contains("sentences", "all-rights")

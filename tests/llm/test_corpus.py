@@ -338,7 +338,7 @@ def test_whole_license_notices(spark):
     joined = MIT.replace("Example\n\n", "Example\n")
     texts = [MIT, joined, BSD, GPL, *map(commented, (MIT, BSD, GPL)), MIT.replace("\n", "\r\n")]
     rows = license_scan.scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()
-    mit, bsd, gpl = ["MIT"], ["BSD", "BSD-3-Clause"], ["GPL-3.0-or-later"]
+    mit, bsd, gpl = ["MIT"], ["BSD-3-Clause"], ["GPL-3.0-or-later"]
     assert [r.licenses for r in rows] == [mit, mit, bsd, gpl, mit, bsd, gpl, mit]
 
 
@@ -362,7 +362,30 @@ def test_common_licenses(spark):
     }
     texts = [*notices.values(), BSD.replace("Example Inc.\n", "Example Inc.\nAll rights reserved.\n", 1)]
     rows = license_scan.scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()
-    assert [r.licenses for r in rows] == [*([name] for name in notices), ["BSD", "BSD-3-Clause"]]
+    assert [r.licenses for r in rows] == [*([name] for name in notices), ["BSD-3-Clause"]]
+
+
+def test_notices_inside_sentences(spark):
+    holder = "the Example Institute of Very Long Names for Made Up Holders of Rights in Test Data and All of Its Friends"
+    texts = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later\n": "GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "Distributed under the terms of the GNU General Public License v3.0.": "GPL-3.0",
+        "It is available under the GPLv3 or later, as you like.": "GPL-3.0-or-later",
+        "This software is released under the Apache License 2.0.": "Apache-2.0",
+        "Released under the 2-clause BSD license": "BSD-2-Clause",
+        BSD.replace("Example Inc. nor", f"{holder} nor"): "BSD-3-Clause",
+        BSD.partition("3. ")[0]: "BSD-2-Clause",
+        "The MIT License is short, and the GPL is long.": None,
+        "He was released under the condition that he mit der Bahn fuhr; the shop is licensed under local law.": None,
+        "Which license is better, Apache 2.0 or MIT?": None,
+        "a study published by MIT": None,
+    }
+    rows = license_scan.scan_licenses(frame(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [[name] if name else [] for name in texts.values()]
 
 
 def test_checksums_match_the_library(spark):
