@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import integer_text, money_text, not_a_number
 from ..operators import exports as ex
+from ..operators.merchants import merchant_key, merchants
 from ..operators.settle import approve_pending
 from ..operators.updates import apply_updates, match_counts, skipped_rows, undo_changes, value_changes
 from ..schemas import CUSTOMERS, LEDGER, LEDGER_COLUMNS
@@ -177,3 +178,15 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(
         F.col("key").alias("msg_key"), F.col("value").alias("msg_value"), "seq"
     )
+
+
+def merchant_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant master table, built from the names in transactions and ledger
+    and committed together with the merchant of each of their rows."""
+    t = Tables(spark, data_dir)
+    base = os.path.join(run_dir(spark, "merchants"), "snapshots")
+    link = lambda df: df.select("transaction_id", "card_id", "merchant_name", merchant_key(F.col("merchant_name")).alias("merchant_key"))
+    names = [df.select("merchant_name", "card_id") for df in (t.transactions, t.ledger)]
+    tables = {"merchants": merchants(names[0].unionByName(names[1])), "transaction_merchants": link(t.transactions), "ledger_merchants": link(t.ledger)}
+    commit_tables(spark, base, tables)
+    return read_committed(spark, base, "merchants")

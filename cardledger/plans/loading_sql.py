@@ -124,3 +124,19 @@ SELECT * FROM (
   FROM customers o JOIN ({UPDATE_CUSTOMERS_SQL}) n ON n.customer_id = o.customer_id
 ) c WHERE old_value IS DISTINCT FROM new_value
 """
+
+_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]+"
+MERCHANT_MASTER_SQL = rf"""
+WITH named AS (
+  SELECT merchant_name, card_id,
+         nullif(trim(regexp_replace(regexp_replace(merchant_name, '#[0-9].*', '', 's'), '{_SPACE}', ' ', 'g')), '') AS name
+  FROM (SELECT merchant_name, card_id FROM transactions UNION ALL SELECT merchant_name, card_id FROM ledger) t
+),
+spelled AS (
+  SELECT lower(name) AS merchant_key, name, row_number() OVER (PARTITION BY lower(name) ORDER BY count(*) DESC, name) AS place
+  FROM named WHERE name IS NOT NULL GROUP BY name
+)
+SELECT lower(n.name) AS merchant_key, any_value(s.name) AS name, count(DISTINCT merchant_name) AS spellings, count(*) AS rows,
+       count(DISTINCT card_id) AS cards
+FROM named n JOIN spelled s ON s.merchant_key = lower(n.name) AND s.place = 1 GROUP BY 1
+"""

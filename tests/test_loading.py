@@ -1,3 +1,4 @@
+import glob
 import json
 from decimal import Decimal as D
 
@@ -8,6 +9,7 @@ from cardledger.plans import loading as q
 from cardledger.plans import loading_sql as sql
 
 from cardledger.schemas import CARDS, CUSTOMERS
+from cardledger.sources.ranged import read_ranges, update_ranges, write_ranges
 from cardledger.sources.snapshots import read_committed
 from cardledger.sources.tables import Tables
 
@@ -16,7 +18,7 @@ from .compare import assert_same
 NAMES = [
     "blank_fields_to_null", "card_updates_typed", "customer_updates_typed", "csv_round_trip",
     "ledger_export", "load_master_data", "update_cards", "update_customers", "serving_job",
-    "skipped_export_rows", "serving_change_log",
+    "skipped_export_rows", "serving_change_log", "merchant_master",
 ]
 CASES = [(getattr(q, n), getattr(sql, n.upper() + "_SQL")) for n in NAMES]
 
@@ -103,3 +105,19 @@ def test_exports_with_bad_ids_and_their_undoing(spark, tmp_path):
     q.undo_serving(spark, base)
     for name in ("cards", "customers"):
         assert sorted(map(str, read_committed(spark, base, name).collect())) == sorted(map(str, tables[name].collect()))
+
+
+def test_small_export_leaves_other_ranges_alone(spark, tmp_path):
+    # Made-up cards in ranges of ten keys.
+    path = str(tmp_path / "cards")
+    cards = spark.range(-5, 95).selectExpr("id AS card_id", "CAST(id AS decimal(18,2)) AS current_balance", "'n' AS card_number")
+    write_ranges(cards, path, "card_id", width=10)
+    before = set(glob.glob(f"{path}/*/*.parquet"))
+    updates = spark.createDataFrame([(7, D("70.00")), (12, None), (500, D("1.00"))], "card_id long, current_balance decimal(18,2)")
+    for _ in range(2):
+        assert update_ranges(spark, path, updates, "card_id", ["current_balance"], width=10) == [0, 1]
+    changed = before - set(glob.glob(f"{path}/*/*.parquet"))
+    assert {f.split("key_range=")[1].split("/")[0] for f in changed} == {"0", "1"}
+    want = {r.card_id: r.current_balance for r in cards.collect()} | {7: D("70.00"), 12: None}
+    assert {r.card_id: r.current_balance for r in read_ranges(spark, path).collect()} == want
+    assert update_ranges(spark, path, updates.where("card_id = 500"), "card_id", ["current_balance"], width=10) == []

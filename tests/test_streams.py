@@ -1,5 +1,6 @@
 import json
 import os
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from cardledger.plans import streams_sql as sql
 from cardledger.sources.tables import Tables, run_dir, table_path
 from cardledger.sources.topic import feed_stream
 from cardledger.streaming import jobs
+from cardledger.streaming.balances import BALANCE_LOG_SCHEMA, compact_balances, live_cards
+from cardledger.streaming.sinks import write_batch
 
 from .compare import assert_same
 
@@ -69,3 +72,28 @@ def test_replay_keeps_other_fields_and_sends_once(spark, tmp_path):
         0: ("12", {"card_id": "12", "amount": "1234.50", "channel": "web", "location": None, "note": 'a "b" Caf\u00e9'}),
         1: ("7", {"card_id": "007", "amount": "5.1"}),
     }
+
+
+def test_compacted_balances_survive_a_retried_batch(spark, tmp_path):
+    # Made-up balances of four cards; the last batch is written twice.
+    log, base = str(tmp_path / "log"), str(tmp_path / "base")
+    cards = spark.createDataFrame([(i, D(i)) for i in range(5)], "card_id long, current_balance decimal(18,2)")
+    batches = [[(1, 10, "5.00"), (2, 11, "6.00")], [(1, 20, "7.00"), (3, 21, None)], [(2, 30, "8.00")], [(1, 40, "9.00"), (4, 41, "1.50")]]
+
+    def write(i):
+        rows = [(card, offset, balance and D(balance)) for card, offset, balance in batches[i]]
+        write_batch(spark.createDataFrame(rows, BALANCE_LOG_SCHEMA), log, i)
+
+    def live(*where):
+        return {r.card_id: r.current_balance for r in live_cards(spark, cards, log, *where).collect()}
+
+    assert compact_balances(spark, log, base) is None and live(base)[1] == 1
+    folded = []
+    for i in range(len(batches)):
+        write(i)
+        folded.append(compact_balances(spark, log, base))
+        assert live() == live(base)
+        write(i)
+        assert live() == live(base)
+    assert folded == [None, 0, 1, 2]
+    assert live(base) == {0: 0, 1: 9, 2: 8, 3: None, 4: D("1.5")}
