@@ -27,7 +27,8 @@ def negative_amount(amount: Column, transaction_type: Column, policy: Policy = D
 def large_amount(amount: Column, credit_limit: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     """Rule 2: |amount| is at least the limit's share (half by default);
     exactly half fails, refunds are judged too."""
-    return _flag(F.abs(amount) * policy.large_amount_divisor >= credit_limit)
+    part, whole = policy.large_amount_share
+    return _flag(F.abs(amount) * whole >= credit_limit * part)
 
 
 def zip_close(customer_zip: Column, merchant_zip: Column) -> Column:
@@ -54,11 +55,10 @@ def precheck_reason(
     policy: Policy = DEFAULT_POLICY,
 ) -> Column:
     """The first failing balance-free rule (1 to 3), else null."""
-    return (
-        F.when(negative_amount(amount, transaction_type, policy), F.lit(NEGATIVE_AMOUNT))
-        .when(large_amount(amount, credit_limit, policy), F.lit(LARGE_AMOUNT))
-        .when(far_location(customer_zip, merchant_zip), F.lit(FAR_LOCATION))
+    reason = F.when(negative_amount(amount, transaction_type, policy), F.lit(NEGATIVE_AMOUNT)).when(
+        large_amount(amount, credit_limit, policy), F.lit(LARGE_AMOUNT)
     )
+    return reason.when(far_location(customer_zip, merchant_zip), F.lit(FAR_LOCATION)) if policy.compare_locations else reason
 
 
 def decline_message(
@@ -74,7 +74,8 @@ def decline_message(
     """Why a transaction was declined, with the values that decided it; null
     for accepted ones.  ``balance`` is the card's running balance, which a
     declined transaction leaves as it was."""
-    share = f"{100 / policy.large_amount_divisor:g}"
+    part, whole = policy.large_amount_share
+    share = f"{100 * part / whole:g}"
     limit = printed_money(credit_limit)
     ending = (
         F.when(reason == NEGATIVE_AMOUNT, F.lit("Negative amount for non-refunded/cancelled transaction"))

@@ -51,12 +51,13 @@ def fold_runs(moves: DataFrame, starts: DataFrame, policy: Policy = DEFAULT_POLI
     """Folds the rows (``moves``) of the card-days in ``starts`` (``card_id, day,
     start, limit, n``, the number of rows), one record of ``RUN_FIELDS`` for each,
     with its ``moves`` if it is of ordinary size."""
-    size = F.abs("amount_cents") * policy.large_amount_divisor
+    part, whole = policy.large_amount_share
+    size = F.abs("amount_cents") * whole
     rows = moves.join(starts, ["card_id", "day"]).select(
         "card_id", "day", "seq", "amount_cents", "pre_declined",
         # Neighbours with equal hashes would be folded as one, which no data reaches.
         F.xxhash64("card_id", "day").alias("run"),
-        (~F.col("pre_declined") & (size < F.col("limit"))).alias("candidate"),
+        (~F.col("pre_declined") & (size < F.col("limit") * part)).alias("candidate"),
         F.col("limit").alias("limit_cents"), F.col("start").alias("opening_cents"), "n",
     )
     ordered = rows.repartition("card_id", "day").sortWithinPartitions("card_id", "day", "seq")
@@ -65,7 +66,6 @@ def fold_runs(moves: DataFrame, starts: DataFrame, policy: Policy = DEFAULT_POLI
         lambda batches: fold_record_batches(batches, "run"), schema + ", balance_cents long, over_limit boolean"
     )
     taken = F.col("candidate") & ~F.col("over_limit")
-    size = F.abs("amount_cents") * policy.large_amount_divisor
     least = lambda condition, value: F.coalesce(F.min(F.when(condition, value)), F.lit(NEVER))
     most = lambda condition, value: F.coalesce(F.max(F.when(condition, value)), F.lit(-NEVER))
     return folded.groupBy("card_id", "day").agg(
@@ -112,7 +112,8 @@ def _refold(moves: pa.ListArray, start: np.ndarray, limit: np.ndarray, policy: P
     sizes = np.diff(moves.offsets.to_numpy())
     rows = moves.flatten()
     amount, run = rows.field("amount_cents").to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
-    fits = np.abs(amount) * policy.large_amount_divisor < limit[run]
+    part, whole = policy.large_amount_share
+    fits = np.abs(amount) * whole < limit[run] * part
     candidate = fits & ~rows.field("pre_declined").to_numpy(zero_copy_only=False)
     balance, over = fold_arrays(run, amount, candidate, limit[run], start[run])
     return np.bincount(run, candidate & ~over, len(sizes)).astype("i8"), balance[np.cumsum(sizes) - 1]
@@ -148,12 +149,13 @@ def follow_days(batches: Iterator, n_days: int, policy: Policy = DEFAULT_POLICY)
         np.add.at(sums, owner, values)
         return sums
 
+    part, _ = policy.large_amount_share
     for day in range(n_days):
         today = by_day[bounds[day] : bounds[day + 1]]
         cards, r = of_card[today], {name: values[today] for name, values in run.items()}
         start, now = balance[cards], limit[cards]
         shift = start - r["start"]
-        holds = (r["highest"] + shift <= now) & (r["refused"] + shift > now) & (r["fitting"] < now) & (r["large"] >= now)
+        holds = (r["highest"] + shift <= now) & (r["refused"] + shift > now) & (r["fitting"] < now * part) & (r["large"] >= now * part)
         accepted, end = r["accepted"], r["end"] + shift
         fold = ~holds & has_moves[today]
         if fold.any():
@@ -200,9 +202,9 @@ def daily_cycle_summary(
         cents(F.col("credit_limit")).alias("limit_cents"), cents(F.col("current_balance")).alias("balance_cents"),
     )
     day = (F.array_position(F.array(*[F.lit(d) for d in days]), F.col("date")) - 1).cast("int")
-    pre_declined = rules.negative_amount(F.col("amount"), F.col("transaction_type"), policy) | rules.far_location(
-        F.col("customer_zip"), zip_code(F.col("location"))
-    )
+    pre_declined = rules.negative_amount(F.col("amount"), F.col("transaction_type"), policy)
+    if policy.compare_locations:
+        pre_declined |= rules.far_location(F.col("customer_zip"), zip_code(F.col("location")))
     known = F.col("customer_found").isNotNull()
     # Unknown cards have limit 0, so every one of their rows is declined.
     moves = stored(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..runtime import ensure_importable
+from ..sources.tables import stored
 
 
 def _reduce(keys: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +65,9 @@ def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> Dat
     summaries = df.select(F.col(column).cast("long").alias(column)).mapInArrow(
         lambda it: misra_gries_batches(it, column, k), schema
     )
-    totals = summaries.groupBy("key").agg(F.sum("count").alias("count"))
-    n = df.agg(F.count(column)).first()[0]
+    # Stored, so that counting all rows takes no second pass.
+    totals = stored(summaries.groupBy("key").agg(F.sum("count").alias("count")), "heavy-hitters")
+    n = totals.where("key IS NULL").select("count").first()[0]
     # Estimates undercount by at most error x n; report above the midpoint
     # between the two thresholds.
     threshold = F.lit(n * (share - error))

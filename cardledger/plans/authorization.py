@@ -4,6 +4,7 @@ profile, the batch authoriser and its summaries."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ..functions.text import zip_code
 from ..operators.authorize import authorize, enrich, reject_reason, with_precheck
 from ..operators.profile import card_profile as build_card_profile
 from ..operators.profile import customer_zips
-from ..policy import DECLINED, PENDING
+from ..policy import DECLINED, PENDING, Policy
 from ..schemas import MONEY_SQL
 from ..sources.tables import Tables, run_dir
 
@@ -148,3 +149,29 @@ def decline_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     values = [F.col(c) for c in ("decline_reason", "transaction_id", "amount", "credit_limit", "customer_zip", "merchant_zip", "pending_balance")]
     message = rules.decline_message(*values)
     return ledger.where(F.col("status") == DECLINED).select("transaction_id", "card_id", message.alias("message"))
+
+
+#: Decline rules on trial: the share of the limit from which an amount is too
+#: large, in percent, and whether the merchant's region counts.
+TRIALS = [(percent, location) for percent in (25, 50, 75, 100) for location in (True, False)]
+
+
+def policy_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stricter and looser decline rules would let through: the transaction
+    file authorised afresh under each, before one of them goes live."""
+    t = Tables(spark, data_dir)
+    profile = _profile(t)
+    accepted, declined = F.col("status") == PENDING, F.col("status") == DECLINED
+    results = []
+    for percent, location in TRIALS:
+        policy = Policy(large_amount_share=(percent, 100), compare_locations=location)
+        ledger = authorize(t.transactions, profile, policy=policy, columns=["card_id", "amount"]).ledger
+        results.append(
+            ledger.agg(
+                F.count(F.when(accepted, 1)).alias("accepted"),
+                F.count(F.when(declined, 1)).alias("declined"),
+                F.coalesce(F.sum(F.when(accepted, F.col("amount"))), F.lit(0)).cast(MONEY_SQL).alias("accepted_amount"),
+                F.count_distinct(F.when(declined, F.col("card_id"))).alias("declined_cards"),
+            ).select(F.lit(percent).alias("large_percent"), F.lit(location).alias("location_rule"), "*")
+        )
+    return reduce(DataFrame.unionByName, results)

@@ -4,12 +4,14 @@ updates from the exports, and publishing to the transactions topic."""
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import integer_text, money_text, not_a_number
 from ..operators import exports as ex
+from ..operators.extract import anonymised
 from ..operators.merchants import merchant_key, merchants
 from ..operators.settle import approve_pending
 from ..operators.updates import apply_updates, match_counts, skipped_rows, undo_changes, value_changes
@@ -190,3 +192,18 @@ def merchant_master(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {"merchants": merchants(names[0].unionByName(names[1])), "transaction_merchants": link(t.transactions), "ledger_merchants": link(t.ledger)}
     commit_tables(spark, base, tables)
     return read_committed(spark, base, "merchants")
+
+
+#: The session setting with the secret behind the analysts' tokens.
+TOKEN_SECRET = "spark.cardledger.tokenSecret"
+
+
+def analyst_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger for analysts, committed with matching copies of cards and
+    customers.  Tokens are the same in every run with the same ``TOKEN_SECRET``;
+    without that setting, a run has a secret of its own that nobody keeps."""
+    t = Tables(spark, data_dir)
+    secret = spark.conf.get(TOKEN_SECRET, None) or secrets.token_hex(32)
+    base = os.path.join(run_dir(spark, "analysts"), "snapshots")
+    commit_tables(spark, base, anonymised(t.ledger, t.cards, t.customers, secret.encode()))
+    return read_committed(spark, base, "ledger")

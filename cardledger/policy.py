@@ -23,8 +23,11 @@ from decimal import Decimal
 class Policy:
     # Transaction types exempt from the negative-amount rule, matched exactly.
     exempt_types: tuple[str, ...] = ("refund", "cancellation")
-    # Rule 2 declines when |amount| >= limit / large_amount_divisor.
-    large_amount_divisor: int = 2
+    # Rule 2 declines when |amount| is at least this share of the limit, given as
+    # (numerator, denominator).
+    large_amount_share: tuple[int, int] = (1, 2)
+    # Rule 3 compares the merchant's region with the cardholder's.
+    compare_locations: bool = True
     # Usage bands: (inclusive upper bound in percent, score change); usage
     # below zero gives 0 and usage above the last bound gives above_bands.
     usage_bands: tuple[tuple[int, int], ...] = (

@@ -2,8 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.functions import rules
+from cardledger.operators.authorize import enrich, reject_reason
+from cardledger.operators.profile import card_profile
 from cardledger.plans import authorization as q
 from cardledger.plans import authorization_sql as sql
+from cardledger.sources.tables import Tables
 
 from .compare import assert_same
 
@@ -55,3 +58,25 @@ def test_decline_messages_word_for_word(spark):
         "Transaction 4 declined: Pending balance 109.99 exceeds credit limit 100.0",
         None,
     ]
+
+
+def test_policy_trial_against_a_plain_loop(spark, odd):
+    t = Tables(spark, odd)
+    columns = ["transaction_id", "card_id", "amount", "transaction_type", "credit_limit", "current_balance", "customer_zip", "merchant_zip"]
+    judged = enrich(t.transactions, card_profile(t.cards, t.customers)).where(reject_reason().isNull()).select(columns)
+    rows = sorted(map(tuple, judged.collect()), key=lambda r: r[:2])
+    for got in q.policy_trial(spark, odd).collect():
+        balances, accepted, amount, cards = {}, 0, 0, set()
+        for _, card, a, kind, limit, opening, home, shop in rows:
+            balance = balances.setdefault(card, opening)
+            if (
+                (a < 0 and kind not in ("refund", "cancellation"))
+                or 100 * abs(a) >= got.large_percent * limit
+                or (got.location_rule and home and shop and home[0] != shop[0])
+                or balance + a > limit
+            ):
+                cards.add(card)
+            else:
+                balances[card] += a
+                accepted, amount = accepted + 1, amount + a
+        assert tuple(got)[2:] == (accepted, len(rows) - accepted, amount, len(cards))

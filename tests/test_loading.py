@@ -1,10 +1,14 @@
 import glob
+import hmac
 import json
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger.operators.extract import anonymised
+from cardledger.operators.profile import customer_zips
 from cardledger.plans import loading as q
 from cardledger.plans import loading_sql as sql
 
@@ -121,3 +125,24 @@ def test_small_export_leaves_other_ranges_alone(spark, tmp_path):
     want = {r.card_id: r.current_balance for r in cards.collect()} | {7: D("70.00"), 12: None}
     assert {r.card_id: r.current_balance for r in read_ranges(spark, path).collect()} == want
     assert update_ranges(spark, path, updates.where("card_id = 500"), "card_id", ["current_balance"], width=10) == []
+
+
+def test_analysts_get_joinable_tables_without_identities(spark, odd):
+    t, secret = Tables(spark, odd), b"made-up secret of the test"
+    tables = {name: df.toPandas() for name, df in anonymised(t.ledger, t.cards, t.customers, secret).items()}
+    mac = lambda kind, i: None if i is None else hmac.new(secret, f"{kind}:{i}".encode(), "sha256").hexdigest()
+    owner = {r.card_id: r.customer_id for r in t.cards.collect()}
+    want = Counter(
+        (mac("transaction", r.transaction_id), mac("transaction", r.related_transaction_id), mac("card", r.card_id),
+         mac("customer", owner.get(r.card_id)), r.merchant_name, r.amount)
+        for r in t.ledger.collect()
+    )
+    names = ["transaction_token", "related_token", "card_token", "customer_token", "merchant_name", "amount"]
+    ledger = tables["ledger"].astype(object).where(tables["ledger"].notna(), None)
+    assert Counter(ledger[names].itertuples(index=False, name=None)) == want
+    assert set(tables["cards"]["card_token"]) == {mac("card", i) for i in owner}
+    hidden = {"name", "phone_number", "address", "email", "card_number", "card_id", "customer_id", "transaction_id", "location"}
+    assert not hidden & {c for df in tables.values() for c in df.columns}
+    regions = {r.customer_id: r.zip and r.zip[0] for r in customer_zips(t.customers).collect()}
+    people = tables["customers"].astype(object).where(tables["customers"].notna(), None)
+    assert dict(zip(people["customer_token"], people["home_region"])) == {mac("customer", i): z for i, z in regions.items()}
