@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import text as T
+from .components import written
 
 #: Standard error of a sketch with 2**12 registers, and how many of them
 #: an estimate may be off.
@@ -43,10 +44,11 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     ``first``, the document id and position of the copy that stays."""
     lines = _lines(docs)
     sketch = F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS)))
-    spread = (
+    spread = written(
         lines.groupBy("line_key")
         .agg(sketch.alias("sites"), F.min(F.struct("doc_id", "pos")).alias("first"))
-        .where(F.col("sites") >= F.floor(F.lit(min_sites * (1 - ERRORS))))
+        .where(F.col("sites") >= F.floor(F.lit(min_sites * (1 - ERRORS)))),
+        "line-spread",
     )
     near = F.col("sites") <= F.ceil(F.lit(min_sites * (1 + ERRORS)))
     exact = (
@@ -65,9 +67,12 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 5) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     """``docs`` with all its columns, boilerplate lines cut from ``text``, and
     a last column ``n_removed_lines``."""
+    # A written table has a known size: Spark broadcasts it, or can split the
+    # copies of a very common line among tasks.
+    boilerplate = written(boilerplate_lines(docs, min_sites), "boilerplate-lines")
     hits = (
         _lines(docs)
-        .join(boilerplate_lines(docs, min_sites), "line_key")
+        .join(boilerplate, "line_key")
         .where(~F.struct("doc_id", "pos").eqNullSafe(F.col("first")))
         .groupBy("row_key")
         .agg(F.collect_set("pos").alias("cut"))
