@@ -2,71 +2,105 @@
 
 A document is compared with the profile of its language by the
 Jensen-Shannon distance of two histograms: character classes and common
-words.  Profiles are averages over all documents of the language, so they
-follow the corpus.  Very short documents have unstable histograms and are
+words.  Profiles are fixed, so the verdict on a document depends on nothing
+but the document.  Very short documents have unstable histograms and are
 judged by the counting rules alone.
 
 Null or empty texts have no words and fail; a null or unlisted language has
 no profile, so only the counting rules apply; repeated rows are judged one
-by one.
+by one, whole texts at any length.  An empty table gives an empty result.  The
+input row travels as one struct, so its column names can't clash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import text as T
 
-#: Frequent function words by language.
+#: The 50 most frequent words of each language, most frequent first.
 COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "une", "que"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del"],
+    "en": "the of and to a in is that it for was on with as be by are this at from "
+    "or an have not which but he they his you were we has had can their more if will one "
+    "all been there would when who about so what its",
+    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als "
+    "auch es an werden aus er hat dass sie nach wird bei einer um am sind noch wie einem über "
+    "einen so zum war haben nur oder aber vor zur",
+    "fr": "de la le et les des en un une du que est pour dans par qui au sur pas plus "
+    "il ce avec ne se sont son ou sa ses cette mais aux comme on tout nous leur été elle "
+    "être deux même fait ont ces vous sans si y",
+    "es": "de la que el en y a los se del las un por con no una su para es al "
+    "lo como más o pero sus le ha me si sin sobre este ya entre cuando todo esta ser son "
+    "dos también fue había era muy años hasta desde está",
+}
+#: Usual shares of the characters of running text: capitals A-Z, digits, symbols,
+#: characters outside ASCII and white space; all others make up the rest.
+CHAR_PROFILES = {
+    "en": [0.03, 0.01, 0.001, 0.002, 0.17],
+    "de": [0.055, 0.01, 0.001, 0.017, 0.14],
+    "fr": [0.03, 0.01, 0.001, 0.03, 0.165],
+    "es": [0.03, 0.01, 0.001, 0.025, 0.165],
 }
-CHAR_CLASSES = 6
-WORD_BINS = 11  # the common words and all others
+#: So many of the common words are counted one by one, the others together.
+SINGLE_WORDS = 10
 WINDOW = 8
 
 
+def word_profile() -> list[float]:
+    """Usual shares of the common words among all words, by Zipf's law: each of
+    the first ones, the others together, and all words that aren't common."""
+    shares = [0.06 / rank**0.85 for rank in range(1, 51)]
+    return [*shares[:SINGLE_WORDS], sum(shares[SINGLE_WORDS:]), 1 - sum(shares)]
+
+
+def _by_language(value: Callable[[str], Column]) -> Column:
+    """``value`` of the row's language; null for a language without profile."""
+    found = F.lit(None)
+    for code in COMMON_WORDS:
+        found = F.when(F.col("lang") == code, value(code)).otherwise(found)
+    return found
+
+
 def _histograms(split: DataFrame) -> DataFrame:
     """Adds ``n_words``, ``word_chars``, ``n_symbols`` and the shares of
     character classes and of the language's common words."""
-    text, lang = F.col("text"), F.col("lang")
-    every_word = sorted({w for listed in COMMON_WORDS.values() for w in listed})
+    text = F.col("text")
+    every_word = sorted({w for listed in COMMON_WORDS.values() for w in listed.split()})
+    outside_ascii = F.length(F.regexp_replace(text, r"[\x00-\x7F]+", ""))
     counted = (
-        split.withColumn("common", F.filter("words", lambda w: w.isin(every_word)))
+        split.withColumn("common", F.filter(F.transform("words", F.lower), lambda w: w.isin(every_word)))
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
         .withColumn("n_symbols", F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"))
         .withColumn("n_upper", F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", "")))
         .withColumn("n_digits", F.regexp_count(text, F.lit("[0-9]")))
-        .withColumn("n_accents", F.octet_length(text) - F.length(text))
+        .withColumn("n_others", F.when(F.octet_length(text) == F.length(text), 0).otherwise(outside_ascii))
     )
-    classes = [F.col(c) for c in ("n_upper", "n_digits", "n_symbols", "n_accents")]
-    rest = F.col("word_chars")
-    for c in classes:
-        rest = rest - c
-    classes += [F.length(text) - F.col("word_chars"), F.greatest(rest, F.lit(0))]
-
-    def of_language(listed: list[str]) -> Column:
-        counts = [F.size(F.filter("common", lambda w: w == F.lit(x))) for x in listed]
-        return F.array(*counts)
-
-    counts = F.lit(None).cast("array<int>")
-    for code, listed in COMMON_WORDS.items():
-        counts = F.when(lang == code, of_language(listed)).otherwise(counts)
-    shares = lambda parts, total: F.array(*[c / F.greatest(total, F.lit(1)) for c in parts])
-    listed = [F.col("word_counts")[i] for i in range(WORD_BINS - 1)]
-    others = F.col("n_words") - F.aggregate("word_counts", F.lit(0), lambda a, b: a + b)
+    classes = [F.col(c) for c in ("n_upper", "n_digits", "n_symbols", "n_others")]
+    classes.append(F.length(text) - F.col("word_chars"))
+
+    def of_language(code: str) -> Column:
+        listed = COMMON_WORDS[code].split()
+        single = [F.size(F.filter("common", lambda w: w == F.lit(x))) for x in listed[:SINGLE_WORDS]]
+        return F.array(*single, F.size(F.filter("common", lambda w: w.isin(listed[SINGLE_WORDS:]))))
+
     return (
-        counted.withColumn("word_counts", counts)
-        .withColumn("char_shares", shares(classes, F.length(text)))
-        .withColumn("word_shares", F.when(F.col("word_counts").isNotNull(), shares([*listed, others], F.col("n_words"))))
+        counted.withColumn("word_counts", _by_language(of_language))
+        .withColumn("char_shares", _shares(F.array(*classes), F.length(text)))
+        .withColumn("word_shares", _shares(F.col("word_counts"), F.col("n_words")))
     )
 
 
+def _shares(counts: Column, total: Column) -> Column:
+    """``counts`` and what they leave of ``total``, as shares that add up to 1
+    (all 0 where the total is)."""
+    rest = total - F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
+    return F.transform(F.concat(counts.cast("array<long>"), F.array(rest)), lambda n: n / F.greatest(total, F.lit(1)))
+
+
 def _repeats(df: DataFrame) -> DataFrame:
     """Adds ``n_dup_lines`` and ``n_repeat_words``: the words inside word
     windows that occur at least twice in the document."""
@@ -101,34 +135,17 @@ def _repeats(df: DataFrame) -> DataFrame:
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def text_key(lang: Column, text: Column) -> Column:
-    """A hash of all that a verdict depends on besides the profiles."""
-    return F.xxhash64(F.coalesce(lang, F.lit("")), F.coalesce(text, F.lit("")))
-
-
 def document_features(docs: DataFrame) -> DataFrame:
-    """Counts and histograms of every row of ``docs``: ``doc_id``, ``lang``,
-    ``text_key``, the counts, ``char_shares`` and ``word_shares``.  Write the
-    result before judging it, so that texts are read once."""
-    key = text_key(F.col("lang"), F.col("text")).alias("text_key")
-    rows = docs.select("doc_id", "lang", key, F.coalesce("text", F.lit("")).alias("text"))
+    """Counts and histograms of every row of ``docs``: ``doc_id``, ``lang``, the
+    counts, ``char_shares``, ``word_shares`` and the whole input row as the struct
+    ``source_row``."""
+    rows = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("source_row"))
     return _repeats(_histograms(rows.withColumn("words", T.words(F.col("text"))))).select(
-        "doc_id", "lang", "text_key", *COUNTS, "char_shares", "word_shares"
-    )
-
-
-def language_profiles(features: DataFrame, min_words: int = 50) -> DataFrame:
-    """Mean histograms over all documents of a listed language with at least
-    ``min_words`` words: ``profile_lang``, ``char_profile``, ``word_profile``."""
-    means = lambda column, n: F.array(*[F.avg(F.col(column)[i]) for i in range(n)])
-    return (
-        features.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= min_words))
-        .groupBy(F.col("lang").alias("profile_lang"))
-        .agg(means("char_shares", CHAR_CLASSES).alias("char_profile"), means("word_shares", WORD_BINS).alias("word_profile"))
+        "doc_id", "lang", *COUNTS, "char_shares", "word_shares", "source_row"
     )
 
 
-def _divergence(p: Column, q: Column) -> Column:
+def _distance(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (base 2) of two histograms of equal length."""
     part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
     terms = F.zip_with(p, q, lambda a, b: part(a, (a + b) / 2) + part(b, (a + b) / 2))
@@ -137,10 +154,9 @@ def _divergence(p: Column, q: Column) -> Column:
 
 def judge(
     features: DataFrame,
-    profiles: DataFrame,
-    min_words: int = 100,
+    min_words: int = 80,
     max_char_distance: float = 0.25,
-    max_word_distance: float = 0.27,
+    max_word_distance: float = 0.32,
 ) -> DataFrame:
     """Adds ``char_distance``, ``word_distance``, ``base_failed`` and ``kept``.
 
@@ -148,14 +164,14 @@ def judge(
     repeated windows.  Other documents of ``min_words`` or more words are
     dropped when either histogram is too far from the language's profile.
     """
-    # One row for each language of COMMON_WORDS at most.
-    joined = features.join(F.broadcast(profiles), F.col("lang") == F.col("profile_lang"), "left")
+    listed = lambda shares: F.array(*[F.lit(x) for x in shares])
+    char_profile = _by_language(lambda code: listed([*CHAR_PROFILES[code], 1 - sum(CHAR_PROFILES[code])]))
+    word_reference = F.when(F.col("lang").isin(*COMMON_WORDS), listed(word_profile()))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     far = (F.col("char_distance") > max_char_distance) | (F.col("word_distance") > max_word_distance)
     return (
-        joined.withColumn("char_distance", _divergence(F.col("char_shares"), F.col("char_profile")))
-        .withColumn("word_distance", _divergence(F.col("word_shares"), F.col("word_profile")))
+        features.withColumn("char_distance", _distance(F.col("char_shares"), char_profile))
+        .withColumn("word_distance", _distance(F.col("word_shares"), word_reference))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~((F.col("n_words") >= min_words) & F.coalesce(far, F.lit(False))))
-        .drop("profile_lang", "char_profile", "word_profile")
     )

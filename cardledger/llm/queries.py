@@ -25,9 +25,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it
     is kept."""
-    docs = _table(spark, data_dir, "documents")
-    features = written(quality.document_features(docs), "quality-features")
-    return quality.judge(features, quality.language_profiles(features)).drop("text_key", "char_shares", "word_shares")
+    features = quality.document_features(_table(spark, data_dir, "documents"))
+    return quality.judge(features).drop("char_shares", "word_shares", "source_row")
 
 
 def _digest(spans: Column) -> Column:

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small rows made up for the tests:
 nulls, empty and very long texts, repeated rows, and clashing column names."""
 
+import math
 import os
 import random
 import re
@@ -271,18 +272,66 @@ def test_keys_with_few_digits(spark):
     assert sum(found[:60]) >= 48 and not any(found[60:])
 
 
+def distance(p, q):
+    """Jensen-Shannon distance, written out."""
+    middle = [(a + b) / 2 for a, b in zip(p, q, strict=True)]
+    halves = [sum(a * math.log2(a / m) for a, m in zip(x, middle) if a > 0) for x in (p, q)]
+    return math.sqrt(max(sum(halves) / 2, 0))
+
+
 def test_quality(spark):
-    texts = [*ODD, "spam " * 200, prose(2, 300), "# $ % & " * 60 + prose(3, 100)]
-    features = written(quality.document_features(frame(spark, texts)), "features")
-    rows = quality.judge(features, quality.language_profiles(features)).orderBy("doc_id").collect()
+    texts = [*ODD, "spam " * 200, prose(2, 300), "# $ % & " * 60 + prose(3, 100), "a b\n\na b\n \na b\nc", "日本語の文章です。" * 20, "The 😀 of É\n" * 9]
+    rows = quality.judge(quality.document_features(frame(spark, texts))).orderBy("doc_id").collect()
+    common = quality.COMMON_WORDS["en"].split()
     for row, text in zip(rows, texts, strict=True):
-        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
         windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
         inside = {j for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for j in range(i, i + 8)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        symbols = len(re.findall(r"[#*$%&|<>]", text))
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
+        assert (row.n_symbols, row.n_dup_lines) == (symbols, len(lines) - len(set(lines)))
+        if not text:
+            assert not any(row.char_shares) and not any(row.word_shares)
+            continue
+        classes = [len(re.findall(c, text)) for c in ("[A-Z]", "[0-9]", r"[#*$%&|<>]", r"[^\x00-\x7f]", r"[\x20\x09-\x0d]")]
+        shares = [n / len(text) for n in [*classes, len(text) - sum(classes)]]
+        assert row.char_shares == pytest.approx(shares) and sum(row.char_shares) == pytest.approx(1)
+        profile = quality.CHAR_PROFILES["en"]
+        assert row.char_distance == pytest.approx(distance(shares, [*profile, 1 - sum(profile)]))
+        if words:
+            counts = Counter(w.lower() for w in words)
+            single = [counts[w] for w in common[:10]]
+            listed = [*single, sum(counts[w] for w in common[10:])]
+            shares = [n / len(words) for n in [*listed, len(words) - sum(listed)]]
+            assert row.word_shares == pytest.approx(shares)
+            assert row.word_distance == pytest.approx(distance(shares, quality.word_profile()))
     assert not rows[9].kept and rows[9].base_failed
 
 
+def test_quality_of_plain_and_scrambled_prose(spark):
+    # Made up for the test.
+    plain = {
+        "en": "The ferry left the harbour at seven, and by the time it reached the island the fog had lifted from most of the "
+        "bay. A man on the upper deck said that he had made the trip for thirty years and that it was never the same twice. "
+        "We walked from the pier to the old lighthouse, which is now a small museum, and talked with the keeper about the "
+        "storms of last winter. In the afternoon the wind turned to the west, so the boat was late, but nobody seemed to mind.",
+        "de": "Die Fähre verließ den Hafen um sieben Uhr, und als sie die Insel erreichte, hatte sich der Nebel über der Bucht "
+        "gelichtet. Ein Mann auf dem oberen Deck sagte, dass er die Fahrt seit dreißig Jahren macht und dass sie nie gleich "
+        "ist. Wir gingen von der Mole zu dem alten Leuchtturm, der heute ein kleines Museum ist, und sprachen mit dem Wärter "
+        "über die Stürme des letzten Winters. Am Nachmittag drehte der Wind nach Westen, und das Schiff kam zu spät in den Hafen.",
+    }
+    rows = []
+    for i, (lang, text) in enumerate(plain.items()):
+        rows += [(4 * i, text, lang), (4 * i + 1, text.upper(), lang), (4 * i + 2, re.sub(r"(?<=\w) ", "&& ", text), lang), (4 * i + 3, text.upper(), "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda d: {r.doc_id: r.kept for r in quality.judge(quality.document_features(d)).collect()}
+    assert kept(docs) == {i: i % 4 in (0, 3) for i in range(8)}
+    # A verdict doesn't depend on the other documents.
+    assert kept(docs.where("doc_id = 2")) == {2: False} and kept(docs.where("doc_id = -1")) == {}
+
+
 def test_licenses(spark):
     texts = ["x\nReleased under the MIT License.", "Redistribution and use in source and binary forms, with or without\nmodification, are "
              "permitted provided that the following conditions are met: 1.", "no license here", *ODD]
