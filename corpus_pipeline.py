@@ -18,10 +18,8 @@ from cardledger.llm.components import written
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    features = written(quality.document_features(docs), "quality-features")
-    dropped = quality.judge(features, quality.language_profiles(features)).where("NOT kept").select("text_key").distinct()
-    rows = docs.select(F.struct("*").alias("row"), quality.text_key(F.col("lang"), F.col("text")).alias("text_key"))
-    return rows.join(dropped, "text_key", "left_anti").select("row.*")
+    judged = quality.judge(quality.document_features(docs)).where("kept")
+    return judged.select(*[F.col("source_row").getField(c).alias(c) for c in docs.columns])
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
