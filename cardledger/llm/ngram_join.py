@@ -10,12 +10,18 @@
    first, so that similar sets share their path.  A search for one set counts
    shared n-grams along each path once, and leaves a subtree when the lengths
    that remain can't reach the threshold, or when all its sets are already in
-   the same component.  Groups larger than ``block`` are cut into blocks and
-   every two blocks are searched together, each in a task of its own.
-
-No pair of similar sets is missed, apart from 64-bit hash collisions.  Texts
-without words have an empty set and no links; shorter ones than an n-gram
-count as one n-gram.
+   the same component.
+4. A group with more than ``block`` n-grams is first cut by size of set, then
+   into blocks, each searched in a task of its own together with one set that
+   all blocks share, the leader.  Sets that links connect with the leader need
+   no comparison among each other; all the rest are compared with every block.
+
+No link between components is missed, apart from 64-bit hash collisions.  Null
+texts and texts without words have an empty set and no links; shorter ones than
+an n-gram count as one n-gram.  Rows are told apart by their sets: repeated rows
+give repeated results, and different texts under one id don't mix.  An empty
+table gives an empty result; columns other than ``doc_id`` and ``text`` play no
+part.
 """
 
 from __future__ import annotations
@@ -26,7 +32,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import ensure_importable
@@ -102,6 +108,7 @@ class PrefixTree:
     def __init__(self, universe: int, percent: int):
         self.root = _Node(np.empty(0, "i8"), 0, -2)
         self.parent: dict[int, int] = {}
+        self.known: dict[int, int] = {}  # a set of each component known before
         self.percent = percent
         self._member = np.zeros(universe, bool)
 
@@ -111,12 +118,13 @@ class PrefixTree:
             i = self.parent[i]
         return i
 
-    def add(self, i: int, ranks: np.ndarray) -> list[int]:
+    def add(self, i: int, ranks: np.ndarray, component: int) -> list[int]:
         """Links set ``i`` with the components of similar sets, then stores
-        it.  Returns one similar set from each component joined."""
-        self.parent[i] = i
+        it.  Returns one similar set from each component joined, but for sets of
+        the same ``component`` as told."""
+        self.parent[i] = self.known.setdefault(component, i)
         self._member[ranks] = True
-        found = self._search(i, ranks) if self.parent else []
+        found = self._search(i, ranks)
         self._member[ranks] = False
         self._store(i, ranks)
         return found
@@ -177,8 +185,10 @@ def _lacking(size: int, percent: int) -> int:
     return size * (100 - percent) // 100
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect each component (by position)."""
+def link_sets(sets: list[np.ndarray], percent: int, known: list[int] | None = None) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect each component (by position); sets of
+    equal ``known`` component are connected already."""
+    known = known or list(range(len(sets)))
     if len(sets) < 2:
         return []
     ends = np.cumsum([0, *map(len, sets)])
@@ -203,7 +213,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     for members in groups.values():
         if len(members) > 1:
             tree = PrefixTree(len(counts), percent)
-            links += [(i, j) for i in members for j in tree.add(i, ranked[i])]
+            links += [(i, j) for i in members for j in tree.add(i, ranked[i], known[i])]
     return links
 
 
@@ -233,6 +243,10 @@ def _busy_slots(docs: DataFrame, n: int) -> np.ndarray:
     return load > load.mean() + 8 * np.sqrt(load.mean())
 
 
+def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([_mixed(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64).view("i8")
+
+
 def _signatures(docs: DataFrame, n: int, percent: int, busy: np.ndarray) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (a hash of the whole
     set) and ``keys`` (its first n-grams in the global order)."""
@@ -246,7 +260,7 @@ def _signatures(docs: DataFrame, n: int, percent: int, busy: np.ndarray) -> Data
             sets = [ngram_set(t.as_py(), n) for t in batch.column("text")]
             keys = [first(s) for s in sets]
             ends = np.cumsum([0, *map(len, keys)])
-            wholes = np.array([_mixed(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64).view("i8")
+            wholes = _set_keys(sets)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -289,13 +303,17 @@ def _shared_keys(sets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _band(percent: int) -> Column:
+    """Similar sets lie in the same or in neighbouring size bands."""
+    return F.floor(F.log(F.col("n_shingles")) / F.lit(-np.log(percent / 100)))
+
+
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """``set_key`` and ``group`` of all sets that may be similar to another."""
     lacking = F.floor(F.col("n_shingles") * (100 - percent) / 100)
     needed = F.greatest(F.size("keys") - lacking, F.lit(1))
-    # Similar sets lie in the same or in neighbouring size bands, so each set
-    # takes part in its own band and the next.
-    band = F.floor(F.log(F.col("n_shingles")) / F.lit(-np.log(percent / 100)))
+    # Each set takes part in its own size band and the next.
+    band = _band(percent)
     limits = sets.select("set_key", needed.alias("needed"), band.alias("band"))
     alive = sets.select("set_key", band.alias("band"), "keys")
     for banded in (False, True):
@@ -312,48 +330,92 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block: int = 10_000) -> DataFrame:
-    """``doc_id``, ``n_shingles`` (size of the n-gram set) and
-    ``component_id`` (smallest document id that links reach) for every row of
-    ``docs``; two documents link when 100 * shared >= ``percent`` * all."""
+def _parts(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """``members`` (``set_key``, ``group``, ``n_shingles`` and more) with the
+    ``part`` of the group that each is compared in, the number of ``blocks`` of the
+    part, and its ``leader``.  Members of large groups are in two parts."""
+    total = members.groupBy("group").agg(F.sum("n_shingles").alias("total"))
+    sides = F.when(F.col("total") > block, F.array(_band(percent), _band(percent) + 1)).otherwise(F.array(F.lit(-1).cast("long")))
+    sided = members.join(total, "group").withColumn("side", F.explode(sides)).withColumn("part", F.xxhash64("group", "side"))
+    parts = sided.groupBy("part").agg(
+        F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"), F.min("set_key").alias("leader"), F.count("*").alias("n")
+    )
+    return sided.join(parts.where("n > 1").drop("n"), "part").drop("group", "total", "side")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_key"), F.col(blocks)).cast("int")
+
+
+def _numbers(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def _link_cells(cells: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` among the sets of each cell (``part``, ``low``, ``high``)."""
+
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.drop_duplicates("set_key")
+        keys = cell["set_key"].to_numpy()
+        pairs = link_sets([np.frombuffer(g, np.uint64) for g in cell["grams"]], percent, cell["known"].tolist())
+        return pd.DataFrame([(keys[i], keys[j]) for i, j in pairs], columns=["a", "b"], dtype="i8")
+
+    return written(cells.groupBy("part", "low", "high").applyInPandas(link, "a long, b long"), "set-links")
+
+
+def _links(stored: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links that connect the components of ``stored``, the members of all parts
+    with their n-grams."""
+    everywhere = F.when(F.col("set_key") == F.col("leader"), _numbers("blocks")).otherwise(F.array(_block("blocks")))
+    first = stored.select("part", "set_key", "grams", F.col("set_key").alias("known"), F.explode(everywhere).alias("low"), F.lit(0).alias("high"))
+    links = _link_cells(first, percent)
+    cut = stored.where("blocks > 1")
+    if cut.isEmpty():
+        return links
+    # What the leader's component leaves over meets every block of its part.
+    names = connected_components(links).withColumnRenamed("node", "set_key")
+    known = cut.select("part", "set_key", "leader", "n_shingles").join(names, "set_key", "left")
+    known = known.withColumn("known", F.coalesce("component", "set_key")).drop("component")
+    leaders = known.where("set_key = leader").select("part", F.col("known").alias("led")).distinct()
+    known = written(known.join(leaders, "part").withColumn("is_rest", F.col("known") != F.col("led")), "known-links")
+    rests = known.where("is_rest").groupBy("part").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("rests"))
+    left = cut.join(known.select("part", "set_key", "known", "is_rest").distinct(), ["part", "set_key"]).join(rests, "part")
+    columns = ["part", "set_key", "grams", "known"]
+    blocks = left.select(*columns, _block("blocks").alias("low"), F.explode(_numbers("rests")).alias("high"))
+    rest = left.where("is_rest").select(*columns, _block("rests").alias("high"), F.explode(_numbers("blocks")).alias("low"))
+    return links.unionByName(_link_cells(blocks.unionByName(rest), percent))
+
+
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block: int = 2_000_000) -> DataFrame:
+    """``doc_id``, ``n_shingles`` (size of the n-gram set), ``component_id``
+    (smallest document id that links reach) and ``set_key`` (equal for equal
+    sets) for every row of ``docs``; two documents link when
+    100 * shared >= ``percent`` * all.  A task compares two blocks of about
+    ``block`` n-grams at most."""
     ensure_importable(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = written(_signatures(docs, n, percent, _busy_slots(docs, n)), "signatures")
     full = signed.where("n_shingles > 0")
     sets = full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     sets = written(sets, "sets")
-    groups = written(_groups(sets, percent), "groups")
-    members = sets.select("set_key", "doc_id").join(groups, "set_key")
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    members = written(sets.drop("keys").join(_groups(sets, percent), "set_key"), "groups")
+    parts = written(_parts(members, percent, block), "parts")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [ngram_set(t.as_py(), n).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), batch.column("group"), pa.array(values, pa.binary())], names=["set_key", "group", "grams"])
-
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    # Every two blocks of a group meet in one task: (own, other) in order.
-    cells = (
-        texts.select("set_key", "group", "text")
-        .mapInArrow(with_sets, "set_key long, group long, grams binary")
-        .join(blocks, "group")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("set_key", "group", "grams", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    )
-
-    def link(cell: pd.DataFrame) -> pd.DataFrame:
-        keys = cell["set_key"].to_numpy()
-        pairs = link_sets([np.frombuffer(g, np.uint64) for g in cell["grams"]], percent)
-        return pd.DataFrame([(keys[i], keys[j]) for i, j in pairs], columns=["a", "b"], dtype="i8")
-
-    links = cells.groupBy("group", "low", "high").applyInPandas(link, "a long, b long")
-    linked = connected_components(links).withColumnRenamed("node", "set_key")
+            found = [ngram_set(t.as_py(), n) for t in batch.column("text")]
+            # Another text may have the same document id.
+            own = pa.array(_set_keys(found) == batch.column("set_key").to_numpy(zero_copy_only=False))
+            grams = pa.array([s.tobytes() for s in found], pa.binary())
+            yield batch.drop_columns(["text"]).append_column("grams", grams).filter(own)
+
+    texts = docs.join(parts, docs["doc_id"].eqNullSafe(parts["doc_id"])).select("set_key", "part", "n_shingles", "blocks", "leader", "text")
+    stored = texts.mapInArrow(with_sets, "set_key long, part long, n_shingles long, blocks int, leader long, grams binary")
+    linked = connected_components(_links(written(stored, "ngram-sets"), percent, block)).withColumnRenamed("node", "set_key")
     least = sets.select("set_key", "doc_id").join(linked, "set_key")
     names = least.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = sets.select("set_key", "doc_id").join(linked, "set_key", "left").join(names, "component", "left")
     by_set = by_set.select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))
     return signed.join(by_set, "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "set_key"
     )

@@ -45,8 +45,8 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80)])
-def test_near_duplicates(spark, n, percent):
+@pytest.mark.parametrize("n,percent,block", [(3, 90, 600), (5, 80, 600), (5, 80, 2_000_000)])
+def test_near_duplicates(spark, n, percent, block):
     base = [prose(i, 120).split() for i in range(6)]
     texts = list(ODD)
     for i, words in enumerate(base):
@@ -67,8 +67,8 @@ def test_near_duplicates(spark, n, percent):
             if both and 100 * both >= percent * len(grams[i] | grams[j]):
                 a, b = label[i], label[j]
                 label = [min(a, b) if x in (a, b) else x for x in label]
-    got = ngram_join.near_duplicates(frame(spark, texts), n, percent, block=5).orderBy("doc_id").collect()
-    assert [tuple(r) for r in got] == [(i, len(g), label[i]) for i, g in enumerate(grams)]
+    got = ngram_join.near_duplicates(frame(spark, texts), n, percent, block).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in got] == [(i, len(g), label[i]) for i, g in enumerate(grams)]
 
 
 def test_near_duplicates_of_an_empty_table(spark):
