@@ -28,11 +28,15 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the one with the
-    smallest id."""
-    groups = ngram_join.near_duplicates(docs, n=5, percent=80)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near duplicates, the one with the smallest
+    id.  Rows count as documents of their own even where they share an id."""
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    groups = ngram_join.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "document.text"), n=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    rows = written(groups.join(numbered.select("row", "document.doc_id"), "row"), "duplicate-groups")
+    first = rows.groupBy("group").agg(F.min(F.struct("doc_id", "row"))["row"].alias("first"), F.count("*").alias("n"))
+    dropped = rows.join(written(first.where("n > 1"), "first-copies"), "group").where("row <> first").select("row")
+    return numbered.join(written(dropped, "dropped-copies"), "row", "left_anti").select("document.*")
 
 
 def personal_data_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
