@@ -2,10 +2,9 @@
 
 1. Every text becomes the set of hashes of its distinct n-grams.  Texts with
    equal sets are one node from here on.
-2. N-grams have a global order: by hash, with those that fill a counting sketch
-   above the usual load last.  Similar sets must share many of their first
-   n-grams, and be of similar size.  Sets that share too few with any other
-   are done; the rest fall into groups that share some.
+2. The range of hashes is cut into regions, more than there are n-grams in which
+   similar sets may differ.  So similar sets have the same n-grams in some region.
+   Sets that agree with no other in any region are done; the rest fall into groups.
 3. Within a group, sets are stored in a prefix tree, most frequent n-gram
    first, so that similar sets share their path.  A search for one set counts
    shared n-grams along each path once, and leaves a subtree when the lengths
@@ -217,48 +216,58 @@ def link_sets(sets: list[np.ndarray], percent: int, known: list[int] | None = No
     return links
 
 
-#: Slots of the counting sketch; its size bounds what reaches the driver.
-SLOT_BITS = 18
-
-
-def _slots(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - SLOT_BITS)).astype("i8")
-
-
-def _busy_slots(docs: DataFrame, n: int) -> np.ndarray:
-    """Which slots of the counting sketch hold far more n-grams than usual,
-    counted over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = np.zeros(1 << SLOT_BITS, "i8")
-        for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(load, _slots(ngram_set(text.as_py(), n)), 1)
-        used = np.flatnonzero(load)
-        yield pa.RecordBatch.from_pydict({"slot": used, "n": load[used]})
-
-    rows = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    load = np.zeros(1 << SLOT_BITS)
-    load[rows["slot"].to_numpy("i8")] = rows["n"]
-    return load > load.mean() + 8 * np.sqrt(load.mean())
-
-
 def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([_mixed(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64).view("i8")
 
 
-def _signatures(docs: DataFrame, n: int, percent: int, busy: np.ndarray) -> DataFrame:
+def size_bands(percent: int) -> np.ndarray:
+    """The size at which each band of sizes starts.  Similar sets lie in the same
+    band or in neighbouring ones."""
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(starts[-1] * 100 // percent + 1)
+    return np.array(starts)
+
+
+def region_keys(grams: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, at least one of which every similar set has, too.
+
+    The range of hashes is cut into more regions than there are n-grams in which
+    similar sets may differ, so they agree on the rest, ``spare`` regions or more.
+    The smallest ``spare`` - 1 regions can be left out: what remains of the others
+    is still in both sets, and whole groups of n-grams rarely agree by chance."""
+    found = [np.empty(0, np.uint64)]
+    mixed = _mixed(grams + np.uint64(1))
+    band = int(np.searchsorted(bands, len(grams), "right"))
+    # Two sets meet in the band of the smaller one.
+    for side in (band - 1, band) if len(grams) else ():
+        differing = int(bands[side] - 1) * (100 - percent) // percent
+        if not differing:
+            continue  # only equal sets are similar
+        spare = differing // 4 + 1
+        regions = differing + spare
+        at = ((grams >> np.uint64(32)) * np.uint64(regions)) >> np.uint64(32)
+        sizes = np.bincount(at.astype("i8"), minlength=regions)
+        used = np.flatnonzero(sizes)
+        sums = np.add.reduceat(mixed, np.cumsum(sizes[used]) - sizes[used])
+        least = np.partition(sizes, spare - 1)[spare - 1]
+        salt = _mixed(np.array([side], np.uint64) * np.uint64(_STEP))
+        found.append(_mixed(sums + used.astype(np.uint64) * np.uint64(_STEP) + salt)[sizes[used] >= least])
+        if not least:
+            found.append(salt)  # similar sets may agree on empty regions alone
+    return np.concatenate(found)
+
+
+def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (a hash of the whole
-    set) and ``keys`` (its first n-grams in the global order)."""
-
-    def first(grams: np.ndarray) -> np.ndarray:
-        late = busy[_slots(grams)]
-        return np.concatenate([grams[~late], grams[late]])[: _key_count(len(grams), percent)].view("i8")
+    set) and ``keys`` (see ``region_keys``)."""
+    percent = min(percent, 99)
+    bands = size_bands(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngram_set(t.as_py(), n) for t in batch.column("text")]
-            keys = [first(s) for s in sets]
+            keys = [region_keys(s, bands, percent).view("i8") for s in sets]
             ends = np.cumsum([0, *map(len, keys)])
             wholes = _set_keys(sets)
             yield pa.RecordBatch.from_arrays(
@@ -274,33 +283,23 @@ def _signatures(docs: DataFrame, n: int, percent: int, busy: np.ndarray) -> Data
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key long, keys array<long>")
 
 
-def _key_count(size: int, percent: int) -> int:
-    """One and a half times the n-grams that a similar set may lack, and one:
-    a third of the keys are then shared at least."""
-    lacking = _lacking(size, percent)
-    return min(size, lacking + lacking // 2 + 1)
-
-
 #: Keys are compared in so many passes, each over its share of the hash range,
 #: which divides the disk that their shuffles take at once.
 KEY_PASSES = 4
 
 
-def _shared_keys(sets: DataFrame) -> DataFrame:
-    """``set_key``, ``side`` and ``key`` for keys that two sets or more have on
-    the same side, and ``first``, the smallest of these sets."""
-    every = sets.select("set_key", "side", F.explode("keys").alias("key"))
+def _groups(signed: DataFrame) -> DataFrame:
+    """``set_key`` and ``group`` of all sets that may be similar to another: sets
+    with a common key are in one group."""
+    every = signed.select("set_key", F.explode("keys").alias("key"))
     found = []
     for i in range(KEY_PASSES):
         keys = every.where(F.pmod("key", F.lit(KEY_PASSES)) == i)
-        shared = (
-            keys.groupBy("side", "key")
-            .agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
-            .where("first <> last")
-            .drop("last")
-        )
-        found.append(written(keys.join(shared, ["side", "key"]), "shared-keys"))
-    return reduce(DataFrame.unionByName, found)
+        shared = keys.groupBy("key").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first <> last")
+        links = keys.join(shared, "key").select(F.col("set_key").alias("a"), F.col("first").alias("b"))
+        found.append(written(links.where("a <> b").distinct(), "shared-keys"))
+    links = reduce(DataFrame.unionByName, found)
+    return connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
 
 
 def _band(percent: int) -> Column:
@@ -308,28 +307,6 @@ def _band(percent: int) -> Column:
     return F.floor(F.log(F.col("n_shingles")) / F.lit(-np.log(percent / 100)))
 
 
-def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_key`` and ``group`` of all sets that may be similar to another."""
-    lacking = F.floor(F.col("n_shingles") * (100 - percent) / 100)
-    needed = F.greatest(F.size("keys") - lacking, F.lit(1))
-    # Each set takes part in its own size band and the next.
-    band = _band(percent)
-    limits = sets.select("set_key", needed.alias("needed"), band.alias("band"))
-    alive = sets.select("set_key", band.alias("band"), "keys")
-    for banded in (False, True):
-        sides = F.array(F.col("band"), F.col("band") + 1) if banded else F.array(F.lit(0).cast("long"))
-        alive = written(
-            _shared_keys(alive.select("set_key", "keys", F.explode(sides).alias("side")))
-            .groupBy("set_key", "side")
-            .agg(F.collect_list("key").alias("keys"), F.collect_set("first").alias("firsts"))
-            .join(limits, "set_key")
-            .where(F.size("keys") >= F.col("needed")),
-            "candidates",
-        )
-    links = alive.select(F.col("set_key").alias("a"), F.explode("firsts").alias("b"))
-    return connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
-
-
 def _parts(members: DataFrame, percent: int, block: int) -> DataFrame:
     """``members`` (``set_key``, ``group``, ``n_shingles`` and more) with the
     ``part`` of the group that each is compared in, the number of ``blocks`` of the
@@ -386,6 +363,20 @@ def _links(stored: DataFrame, percent: int, block: int) -> DataFrame:
     return links.unionByName(_link_cells(blocks.unionByName(rest), percent))
 
 
+#: Size of the bitmap of document ids that all tasks get.
+ID_BITS = 1 << 24
+
+
+def _likely_in(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``doc_id`` isn't among ``members``: those
+    that have no bit in a bitmap of hashed ids.  Their texts need no shuffle."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    placed = members.select(slot.alias("slot")).select(F.expr("slot div 64").alias("word"), F.expr("shiftleft(1L, int(slot % 64))").alias("bit"))
+    words = placed.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    near = docs.withColumn("slot", slot).withColumn("word", F.expr("slot div 64")).join(F.broadcast(words), "word")
+    return near.where("getbit(bits, int(slot % 64)) = 1").select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block: int = 2_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` (size of the n-gram set), ``component_id``
     (smallest document id that links reach) and ``set_key`` (equal for equal
@@ -394,11 +385,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     ``block`` n-grams at most."""
     ensure_importable(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = written(_signatures(docs, n, percent, _busy_slots(docs, n)), "signatures")
+    signed = written(_signatures(docs, n, percent), "signatures")
     full = signed.where("n_shingles > 0")
-    sets = full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-    sets = written(sets, "sets")
-    members = written(sets.drop("keys").join(_groups(sets, percent), "set_key"), "groups")
+    sets = written(full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "sets")
+    members = written(sets.join(_groups(full), "set_key"), "groups")
     parts = written(_parts(members, percent, block), "parts")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -409,7 +399,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
             grams = pa.array([s.tobytes() for s in found], pa.binary())
             yield batch.drop_columns(["text"]).append_column("grams", grams).filter(own)
 
-    texts = docs.join(parts, docs["doc_id"].eqNullSafe(parts["doc_id"])).select("set_key", "part", "n_shingles", "blocks", "leader", "text")
+    likely = _likely_in(docs, parts)
+    texts = likely.join(parts, likely["doc_id"].eqNullSafe(parts["doc_id"])).select("set_key", "part", "n_shingles", "blocks", "leader", "text")
     stored = texts.mapInArrow(with_sets, "set_key long, part long, n_shingles long, blocks int, leader long, grams binary")
     linked = connected_components(_links(written(stored, "ngram-sets"), percent, block)).withColumnRenamed("node", "set_key")
     least = sets.select("set_key", "doc_id").join(linked, "set_key")

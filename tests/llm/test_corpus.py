@@ -71,6 +71,25 @@ def test_near_duplicates(spark, n, percent, block):
     assert [(r.doc_id, r.n_shingles, r.component_id) for r in got] == [(i, len(g), label[i]) for i, g in enumerate(grams)]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 95])
+def test_similar_sets_have_a_common_key(percent):
+    r, bands = np.random.default_rng(percent), ngram_join.size_bands(percent)
+    for _ in range(500):
+        shared = int(r.integers(1, 300))
+        every = shared * 100 // percent  # as few in common as similar sets may have
+        own = shared + int(r.integers(0, every - shared + 1))
+        grams = r.integers(0, 2**64, every, dtype=np.uint64)
+        pair = [np.sort(grams[:own]), np.sort(np.concatenate([grams[:shared], grams[own:]]))]
+        keys = [set(ngram_join.region_keys(grams, bands, percent).tolist()) for grams in pair]
+        assert every == shared or keys[0] & keys[1]
+
+
+def test_texts_that_share_passages_with_many_others_form_no_group(spark):
+    passage = lambda i, j: prose(1_000 * min(i, j) + max(i, j), 60)
+    texts = [" ".join(passage(i, j) for j in range(12) if j != i) for i in range(12)]
+    assert ngram_join._groups(ngram_join._signatures(frame(spark, texts), 3, 90)).count() == 0
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert ngram_join.near_duplicates(frame(spark, [])).count() == 0
 
