@@ -4,14 +4,13 @@ profile, the batch authoriser and its summaries."""
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.text import zip_code
-from ..operators.authorize import authorize, enrich, reject_reason, with_precheck
+from ..operators.authorize import authorize, authorize_trials, enrich, reject_reason, with_precheck
 from ..operators.profile import card_profile as build_card_profile
 from ..operators.profile import customer_zips
 from ..policy import DECLINED, PENDING, Policy
@@ -160,18 +159,19 @@ def policy_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stricter and looser decline rules would let through: the transaction
     file authorised afresh under each, before one of them goes live."""
     t = Tables(spark, data_dir)
-    profile = _profile(t)
+    policies = [Policy(large_amount_share=(percent, 100), compare_locations=location) for percent, location in TRIALS]
+    ledgers = authorize_trials(t.transactions, _profile(t), policies, columns=["card_id", "amount"])
     accepted, declined = F.col("status") == PENDING, F.col("status") == DECLINED
-    results = []
-    for percent, location in TRIALS:
-        policy = Policy(large_amount_share=(percent, 100), compare_locations=location)
-        ledger = authorize(t.transactions, profile, policy=policy, columns=["card_id", "amount"]).ledger
-        results.append(
-            ledger.agg(
-                F.count(F.when(accepted, 1)).alias("accepted"),
-                F.count(F.when(declined, 1)).alias("declined"),
-                F.coalesce(F.sum(F.when(accepted, F.col("amount"))), F.lit(0)).cast(MONEY_SQL).alias("accepted_amount"),
-                F.count_distinct(F.when(declined, F.col("card_id"))).alias("declined_cards"),
-            ).select(F.lit(percent).alias("large_percent"), F.lit(location).alias("location_rule"), "*")
-        )
-    return reduce(DataFrame.unionByName, results)
+    found = ledgers.groupBy("trial").agg(
+        F.count(F.when(accepted, 1)).alias("accepted"),
+        F.count(F.when(declined, 1)).alias("declined"),
+        F.sum(F.when(accepted, F.col("amount"))).alias("accepted_amount"),
+        F.count_distinct(F.when(declined, F.col("card_id"))).alias("declined_cards"),
+    )
+    # A policy has a row even where no transaction could be judged.
+    trials = spark.createDataFrame([(i, *trial) for i, trial in enumerate(TRIALS)], "trial int, large_percent int, location_rule boolean")
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return trials.join(found, "trial", "left").select(
+        "large_percent", "location_rule", count("accepted"), count("declined"),
+        F.coalesce("accepted_amount", F.lit(0)).cast(MONEY_SQL).alias("accepted_amount"), count("declined_cards"),
+    )

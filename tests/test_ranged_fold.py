@@ -1,14 +1,16 @@
 """Folding ranges of rows in parallel gives exactly the sequential ledger."""
 
+import glob
 import random
 from decimal import Decimal as D
 
 import pytest
 
-from cardledger.operators.authorize import authorize
+from cardledger.operators.authorize import authorize, authorize_trials
 from cardledger.operators.profile import card_profile
+from cardledger.policy import DEFAULT_POLICY, Policy
 from cardledger.schemas import CARDS, CUSTOMERS, TRANSACTIONS
-from cardledger.sources.tables import Tables
+from cardledger.sources.tables import Tables, shared_dir
 
 
 @pytest.fixture
@@ -74,3 +76,33 @@ def test_card_that_keeps_touching_its_limit(spark, ranges, count):
     got = rows(ledger.select("transaction_id", "decline_reason", "pending_balance"))
     assert got == sorted(expected, key=str)
     assert sum(1 for r in got if r[1] == "over_limit") > 100
+
+
+@pytest.mark.parametrize("count", [1, 7])
+def test_trials_share_one_fold(spark, odd, ranges, count):
+    ranges(count)
+    t = Tables(spark, odd)
+    profile, folds = card_profile(t.cards, t.customers), lambda: len(glob.glob(f"{shared_dir(spark)}/cardledger/folded-*"))
+    policies = [DEFAULT_POLICY, Policy(large_amount_share=(100, 100), compare_locations=False), Policy(large_amount_share=(25, 100))]
+    before = folds()
+    found = authorize_trials(t.transactions, profile, policies)
+    assert folds() == before + 1
+    for i, policy in enumerate(policies):
+        assert rows(found.where(found.trial == i).drop("trial")) == rows(authorize(t.transactions, profile, policy=policy).ledger.drop("decline_reason"))
+
+
+def test_trials_of_a_single_card_start_afresh(spark, ranges):
+    # Made-up card whose rows fill every range, under policies that end apart.
+    ranges(5)
+    customers = spark.createDataFrame([(1, "A", None, "1 Elm St, Troy, NY 12180", None, 700, None)], CUSTOMERS)
+    cards = spark.createDataFrame([(7, 1, 1, "0000-0000-0000-0007", "01/30", D("1000.00"), D("10.00"), None)], CARDS)
+    rng = random.Random(5)
+    listed = [(i, 7, "Shop", None, D(rng.randint(-40_000, 60_000)) / 100, "Troy, NY 12180", "refund", None) for i in range(300)]
+    columns = [f.name for f in TRANSACTIONS.fields]
+    values = ["transaction_id", "card_id", "merchant_name", "timestamp", "amount", "location", "transaction_type", "related_transaction_id"]
+    made = spark.createDataFrame([tuple(dict(zip(values, row)).get(c) for c in columns) for row in listed], TRANSACTIONS)
+    profile = card_profile(cards, customers)
+    policies = [Policy(large_amount_share=(percent, 100)) for percent in (25, 50, 100)]
+    found = authorize_trials(made, profile, policies)
+    for i, policy in enumerate(policies):
+        assert rows(found.where(found.trial == i).drop("trial")) == rows(authorize(made, profile, policy=policy).ledger.drop("decline_reason"))
