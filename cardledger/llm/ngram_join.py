@@ -5,6 +5,8 @@
 2. The range of hashes is cut into regions, more than there are n-grams in which
    similar sets may differ.  So similar sets have the same n-grams in some region.
    Sets that agree with no other in any region are done; the rest fall into groups.
+   Texts with passages in common may chain up to large groups.  These are grouped
+   again by the n-grams that are rarest in them, of which similar sets share one.
 3. Within a group, sets are stored in a prefix tree, most frequent n-gram
    first, so that similar sets share their path.  A search for one set counts
    shared n-grams along each path once, and leaves a subtree when the lengths
@@ -35,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import ensure_importable
-from .components import connected_components, written
+from .components import connected_components, temporary_tables, written
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -288,20 +290,43 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
 KEY_PASSES = 4
 
 
+def _shared(keys: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``keys`` (``set_key``, ``key`` and more) whose key several sets
+    have, with the ``first`` of these sets and the number ``n`` of rows; in passes."""
+    for i in range(KEY_PASSES):
+        some = keys.where(F.pmod("key", F.lit(KEY_PASSES)) == i)
+        counts = some.groupBy("key").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"), F.count("*").alias("n"))
+        yield some.join(counts.where("first <> last").drop("last"), "key")
+
+
 def _groups(signed: DataFrame) -> DataFrame:
     """``set_key`` and ``group`` of all sets that may be similar to another: sets
     with a common key are in one group."""
-    every = signed.select("set_key", F.explode("keys").alias("key"))
     found = []
-    for i in range(KEY_PASSES):
-        keys = every.where(F.pmod("key", F.lit(KEY_PASSES)) == i)
-        shared = keys.groupBy("key").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first <> last")
-        links = keys.join(shared, "key").select(F.col("set_key").alias("a"), F.col("first").alias("b"))
+    for shared in _shared(signed.select("set_key", F.explode("keys").alias("key"))):
+        links = shared.select(F.col("set_key").alias("a"), F.col("first").alias("b"))
         found.append(written(links.where("a <> b").distinct(), "shared-keys"))
     links = reduce(DataFrame.unionByName, found)
     return connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_key`` and ``keys``, hashes of the rarest n-grams, of ``sets`` (``set_key``,
+    ``group``, ``n_shingles``, ``grams``).  N-grams are counted within their group.
+
+    Each set leaves out as many of its more frequent n-grams as it can, so that any
+    similar set still has one of the others.  N-grams of one set alone count as the
+    rarest, but link nothing and need no row."""
+    keys = sets.select("set_key", "n_shingles", "group", F.explode("grams").alias("gram"))
+    keys = keys.select("set_key", F.col("n_shingles").cast("int").alias("size"), F.xxhash64("group", "gram").alias("key"))
+    found = [written(shared.select("set_key", "size", "n", "key"), "shared-grams") for shared in _shared(keys)]
+    # As a set, since repeated rows of a text repeat its n-grams.
+    ranked = reduce(DataFrame.unionByName, found).groupBy("set_key", "size").agg(F.array_sort(F.collect_set(F.struct("n", "key"))).alias("ranked"))
+    lacking = F.expr(f"int(size * {100 - percent}L div 100)")
+    ranked = ranked.withColumn("rarest", lacking + 1 - (F.col("size") - F.size("ranked"))).where("rarest > 0")
+    return written(ranked.select("set_key", F.slice("ranked", F.lit(1), F.col("rarest"))["key"].alias("keys")), "rarest-grams")
+
+
 def _band(percent: int) -> Column:
     """Similar sets lie in the same or in neighbouring size bands."""
     return F.floor(F.log(F.col("n_shingles")) / F.lit(-np.log(percent / 100)))
@@ -334,7 +359,7 @@ def _link_cells(cells: DataFrame, percent: int) -> DataFrame:
     def link(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.drop_duplicates("set_key")
         keys = cell["set_key"].to_numpy()
-        pairs = link_sets([np.frombuffer(g, np.uint64) for g in cell["grams"]], percent, cell["known"].tolist())
+        pairs = link_sets([g.view(np.uint64) for g in cell["grams"]], percent, cell["known"].tolist())
         return pd.DataFrame([(keys[i], keys[j]) for i, j in pairs], columns=["a", "b"], dtype="i8")
 
     return written(cells.groupBy("part", "low", "high").applyInPandas(link, "a long, b long"), "set-links")
@@ -377,36 +402,59 @@ def _likely_in(docs: DataFrame, members: DataFrame) -> DataFrame:
     return near.where("getbit(bits, int(slot % 64)) = 1").select(*docs.columns)
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block: int = 2_000_000) -> DataFrame:
-    """``doc_id``, ``n_shingles`` (size of the n-gram set), ``component_id``
-    (smallest document id that links reach) and ``set_key`` (equal for equal
-    sets) for every row of ``docs``; two documents link when
-    100 * shared >= ``percent`` * all.  A task compares two blocks of about
-    ``block`` n-grams at most."""
-    ensure_importable(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = written(_signatures(docs, n, percent), "signatures")
-    full = signed.where("n_shingles > 0")
-    sets = written(full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "sets")
-    members = written(sets.join(_groups(full), "set_key"), "groups")
-    parts = written(_parts(members, percent, block), "parts")
+def _with_grams(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """``members`` (``doc_id``, ``set_key`` and more) with the n-grams of their
+    texts, ``grams``, in place of ``doc_id``."""
+    likely = _likely_in(docs, members)
+    others = [f for f in members.schema if f.name != "doc_id"]
+    texts = likely.join(members, likely["doc_id"].eqNullSafe(members["doc_id"])).select(*[f.name for f in others], "text")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_set(t.as_py(), n) for t in batch.column("text")]
             # Another text may have the same document id.
             own = pa.array(_set_keys(found) == batch.column("set_key").to_numpy(zero_copy_only=False))
-            grams = pa.array([s.tobytes() for s in found], pa.binary())
+            ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+            grams = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, "u8"), *found]).view("i8")))
             yield batch.drop_columns(["text"]).append_column("grams", grams).filter(own)
 
-    likely = _likely_in(docs, parts)
-    texts = likely.join(parts, likely["doc_id"].eqNullSafe(parts["doc_id"])).select("set_key", "part", "n_shingles", "blocks", "leader", "text")
-    stored = texts.mapInArrow(with_sets, "set_key long, part long, n_shingles long, blocks int, leader long, grams binary")
-    linked = connected_components(_links(written(stored, "ngram-sets"), percent, block)).withColumnRenamed("node", "set_key")
-    least = sets.select("set_key", "doc_id").join(linked, "set_key")
-    names = least.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = sets.select("set_key", "doc_id").join(linked, "set_key", "left").join(names, "component", "left")
-    by_set = by_set.select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return signed.join(by_set, "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "set_key"
-    )
+    return texts.mapInArrow(with_sets, ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in others], "grams array<long>"]))
+
+
+def _regrouped(docs: DataFrame, members: DataFrame, n: int, percent: int, block: int) -> DataFrame:
+    """``members`` with groups of more than ``block`` n-grams grouped again."""
+    totals = members.groupBy("group").agg(F.sum("n_shingles").alias("total")).where(F.col("total") > block).select("group")
+    large = written(totals, "large-groups")
+    if large.isEmpty():
+        return members
+    chained = written(members.join(large, "group"), "large-group-members")
+    grams = written(_with_grams(docs, chained, n), "large-group-sets")
+    again = chained.drop("group").join(_groups(_rarest(grams, percent)), "set_key")
+    return members.join(large, "group", "left_anti").unionByName(again)
+
+
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block: int = 2_000_000) -> DataFrame:
+    """``doc_id``, ``n_shingles`` (size of the n-gram set), ``component_id``
+    (smallest document id that links reach) and ``set_key`` (equal for equal
+    sets) for every row of ``docs``; two documents link when
+    100 * shared >= ``percent`` * all.  A task compares two blocks of about
+    ``block`` n-grams at most."""
+    ensure_importable(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    with temporary_tables() as result:
+        with temporary_tables() as keep:
+            signed = written(_signatures(docs, n, percent), "signatures")
+            sizes = keep(signed.drop("keys"), "set-sizes")
+            full = sizes.where("n_shingles > 0")
+            sets = keep(full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "sets")
+            members = keep(sets.join(_groups(signed), "set_key"), "groups")
+        with temporary_tables() as keep:
+            parts = keep(_parts(keep(_regrouped(docs, members, n, percent, block), "final-groups"), percent, block), "parts")
+        stored = written(_with_grams(docs, parts, n), "ngram-sets")
+        linked = connected_components(_links(stored, percent, block)).withColumnRenamed("node", "set_key")
+        least = sets.select("set_key", "doc_id").join(linked, "set_key")
+        names = least.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        by_set = sets.select("set_key", "doc_id").join(linked, "set_key", "left").join(names, "component", "left")
+        by_set = by_set.select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))
+        component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        return result(sizes.join(by_set, "set_key", "left").select("doc_id", "n_shingles", component, "set_key"), "near-duplicates")

@@ -90,6 +90,22 @@ def test_texts_that_share_passages_with_many_others_form_no_group(spark):
     assert ngram_join._groups(ngram_join._signatures(frame(spark, texts), 3, 90)).count() == 0
 
 
+def test_a_large_group_is_split_where_sets_share_only_frequent_ngrams(spark):
+    common = prose(0, 200)
+    texts = [f"{common} {' '.join(f'w{i}x{j}' for j in range(200))}" for i in range(8)]
+    docs = frame(spark, [*texts, texts[3] + " end", texts[3]])
+    chained = ngram_join._signatures(docs, 5, 80).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    left = ngram_join._regrouped(docs, chained.withColumn("group", F.lit(1).cast("long")), 5, 80, block=1_000).collect()
+    assert sorted(r.doc_id for r in left) == [3, 8] and len({r.group for r in left}) == 1
+
+
+def test_near_duplicates_leave_one_table(spark):
+    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), "cardledger")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert ngram_join.near_duplicates(frame(spark, [prose(1, 50), prose(1, 50), None])).count() == 3
+    assert [name.rpartition("-")[0] for name in set(os.listdir(folder)) - before] == ["near-duplicates"]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert ngram_join.near_duplicates(frame(spark, [])).count() == 0
 
